@@ -72,3 +72,31 @@ def fresh_dir(spark: SparkSession, label: str) -> str:
     if "://" not in path:
         os.makedirs(path, exist_ok=False)
     return path
+
+
+_SHIPPED: set[int] = set()
+
+
+def ship_library(spark: SparkSession) -> None:
+    """Make this package importable in Python workers, once per Spark context.
+
+    Arrow UDFs run the package's helpers inside executors. Where the package
+    is not installed on the executors, a zip of it is added to the context,
+    which Spark copies to every executor.
+    """
+    context = spark.sparkContext
+    if id(context) in _SHIPPED:
+        return
+    import zipfile
+
+    package_dir = os.path.dirname(os.path.abspath(__file__))
+    parent = os.path.dirname(package_dir)
+    archive = os.path.join(tempfile.mkdtemp(prefix="estatelens-lib-"), "estatelens.zip")
+    with zipfile.ZipFile(archive, "w", zipfile.ZIP_DEFLATED) as zf:
+        for root, _, files in os.walk(package_dir):
+            for name in files:
+                if name.endswith(".py") or name.endswith(".sql"):
+                    full = os.path.join(root, name)
+                    zf.write(full, os.path.relpath(full, parent))
+    context.addPyFile(archive)
+    _SHIPPED.add(id(context))
