@@ -16,7 +16,7 @@ def run_stamp(source_file: Column) -> Column:
 
 def run_date(source_file: Column) -> Column:
     """The run date named by a chunk file, or NULL when the name has none."""
-    return F.try_to_date(run_stamp(source_file), F.lit("yyyyMMdd"))
+    return F.try_to_date(run_stamp(source_file), "yyyyMMdd")
 
 
 def run_stamp_of(date: Column) -> Column:

@@ -81,3 +81,13 @@ def metrics_from_cube(cube: DataFrame, *keys: str) -> DataFrame:
     return cube.groupBy(*keys).agg(
         (F.sum("price_sum") / F.sum("listing_count")).alias("avg_price"),
         F.sum("listing_count").alias("listing_count"))
+
+
+def price_trend(cohort_with_run: DataFrame) -> DataFrame:
+    """The district price analysis computed separately for each run date.
+
+    ``cohort_with_run`` is the cohort with a ``run_date`` column; grouping by
+    run first keeps each run's means of means independent.
+    """
+    per_type = _group_price(cohort_with_run, "run_date", "lga", "property_type", "listing_type")
+    return _side_by_side(per_type, "run_date", "lga")
