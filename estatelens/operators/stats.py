@@ -9,6 +9,7 @@ quantiles use the Greenwald-Khanna sketch of ``percentile_approx``.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -68,42 +69,48 @@ def approx_price_quantiles_by_type(cohort: DataFrame, probs: Sequence[float] = Q
     return zipped.select(*keys, F.col("z.q").alias("q"), F.col("z.price").alias("price"), "rows")
 
 
-def trimmed_mean_price_by_lga(cohort: DataFrame, k: float = 3.0, checkpoint_every: int = 4) -> DataFrame:
+def trimmed_mean_price_by_lga(cohort: DataFrame, k: float = 3.0) -> DataFrame:
     """Mean price per (lga, feed) after repeatedly dropping prices beyond k population deviations.
 
-    The passes run on per-group price counts, so each pass reads one row per
-    distinct price. A pass removes every price with |price - m| > k s from
-    groups that still change; the loop ends when no group changes. Lineage is
-    cut with a checkpoint every few passes.
+    Every pass keeps the prices inside [m - k s, m + k s], so a group's kept
+    set is always an interval of its sorted prices. The per-group price
+    counts are checkpointed once; each pass is then one aggregation over them,
+    joined by broadcast to a small table of per-group intervals (one row per
+    group). Sums are taken around the previous mean, so the variance has no
+    cancellation error. The loop ends when a pass removes nothing anywhere.
     """
+    spark = cohort.sparkSession
     keys = ["lga", "listing_type"]
-    current = value_counts(cohort, keys, F.col("price"), "price")
-    rounds = current.select(*keys).distinct().withColumn("rounds", F.lit(0))
-    work_root(cohort.sparkSession)
-    passes = 0
+    work_root(spark)
+    counts = value_counts(cohort, keys, F.col("price"), "price").checkpoint()
+    first = counts.groupBy(*keys).agg((F.sum(F.col("price") * F.col("n")) / F.sum("n")).alias("m"),
+                                      F.sum("n").alias("cnt"))
+    state = {tuple(r[k] for k in keys): {"lo": -math.inf, "hi": math.inf, "c": r["m"], "cnt": r["cnt"],
+                                          "rounds": 0, "m": r["m"], "done": False}
+             for r in first.collect()}
     while True:
-        stats = current.groupBy(*keys).agg(
-            (F.sum(F.col("price") * F.col("n")) / F.sum("n")).alias("m"), F.sum("n").alias("cnt"))
-        spread = current.join(stats, keys).groupBy(*keys).agg(
-            F.first("m").alias("m"), F.first("cnt").alias("cnt"),
-            F.sqrt(F.sum(F.col("n") * (F.col("price") - F.col("m")) ** 2) / F.first("cnt")).alias("s"))
-        judged = current.join(spread, keys).withColumn(
-            "drop", F.abs(F.col("price") - F.col("m")) > F.lit(k) * F.col("s"))
-        changed = judged.filter("drop").select(*keys).distinct()
-        if changed.isEmpty():
+        live = [(*g, st["lo"], st["hi"], st["c"]) for g, st in state.items() if not st["done"]]
+        if not live:
             break
-        rounds = rounds.join(changed.withColumn("hit", F.lit(1)), keys, "left").select(
-            *keys, (F.col("rounds") + F.coalesce(F.col("hit"), F.lit(0))).alias("rounds"))
-        current = judged.filter(~F.col("drop")).select(*keys, "price", "n")
-        passes += 1
-        if passes % checkpoint_every == 0:
-            current = current.checkpoint()
-            rounds = rounds.checkpoint()
-    final = current.groupBy(*keys).agg(
-        (F.sum(F.col("price") * F.col("n")) / F.sum("n")).alias("trimmed_mean"),
-        F.sum("n").alias("kept_rows"))
-    return final.join(rounds, keys).select(*keys, "trimmed_mean", F.col("kept_rows").cast("bigint"),
-                                           F.col("rounds").cast("int"))
+        bounds = spark.createDataFrame(live, "lga string, listing_type string, lo double, hi double, c double")
+        inside = counts.join(F.broadcast(bounds), keys).filter(F.col("price").between(F.col("lo"), F.col("hi")))
+        d = F.col("price") - F.col("c")
+        sums = inside.groupBy(*keys).agg(F.sum("n").alias("cnt"), F.sum(d * F.col("n")).alias("s1"),
+                                         F.sum(d * d * F.col("n")).alias("s2"), F.first("c").alias("c"))
+        for r in sums.collect():
+            st = state[tuple(r[k] for k in keys)]
+            if r["cnt"] < st["cnt"]:
+                st["rounds"] += 1
+            elif st["lo"] != -math.inf or st["hi"] != math.inf:
+                st["done"] = True
+                continue
+            mean_shift = r["s1"] / r["cnt"]
+            m = r["c"] + mean_shift
+            sd = math.sqrt(max(r["s2"] / r["cnt"] - mean_shift * mean_shift, 0.0))
+            st.update(cnt=r["cnt"], m=m, c=m, lo=max(st["lo"], m - k * sd), hi=min(st["hi"], m + k * sd))
+    rows = [(*g, st["m"], int(st["cnt"]), int(st["rounds"])) for g, st in state.items()]
+    return spark.createDataFrame(rows, "lga string, listing_type string, trimmed_mean double, kept_rows bigint, "
+                                       "rounds int")
 
 
 def price_anomaly_flags(cohort: DataFrame, min_rows: int = 10, threshold: float = 3.5) -> DataFrame:
