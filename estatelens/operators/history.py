@@ -65,7 +65,7 @@ def listing_lifespan(rows: DataFrame) -> DataFrame:
 
 
 def late_arriving_rows(rows: DataFrame) -> DataFrame:
-    late = F.col("scraped_at") < F.col("run_date").cast("timestamp")
+    late = F.col("scraped_at") < F.col("run_date").cast("timestamp_ntz")
     return rows.groupBy("listing_type", "run_date").agg(
         F.count(F.lit(1)).alias("rows"),
         F.count_if(late).alias("late_rows"),
