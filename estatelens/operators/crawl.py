@@ -42,8 +42,8 @@ def page_url(base_url: Column, category: Column, city: Column, page: Column) ->
 def requested_pages(requests: DataFrame) -> DataFrame:
     """One row per request and requested page, with the request's base_url and run_date."""
     pages = F.when(F.col("start_page") <= F.col("end_page"), F.sequence(F.col("start_page"), F.col("end_page")))
-    exploded = requests.select("request_id", "base_url", "category", "city", "run_date",
-                               F.explode(pages).alias("page"))
+    exploded = requests.select("request_id", "base_url", "category", "city", "run_date", "start_page", "end_page",
+                               "file_name", F.explode(pages).alias("page"))
     return exploded.withColumn("url", page_url(F.col("base_url"), F.col("category"), F.col("city"), F.col("page")))
 
 
@@ -120,13 +120,21 @@ def missing_index_pages(requests: DataFrame, pages: DataFrame) -> DataFrame:
     return manifest.join(pages.select("url"), "url", "left_anti").select("request_id", "page", "url")
 
 
-def detail_links(kept_pages: DataFrame) -> DataFrame:
-    """Each listing card of the kept index pages: (request_id, page, pos, detail_url)."""
+def detail_links(kept_pages: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Each listing card of the kept index pages: (request_id, page, pos, detail_url, *keep)."""
     ship_library(kept_pages.sparkSession)
-    carded = kept_pages.select("request_id", "page", "base_url", F.posexplode(card_hrefs(F.col("html")))
-                               .alias("pos0", "href"))
+    carded = kept_pages.select("request_id", "page", "base_url", *keep,
+                               F.posexplode(card_hrefs(F.col("html"))).alias("pos0", "href"))
     return carded.select("request_id", F.col("page").cast("int"), (F.col("pos0") + 1).cast("int").alias("pos"),
-                         F.concat(F.col("base_url"), F.col("href")).alias("detail_url"))
+                         F.concat(F.col("base_url"), F.col("href")).alias("detail_url"), *keep)
+
+
+def chunk_file_of_page(size: int = DEFAULT_CHUNK_SIZE) -> Column:
+    """The chunk file name of a page, from its request's range and file name (no join needed)."""
+    start = F.col("start_page") + F.floor((F.col("page") - F.col("start_page")) / size) * size
+    end = F.least(start + size - 1, F.col("end_page"))
+    return F.concat(name_stem(F.col("file_name")), F.lit("_"), start.cast("bigint").cast("string"), F.lit("_"),
+                    end.cast("bigint").cast("string"), F.lit(".csv"))
 
 
 def extract_detail_links(requests: DataFrame, pages: DataFrame) -> DataFrame:
@@ -150,14 +158,14 @@ def broken_detail_links(links: DataFrame, pages: DataFrame) -> DataFrame:
     return joined.filter(broken).select("request_id", "page", "pos", "detail_url", "status_code")
 
 
-def listing_records(links: DataFrame, pages: DataFrame) -> DataFrame:
+def listing_records(links: DataFrame, pages: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """One 13-field record per link; links whose page cannot be read get ``N/A`` markers."""
     records = page_records(pages).withColumnRenamed("url", "detail_url").withColumn("_found", F.lit(True))
     joined = links.join(records, "detail_url", "left")
     found = F.col("_found").isNotNull()
     cols = [F.when(found, F.col(c)).otherwise(missing).alias(c)
             for c, missing in zip(SCRAPED_COLUMNS, unresolved_record())]
-    return joined.select("request_id", "page", "pos", *cols)
+    return joined.select("request_id", "page", "pos", *cols, *keep)
 
 
 def repeated_card_links(requests: DataFrame, pages: DataFrame, run_date: str | None = None) -> DataFrame:
