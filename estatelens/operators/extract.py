@@ -131,15 +131,15 @@ def extract_flags(pages: DataFrame) -> DataFrame:
     return parsed.select("url", *[fields[f].alias(f) for f in FLAG_FIELDS])
 
 
-def page_records(pages: DataFrame) -> DataFrame:
+def page_records(pages: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """One 13-field record per stored page with html, keyed by url; empty strings become NULL.
 
     Pages are parsed where they are stored: only these small records, never
     the html, move in later joins.
     """
-    parsed = with_pieces(pages.filter(F.col("html").isNotNull()).select("url", "html"))
+    parsed = with_pieces(pages.filter(F.col("html").isNotNull()).select("url", "html", *keep))
     fields = field_columns(F.col("_pieces"))
-    return parsed.select("url", *[empty_to_null(fields[c]).alias(c) for c in SCRAPED_COLUMNS])
+    return parsed.select("url", *[empty_to_null(fields[c]).alias(c) for c in SCRAPED_COLUMNS], *keep)
 
 
 def unresolved_record() -> list[Column]:

@@ -175,3 +175,23 @@ def earliest_per_url(rows: DataFrame) -> DataFrame:
     return best.select("listing_url", F.col("w.listing_type").alias("listing_type"),
                        *[F.col(f"w.{c}").alias(c) for c in SCRAPED_COLUMNS],
                        F.col("w.source_file").alias("source_file"), F.col("w.scraped_at").alias("scraped_at"))
+
+
+CURRENT_COLUMNS = ("listing_url", "listing_type") + SCRAPED_COLUMNS + ("source_file", "scraped_at",
+                                                                       "first_scraped_at")
+
+
+def merge_current(current: DataFrame, incoming: DataFrame) -> DataFrame:
+    """Merge two tables of current listings (one row per URL each): newest observation wins.
+
+    Picking the maximum is associative and idempotent, so merging runs one by
+    one gives the same table as picking over all rows at once, and merging a
+    run twice changes nothing.
+    """
+    both = current.select(*CURRENT_COLUMNS).unionByName(incoming.select(*CURRENT_COLUMNS))
+    best = both.groupBy("listing_url").agg(
+        F.max(observation_order(*WINNER_ORDER)).alias("w"), F.min("first_scraped_at").alias("first_scraped_at"))
+    return best.select("listing_url", F.col("w.listing_type").alias("listing_type"),
+                       *[F.col(f"w.{c}").alias(c) for c in SCRAPED_COLUMNS],
+                       F.col("w.source_file").alias("source_file"), F.col("w.scraped_at").alias("scraped_at"),
+                       "first_scraped_at")
