@@ -19,6 +19,8 @@ from html.parser import HTMLParser
 
 CARD_CLASS = "row property-list"
 DESCRIPTION_CLASS = "description hidden-xs"
+# Class of the free-text description block of a detail page.
+DETAIL_TEXT_CLASS = "description"
 _CELL_TAGS = ("td", "th")
 _ROW_ENDS = ("tr", "tbody", "thead", "tfoot")
 _RAW_TEXT = ("script", "style")
@@ -48,6 +50,8 @@ class _ListingPageReader(HTMLParser):
         self._raw_depth = 0
         self.cards: list[dict] = []
         self._divs: list[dict] = []
+        self.detail_text: list[str] | None = None
+        self._detail_depth = 0
 
     # cells -----------------------------------------------------------------
     def _close_cells(self, min_depth: int) -> None:
@@ -92,7 +96,13 @@ class _ListingPageReader(HTMLParser):
             return
         if tag == "div":
             cls = _attr_map(attrs).get("class")
-            entry = {"card": None, "desc_for": []}
+            entry = {"card": None, "desc_for": [], "detail": False}
+            if cls == DETAIL_TEXT_CLASS and self.detail_text is None:
+                self.detail_text = []
+                entry["detail"] = True
+                self._detail_depth = 1
+            elif self._detail_depth:
+                self._detail_depth += 1
             if cls == CARD_CLASS:
                 self.cards.append({"desc": "none", "anchor": False, "href": None})
                 entry["card"] = len(self.cards) - 1
@@ -140,12 +150,16 @@ class _ListingPageReader(HTMLParser):
             entry = self._divs.pop()
             for card in entry["desc_for"]:
                 self.cards[card]["desc"] = "done"
+            if self._detail_depth:
+                self._detail_depth -= 1
 
     def handle_data(self, data):
         if self._raw_depth:
             return
         if self._address_depth > 0 and self.address_parts is not None:
             self.address_parts.append(data)
+        if self._detail_depth and self.detail_text is not None:
+            self.detail_text.append(data)
         for index, _ in self._open_cells:
             if index >= 0:
                 self.cells[index].append(data)
@@ -182,3 +196,11 @@ def card_links(html: str | None) -> list[str] | None:
     reader = _read(html)
     return [c["href"] for c in reader.cards
             if c["desc"] != "none" and c["anchor"] and c["href"] is not None and not c.get("anchor_cut")]
+
+
+def description_text(html: str | None) -> str | None:
+    """Text of the first ``<div class="description">`` block, or None when the page has none."""
+    if html is None:
+        return None
+    reader = _read(html)
+    return None if reader.detail_text is None else " ".join(reader.detail_text)

@@ -69,3 +69,9 @@ def extract_attributes(spark: SparkSession, folder: str) -> DataFrame:
 
 def extract_flags(spark: SparkSession, folder: str) -> DataFrame:
     return extract.extract_flags(read_table(spark, folder, "crawled_pages"))
+
+
+def near_duplicate_listing_pages(spark: SparkSession, folder: str) -> DataFrame:
+    from estatelens.operators.near_duplicates import near_duplicate_pages
+
+    return near_duplicate_pages(read_table(spark, folder, "crawled_pages"))

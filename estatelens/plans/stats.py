@@ -38,3 +38,21 @@ def price_anomaly_flags(spark: SparkSession, folder: str) -> DataFrame:
 
 def stratified_listing_sample(spark: SparkSession, folder: str) -> DataFrame:
     return stats.stratified_sample(cohort_of(spark, folder))
+
+
+def listing_price_model(spark: SparkSession, folder: str) -> DataFrame:
+    """Log-price model per feed: trained on earlier runs, measured on the latest run."""
+    from pyspark.sql import functions as F
+
+    from estatelens.functions.runs import run_date
+    from estatelens.operators.models import price_model_report
+
+    cohort = cohort_of(spark, folder, keep=("source_file",)).withColumn("run_date", run_date(F.col("source_file")))
+    latest = cohort.agg(F.max("run_date")).collect()[0][0]
+    return price_model_report(cohort, latest)
+
+
+def listing_segments(spark: SparkSession, folder: str) -> DataFrame:
+    from estatelens.operators.models import market_segments
+
+    return market_segments(cohort_of(spark, folder))
