@@ -46,12 +46,22 @@ def load_rules(rules: DataFrame, rule_set: str, limit: int = AUTOMATON_RULE_LIMI
     return [KeywordRule(int(r["priority"]), r["keyword"], r["label"]) for r in ordered if r["keyword"] is not None]
 
 
-def _case_expression(lowered: Column, rules: list[KeywordRule]) -> Column:
-    expr = None
-    for rule in rules:
-        hit = lowered.contains(F.lit(rule.keyword))
-        expr = F.when(hit, F.lit(rule.label)) if expr is None else expr.when(hit, F.lit(rule.label))
-    return expr if expr is not None else F.lit(None).cast("string")
+def sql_literal(value: str) -> str:
+    """A Spark SQL string literal holding ``value`` exactly."""
+    return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
+def case_sql(lowered_sql: str, rules: list[KeywordRule]) -> str:
+    """``CASE WHEN contains(<lowered>, kw1) THEN label1 ... END`` as SQL text.
+
+    Sent to Spark as one expression string, so building it costs one call
+    however many rules there are.
+    """
+    if not rules:
+        return "CAST(NULL AS STRING)"
+    branches = " ".join(f"WHEN contains({lowered_sql}, {sql_literal(r.keyword)}) THEN {sql_literal(r.label)}"
+                        for r in rules)
+    return f"CASE {branches} END"
 
 
 def _automaton_udf(rules: list[KeywordRule]):
@@ -85,14 +95,25 @@ def _automaton_udf(rules: list[KeywordRule]):
     return first_label
 
 
-def first_match_label(text: Column, rules: list[KeywordRule]) -> Column:
-    """The label of the first rule (by priority) whose keyword occurs in lower(text)."""
-    lowered = F.lower(text)
+def first_match_label(text: str | Column, rules: list[KeywordRule]) -> Column:
+    """The label of the first rule (by priority) whose keyword occurs in lower(text).
+
+    ``text`` is a column name or a Column; a name lets the rules compile to
+    one SQL expression.
+    """
+    if len(rules) <= INLINE_RULE_LIMIT and isinstance(text, str):
+        return F.expr(case_sql(f"lower(`{text}`)", rules))
+    column = F.col(text) if isinstance(text, str) else text
+    lowered = F.lower(column)
     if len(rules) <= INLINE_RULE_LIMIT:
-        return _case_expression(lowered, rules)
+        expr = None
+        for rule in rules:
+            hit = lowered.contains(F.lit(rule.keyword))
+            expr = F.when(hit, F.lit(rule.label)) if expr is None else expr.when(hit, F.lit(rule.label))
+        return expr if expr is not None else F.lit(None).cast("string")
     return _automaton_udf(rules)(lowered)
 
 
 def classify(df: DataFrame, rules: DataFrame, rule_set: str, text_col: str, out_col: str) -> DataFrame:
     """Add ``out_col``: the label of the first matching rule of ``rule_set`` on ``text_col``."""
-    return df.withColumn(out_col, first_match_label(F.col(text_col), load_rules(rules, rule_set)))
+    return df.withColumn(out_col, first_match_label(text_col, load_rules(rules, rule_set)))

@@ -42,7 +42,7 @@ def annotate_rules(raw: DataFrame, lga_rules: Sequence[KeywordRule], feed: str,
         in_city(city).alias("_in_city"),
         not_land().alias("_not_land"),
         (~has_bad_number()).alias("_numbers_ok"),
-        first_match_label(F.col("location"), list(lga_rules)).alias("lga"),
+        first_match_label("location", list(lga_rules)).alias("lga"),
         read_count(F.col("bedrooms")).alias("bedrooms"),
         read_count(F.col("bathrooms")).alias("bathrooms"),
         read_count(F.col("toilets")).alias("toilets"),

@@ -30,12 +30,12 @@ def location_labels(raw_rent: DataFrame, raw_sale: DataFrame, rules: Sequence[Ke
     """
     locations = raw_rent.select("location").unionByName(raw_sale.select("location"))
     counted = locations.groupBy("location").agg(F.count(F.lit(1)).alias("rows"))
-    return counted.select("location", first_match_label(F.col("location"), list(rules)).alias(out_col), "rows")
+    return counted.select("location", first_match_label("location", list(rules)).alias(out_col), "rows")
 
 
 def neighborhood_listing_prices(cohort: DataFrame, neighborhood_rules: Sequence[KeywordRule]) -> DataFrame:
     """Mean price and count per neighborhood and feed; unmatched rows form one NULL group."""
-    labelled = cohort.select(first_match_label(F.col("location"), list(neighborhood_rules)).alias("neighborhood"),
+    labelled = cohort.select(first_match_label("location", list(neighborhood_rules)).alias("neighborhood"),
                              "listing_type", "price")
     return labelled.groupBy("neighborhood", "listing_type").agg(
         F.avg("price").alias("avg_price"), F.count(F.lit(1)).alias("listing_count"))

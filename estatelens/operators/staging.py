@@ -66,7 +66,7 @@ def has_bad_number() -> Column:
 def _typed_columns(lga_rules: Sequence[KeywordRule], feed: str) -> list[Column]:
     typed = {
         "location": F.col("location"),
-        "lga": first_match_label(F.col("location"), list(lga_rules)).alias("lga"),
+        "lga": first_match_label("location", list(lga_rules)).alias("lga"),
         "listing_type": F.lit(feed).alias("listing_type"),
     }
     for c in COUNT_COLUMNS:
