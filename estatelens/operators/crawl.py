@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from estatelens.functions.text import name_stem
 from estatelens.operators.extract import card_hrefs, page_records, unresolved_record
 from estatelens.schemas import SCRAPED_COLUMNS
-from estatelens.session import ship_library
+from estatelens.session import ship_library, spread_for_python
 
 DEFAULT_CHUNK_SIZE = 20
 # Largest manifest, in rows, joined to the page store by broadcast.
@@ -123,7 +123,7 @@ def missing_index_pages(requests: DataFrame, pages: DataFrame) -> DataFrame:
 def detail_links(kept_pages: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """Each listing card of the kept index pages: (request_id, page, pos, detail_url, *keep)."""
     ship_library(kept_pages.sparkSession)
-    carded = kept_pages.select("request_id", "page", "base_url", *keep,
+    carded = spread_for_python(kept_pages).select("request_id", "page", "base_url", *keep,
                                F.posexplode(card_hrefs(F.col("html"))).alias("pos0", "href"))
     return carded.select("request_id", F.col("page").cast("int"), (F.col("pos0") + 1).cast("int").alias("pos"),
                          F.concat(F.col("base_url"), F.col("href")).alias("detail_url"), *keep)
@@ -174,7 +174,7 @@ def repeated_card_links(requests: DataFrame, pages: DataFrame, run_date: str | N
         chosen = requests.filter(F.col("run_date") == requests.agg(F.max("run_date")).collect()[0][0])
     else:
         chosen = requests.filter(F.col("run_date") == F.to_date(F.lit(run_date)))
-    kept = kept_index_pages(chosen, pages, distinct_urls=True)
+    kept = spread_for_python(kept_index_pages(chosen, pages, distinct_urls=True))
     ship_library(pages.sparkSession)
     cards = kept.select("url", "base_url", F.explode(card_hrefs(F.col("html"))).alias("href"))
     links = cards.select("url", F.concat(F.col("base_url"), F.col("href")).alias("detail_url"))

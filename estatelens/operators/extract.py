@@ -17,7 +17,7 @@ from pyspark.sql import types as T
 from estatelens.functions.html import card_links, listing_fields
 from estatelens.functions.text import empty_to_null, strip_space
 from estatelens.schemas import SCRAPED_COLUMNS
-from estatelens.session import ship_library
+from estatelens.session import ship_library, spread_for_python
 
 PAGE_PIECES_TYPE = T.StructType([
     T.StructField("address", T.StringType(), True),
@@ -82,7 +82,8 @@ def _flag(labelled: Column, field: str) -> Column:
 def with_pieces(pages: DataFrame, html_col: str = "html") -> DataFrame:
     """Add the parsed ``_pieces`` struct; pages without html get NULL pieces."""
     ship_library(pages.sparkSession)
-    return pages.withColumn("_pieces", F.when(F.col(html_col).isNotNull(), page_pieces(F.col(html_col))))
+    return spread_for_python(pages).withColumn(
+        "_pieces", F.when(F.col(html_col).isNotNull(), page_pieces(F.col(html_col))))
 
 
 def address_of(pieces: Column) -> Column:

@@ -19,7 +19,7 @@ from pyspark.sql import types as T
 
 from estatelens.functions.html import description_text
 from estatelens.operators.graph import connected_components
-from estatelens.session import ship_library
+from estatelens.session import ship_library, spread_for_python
 
 SHINGLE_WORDS = 3
 BANDS = 16
@@ -38,7 +38,7 @@ def page_descriptions(pages: DataFrame) -> DataFrame:
     ship_library(pages.sparkSession)
     detail = pages.filter(F.col("url").contains("/property/") & F.col("status_code").isNotNull()
                           & (F.col("status_code") < 400) & F.col("html").isNotNull())
-    return detail.select("url", description_udf(F.col("html")).alias("description")).filter(
+    return spread_for_python(detail).select("url", description_udf(F.col("html")).alias("description")).filter(
         F.col("description").isNotNull())
 
 

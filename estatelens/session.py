@@ -102,3 +102,19 @@ def ship_library(spark: SparkSession) -> None:
                     zf.write(full, os.path.relpath(full, parent))
     context.addPyFile(archive)
     _SHIPPED.add(id(context))
+
+
+def spread_for_python(df):
+    """Spread a DataFrame over all cores before a Python UDF when it has fewer partitions.
+
+    Large page stores already come in many file splits and pass through
+    unchanged; only an input with fewer partitions than the cluster has cores
+    (a small table in few files) is repartitioned, so its pages are parsed in
+    parallel rather than by one Python worker.
+    """
+    if df.isStreaming:
+        return df
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
