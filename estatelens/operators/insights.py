@@ -143,3 +143,31 @@ def raw_value_profile(raw: DataFrame, feed: str) -> DataFrame:
         f"'{feed}' as listing_type", "total_rows",
         f"stack({len(SCRAPED_COLUMNS)}, {pairs}) as (column_name, null_values, bad_values)",
     ).select("listing_type", "column_name", "total_rows", "null_values", "bad_values")
+
+
+def rule_coverage(raw_rent: DataFrame, raw_sale: DataFrame, rules: Sequence[KeywordRule]) -> DataFrame:
+    """Per keyword rule: locations and rows it labels, and rows it matches but an earlier rule takes.
+
+    Locations are counted first (one row per distinct location); each then
+    lists the priorities of every rule it matches, which are few, so the
+    explode stays small. Rules that match nothing still get a row.
+    """
+    spark = raw_rent.sparkSession
+    ordered = list(rules)
+    locations = raw_rent.select("location").unionByName(raw_sale.select("location")).groupBy("location").agg(
+        F.count(F.lit(1)).alias("rows"))
+    lowered = F.lower(F.col("location"))
+    hits = F.filter(F.array(*[F.when(lowered.contains(F.lit(r.keyword)), F.lit(r.priority)) for r in ordered]),
+                    lambda p: p.isNotNull())
+    matched = locations.select("location", "rows", hits.alias("hits")).filter(F.size("hits") > 0)
+    exploded = matched.select("rows", F.array_min("hits").alias("first"), F.explode("hits").alias("priority"))
+    per_rule = exploded.groupBy("priority").agg(
+        F.count_if(F.col("priority") == F.col("first")).alias("locations_labelled"),
+        F.sum(F.when(F.col("priority") == F.col("first"), F.col("rows")).otherwise(0)).alias("rows_labelled"),
+        F.sum(F.when(F.col("priority") != F.col("first"), F.col("rows")).otherwise(0)).alias("rows_shadowed"))
+    meta = spark.createDataFrame([(r.priority, r.keyword, r.label) for r in ordered],
+                                 "priority int, keyword string, label string")
+    joined = meta.join(F.broadcast(per_rule), "priority", "left")
+    return joined.select("priority", "keyword", "label",
+                         *[F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(c)
+                           for c in ("locations_labelled", "rows_labelled", "rows_shadowed")])

@@ -116,3 +116,9 @@ def top_property_types_by_lga(spark: SparkSession, folder: str) -> DataFrame:
 def raw_value_profile(spark: SparkSession, folder: str) -> DataFrame:
     return insights.raw_value_profile(read_raw(spark, folder, "rent"), "rent").unionByName(
         insights.raw_value_profile(read_raw(spark, folder, "sale"), "sale"))
+
+
+def district_rule_coverage(spark: SparkSession, folder: str) -> DataFrame:
+    """How much each district rule labels, and how much it loses to earlier rules."""
+    return insights.rule_coverage(read_raw(spark, folder, "rent"), read_raw(spark, folder, "sale"),
+                                  district_rules(spark, folder, "lga"))

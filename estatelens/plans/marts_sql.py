@@ -288,3 +288,26 @@ def _profile(table: str, feed: str) -> str:
 
 RAW_VALUE_PROFILE_SQL = _profile("rent_listings_raw", "rent") + "\nUNION ALL\n" + _profile("sale_listings_raw",
                                                                                         "sale")
+
+DISTRICT_RULE_COVERAGE_SQL = """
+WITH rules AS (SELECT DISTINCT priority, keyword, label FROM area_rules WHERE rule_set = 'lga'),
+locs AS (
+  SELECT location, COUNT(*) AS n FROM (
+    SELECT location FROM rent_listings_raw UNION ALL SELECT location FROM sale_listings_raw) GROUP BY location
+),
+hits AS (
+  SELECT l.location, l.n, r.priority FROM locs l JOIN rules r ON contains(lower(l.location), r.keyword)
+),
+firsts AS (SELECT location, MIN(priority) AS first FROM hits GROUP BY location),
+per_rule AS (
+  SELECT h.priority,
+         COUNT(*) FILTER (WHERE h.priority = f.first) AS locations_labelled,
+         SUM(CASE WHEN h.priority = f.first THEN h.n ELSE 0 END) AS rows_labelled,
+         SUM(CASE WHEN h.priority <> f.first THEN h.n ELSE 0 END) AS rows_shadowed
+  FROM hits h JOIN firsts f USING (location) GROUP BY h.priority
+)
+SELECT r.priority, r.keyword, r.label,
+       CAST(coalesce(p.locations_labelled, 0) AS BIGINT) AS locations_labelled,
+       CAST(coalesce(p.rows_labelled, 0) AS BIGINT) AS rows_labelled,
+       CAST(coalesce(p.rows_shadowed, 0) AS BIGINT) AS rows_shadowed
+FROM rules r LEFT JOIN per_rule p USING (priority)"""

@@ -31,6 +31,7 @@ QUERIES = [
     "filter_funnel_counts",
     "currency_mix_by_feed",
     "raw_value_profile",
+    "district_rule_coverage",
 ]
 
 
