@@ -8,6 +8,8 @@ on columns, so Catalyst pushes them below the union into each feed's scan.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -35,11 +37,29 @@ def in_scope(rules: MarketRules = DEFAULT_RULES) -> Column:
     return (F.col("bedrooms") < rules.max_bedrooms_exclusive) & ~F.col("lga").isin(list(rules.excluded_lgas))
 
 
-def cohort_filter(rules: MarketRules = DEFAULT_RULES) -> Column:
-    return is_residential(rules) & in_price_band(rules) & is_complete() & in_scope(rules)
+def cohort_filter(rules: MarketRules = DEFAULT_RULES, districts: Sequence[str] | None = None) -> Column:
+    """The cohort rules as one predicate.
+
+    When the possible district labels are known (they are the labels of the
+    district rules), "district present and not excluded" becomes one
+    ``lga IN (allowed)`` test. The district is a rule expression over the
+    location that Catalyst copies into every pushed predicate using it, so
+    one test instead of two saves a whole evaluation of the rules per row.
+    """
+    rooms = (F.col("bedrooms").isNotNull() & F.col("bathrooms").isNotNull() & F.col("toilets").isNotNull()
+             & (F.col("bedrooms") < rules.max_bedrooms_exclusive))
+    if districts is None:
+        district_ok = F.col("lga").isNotNull() & ~F.col("lga").isin(list(rules.excluded_lgas))
+    else:
+        allowed = sorted(set(districts) - set(rules.excluded_lgas))
+        district_ok = F.col("lga").isin(allowed) if allowed else F.lit(False)
+    return is_residential(rules) & in_price_band(rules) & rooms & district_ok
 
 
 def residential_cohort(staged_rent: DataFrame, staged_sale: DataFrame,
-                       rules: MarketRules = DEFAULT_RULES) -> DataFrame:
-    """Union of both staged feeds restricted to the cohort; duplicates kept."""
-    return staged_rent.unionByName(staged_sale).filter(cohort_filter(rules))
+                       rules: MarketRules = DEFAULT_RULES, districts: Sequence[str] | None = None) -> DataFrame:
+    """Union of both staged feeds restricted to the cohort; duplicates kept.
+
+    ``districts`` lists every label the district rules can give, if known.
+    """
+    return staged_rent.unionByName(staged_sale).filter(cohort_filter(rules, districts))

@@ -34,5 +34,7 @@ def staged_union(spark: SparkSession, folder: str, city: str = DEFAULT_CITY, kee
 def cohort_of(spark: SparkSession, folder: str, rules: MarketRules = DEFAULT_RULES, city: str = DEFAULT_CITY,
               keep: Sequence[str] = ()) -> DataFrame:
     """The residential cohort of a data folder."""
-    rent, sale = staged_feeds(spark, folder, city, keep)
-    return residential_cohort(rent, sale, rules)
+    lga = district_rules(spark, folder)
+    rent = stage_listings(read_raw(spark, folder, "rent"), lga, "rent", city, keep)
+    sale = stage_listings(read_raw(spark, folder, "sale"), lga, "sale", city, keep)
+    return residential_cohort(rent, sale, rules, districts=[r.label for r in lga])

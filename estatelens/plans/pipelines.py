@@ -136,7 +136,8 @@ def refresh_marts(spark: SparkSession, raw_rent: DataFrame, raw_sale: DataFrame,
     publish_view(staged_sale, "stg_sale_listings")
     quarantine = quarantined_listings(raw_rent, "rent", city).unionByName(quarantined_listings(raw_sale, "sale", city))
     replace_table(quarantine, f"{database}.quarantined_listings")
-    cube = marts.cohort_cube(residential_cohort(staged_rent, staged_sale, rules)).checkpoint()
+    cube = marts.cohort_cube(residential_cohort(staged_rent, staged_sale, rules,
+                                                districts=[r.label for r in lga_rules])).checkpoint()
     property_metrics = marts.metrics_from_cube(cube, "lga", "property_type", "listing_type")
     bedroom_metrics = marts.metrics_from_cube(cube, "lga", "bedrooms", "listing_type")
     tables = {
