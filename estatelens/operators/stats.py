@@ -139,3 +139,15 @@ def price_anomaly_flags(cohort: DataFrame, min_rows: int = 10, threshold: float
 def stratified_sample(cohort: DataFrame, fraction: float = 0.1, seed: int = 7) -> DataFrame:
     """Each row kept independently with probability ``fraction``; the same seed and input give the same rows."""
     return cohort.sample(withReplacement=False, fraction=fraction, seed=seed)
+
+
+def with_group_median(cohort: DataFrame) -> DataFrame:
+    """Every cohort row with ``median_price``, the exact median of its (lga, type, feed) group.
+
+    The medians come from per-group price counts and are joined back by
+    broadcast (one row per group, bounded by districts x types x feeds), so a
+    large group is never gathered into one window partition.
+    """
+    keys = ["lga", "property_type", "listing_type"]
+    medians = median_price_by_group(cohort).select(*keys, "median_price")
+    return cohort.join(F.broadcast(medians), keys).select(*cohort.columns, "median_price")

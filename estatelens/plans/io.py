@@ -13,7 +13,8 @@ from estatelens.functions.runs import run_date
 from estatelens.schemas import RAW_SCHEMA, SCRAPED_COLUMNS
 from estatelens.session import fresh_dir, work_root
 from estatelens.sinks.files import write_named_csv
-from estatelens.sinks.tables import append_table, create_table_if_absent, ensure_database, replace_table
+from estatelens.sinks.tables import (append_table, create_table_if_absent, ensure_database, load_into_table,
+                                     replace_table)
 from estatelens.sources.loaders import QUOTED_CSV_OPTIONS, check_format, load_format, parquet_load
 from estatelens.sources.schema_file import fields_to_schema
 from estatelens.tables import read_table, table_path
@@ -111,20 +112,17 @@ def create_table_if_absent_job(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def multi_format_load(spark: SparkSession, fmt: str, batches: Sequence[Sequence[str]], schema: T.StructType,
-                      table: str, mode: str = "append") -> DataFrame:
-    """Load each list of files of a named format into one table in turn; append is the default mode.
+                      table: str, write_disposition: str = "WRITE_APPEND",
+                      create_disposition: str = "CREATE_IF_NEEDED") -> DataFrame:
+    """Load each list of files of a named format into one table in turn; append is the default.
 
     The format name is checked before anything is written; the target is
-    created when absent.
+    created when absent unless the create disposition forbids it.
     """
     check_format(fmt)
-    if mode not in ("append", "overwrite"):
-        raise ValueError(f"unknown write mode {mode!r}")
-    create_table_if_absent(spark, table, schema)
     for paths in batches:
         df = load_format(spark, fmt, paths, schema).select(*[F.col(f.name) for f in schema.fields])
-        if mode == "append":
-            append_table(df, table)
-        else:
-            replace_table(df, table)
+        load_into_table(df, table, create_disposition, write_disposition)
+    if not spark.catalog.tableExists(table):
+        create_table_if_absent(spark, table, schema)
     return spark.table(table)

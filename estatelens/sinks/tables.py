@@ -77,3 +77,34 @@ def describe_columns(spark: SparkSession, table: str) -> list[tuple[int, str, st
     """(position, column name, type, nullable) of a table's columns."""
     schema = spark.table(table).schema
     return [(i, f.name, f.dataType.simpleString(), f.nullable) for i, f in enumerate(schema.fields, start=1)]
+
+
+# Create and write dispositions accepted by :func:`load_into_table`.
+CREATE_DISPOSITIONS = ("CREATE_IF_NEEDED", "CREATE_NEVER")
+WRITE_DISPOSITIONS = ("WRITE_APPEND", "WRITE_TRUNCATE", "WRITE_EMPTY")
+
+
+def load_into_table(df: DataFrame, table: str, create_disposition: str = "CREATE_IF_NEEDED",
+                    write_disposition: str = "WRITE_APPEND", fmt: str = "parquet") -> None:
+    """Write rows into a table under a create and a write disposition.
+
+    CREATE_NEVER requires the table to exist. WRITE_APPEND keeps duplicates,
+    WRITE_TRUNCATE replaces all rows (all or nothing) and WRITE_EMPTY appends
+    only to an empty table.
+    """
+    create = create_disposition.upper()
+    write = write_disposition.upper()
+    if create not in CREATE_DISPOSITIONS:
+        raise ValueError(f"unknown create disposition {create_disposition!r}")
+    if write not in WRITE_DISPOSITIONS:
+        raise ValueError(f"unknown write disposition {write_disposition!r}")
+    spark = df.sparkSession
+    exists = table_exists(spark, table)
+    if not exists and create == "CREATE_NEVER":
+        raise ValueError(f"table {table} does not exist and may not be created")
+    if write == "WRITE_TRUNCATE":
+        replace_table(df, table, fmt)
+        return
+    if exists and write == "WRITE_EMPTY" and not spark.table(table).isEmpty():
+        raise ValueError(f"table {table} is not empty")
+    append_table(df, table, fmt)

@@ -198,3 +198,21 @@ def test_parquet_load_reads_everything(spark, data_root):
     raw = spark.read.parquet(f"{data_root}/odd/sale_listings_raw.parquet")
     assert got.columns == [f.name for f in RAW_SCHEMA.fields]
     assert_same_bag(rows_of_spark(got), rows_of_spark(raw))
+
+
+def test_dispositions(spark):
+    from estatelens.sinks.tables import load_into_table
+
+    ensure_database(spark, "disposition_case")
+    table = "disposition_case.t"
+    with pytest.raises(ValueError):
+        load_into_table(spark.range(2), table, create_disposition="CREATE_NEVER")
+    load_into_table(spark.range(2), table, write_disposition="WRITE_EMPTY")
+    with pytest.raises(ValueError):
+        load_into_table(spark.range(2), table, write_disposition="WRITE_EMPTY")
+    load_into_table(spark.range(2), table)
+    assert spark.table(table).count() == 4
+    load_into_table(spark.range(3), table, write_disposition="write_truncate")
+    assert spark.table(table).count() == 3
+    with pytest.raises(ValueError):
+        load_into_table(spark.range(1), table, write_disposition="WRITE_SOMETIMES")

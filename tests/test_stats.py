@@ -122,3 +122,16 @@ def test_stratified_sample_bounds(spark, data_root):
     for r in got:
         pool[r] -= 1
         assert pool[r] >= 0
+
+
+def test_row_level_group_median(spark, data_root):
+    from pyspark.sql import Window
+    from pyspark.sql import functions as F
+
+    from estatelens.operators.stats import with_group_median
+
+    cohort = cohort_of(spark, f"{data_root}/odd")
+    got = with_group_median(cohort)
+    window = Window.partitionBy("lga", "property_type", "listing_type")
+    want = cohort.withColumn("median_price", F.percentile("price", 0.5).over(window))
+    assert_same_bag(rows_of_spark(got), rows_of_spark(want))
