@@ -1,8 +1,8 @@
 """Column layouts of every relation the library reads or writes.
 
-Timestamps are wall-clock times without a zone, as the pages were fetched and
-the listings scraped; they are declared ``TIMESTAMP_NTZ`` so no session time
-zone shifts them.
+Timestamps are wall-clock times stored without a zone; they are declared as
+Spark ``TIMESTAMP`` and read in a UTC session (see ``estatelens.session``),
+so their wall-clock values are kept.
 """
 
 from __future__ import annotations
@@ -35,7 +35,7 @@ SCRAPED_SCHEMA = T.StructType([T.StructField(c, T.StringType(), True) for c in S
 
 RAW_SCHEMA = T.StructType(
     [T.StructField(c, T.StringType(), True) for c in SCRAPED_COLUMNS + ("listing_url", "source_file")]
-    + [T.StructField("scraped_at", T.TimestampNTZType(), True)]
+    + [T.StructField("scraped_at", T.TimestampType(), True)]
 )
 
 STAGED_SCHEMA = T.StructType(
@@ -78,7 +78,7 @@ CRAWLED_PAGE_SCHEMA = T.StructType(
         T.StructField("url", T.StringType(), True),
         T.StructField("status_code", T.IntegerType(), True),
         T.StructField("html", T.StringType(), True),
-        T.StructField("fetched_at", T.TimestampNTZType(), True),
+        T.StructField("fetched_at", T.TimestampType(), True),
     ]
 )
 

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-# Schema-file type names and the Spark types they map to; timestamps carry no zone.
+# Schema-file type names and the Spark types they map to.
 TYPE_NAMES = {
     "STRING": T.StringType(),
     "INT64": T.LongType(),
@@ -21,7 +21,7 @@ TYPE_NAMES = {
     "FLOAT64": T.DoubleType(),
     "FLOAT": T.DoubleType(),
     "DATE": T.DateType(),
-    "TIMESTAMP": T.TimestampNTZType(),
+    "TIMESTAMP": T.TimestampType(),
 }
 
 

@@ -101,14 +101,14 @@ def daily_scrape_counts_stream(spark: SparkSession, rent_landing: str, sale_land
                                checkpoint: str, lateness: str = "3650 days", files_per_batch: int = 1) -> DataFrame:
     """Rows scraped per calendar day and feed by event time, with the late ones among them.
 
-    Event time is the zone-less ``scraped_at`` read in the session time zone,
-    so day windows fall on wall-clock midnights. The watermark delay bounds
-    window state; it must exceed the oldest row a landing can still bring.
+    Event time is ``scraped_at``; in a UTC session day windows fall on the
+    stored wall-clock midnights. The watermark delay bounds window state; it
+    must exceed the oldest row a landing can still bring.
     """
     rent, sale = _tagged_streams(spark, rent_landing, sale_landing, files_per_batch)
     rows = rent.withColumn("listing_type", F.lit("rent")).unionByName(
         sale.withColumn("listing_type", F.lit("sale")))
-    timed = rows.select("listing_type", F.col("scraped_at").cast("timestamp").alias("event_time"),
+    timed = rows.select("listing_type", F.col("scraped_at").alias("event_time"),
                         run_date(F.col("source_file")).alias("run_date"))
     windowed = timed.withWatermark("event_time", lateness).groupBy(
         F.window("event_time", "1 day"), "listing_type").agg(

@@ -113,10 +113,10 @@ def test_schema_documents_round_trip(spark, data_root, scratch_dir):
 
 
 def test_avro_round_trip_keeps_types(spark, data_root, scratch_dir):
-    raw = spark.read.parquet(f"{data_root}/odd/rent_listings_raw.parquet")
+    raw = spark.read.schema(RAW_SCHEMA).parquet(f"{data_root}/odd/rent_listings_raw.parquet")
     raw.write.format(loaders.AVRO_FORMAT).save(os.path.join(scratch_dir, "a"))
     back = loaders.avro_load(spark, os.path.join(scratch_dir, "a"), RAW_SCHEMA)
-    assert dict(back.dtypes)["scraped_at"] == "timestamp_ntz"
+    assert dict(back.dtypes)["scraped_at"] == "timestamp"
     assert_same_bag(rows_of_spark(back), rows_of_spark(raw))
 
 
