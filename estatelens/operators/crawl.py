@@ -137,8 +137,30 @@ def chunk_file_of_page(size: int = DEFAULT_CHUNK_SIZE) -> Column:
                     end.cast("bigint").cast("string"), F.lit(".csv"))
 
 
+def requested_links(requests: DataFrame, pages: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Each card of every kept index page of every request: (request_id, page, pos, detail_url, *keep).
+
+    Requests of many runs ask for the same index URLs, while the store holds
+    one page per URL. Each stored page is therefore parsed once, keeping only
+    its list of card hrefs, and those small lists are joined back to every
+    request that asked for the page.
+    """
+    spark = pages.sparkSession
+    ship_library(spark)
+    manifest = requested_pages(requests)
+    size = manifest_rows(requests)
+    wanted = manifest.select("url").distinct()
+    stored = pages.filter(is_fetched_well()).select("url", "html")
+    parsed = spread_for_python(stored.join(_sized(wanted, size), "url", "left_semi")).select(
+        "url", card_hrefs(F.col("html")).alias("hrefs"))
+    joined = manifest.join(parsed, "url")
+    carded = joined.select("request_id", "page", "base_url", *keep, F.posexplode("hrefs").alias("pos0", "href"))
+    return carded.select("request_id", F.col("page").cast("int"), (F.col("pos0") + 1).cast("int").alias("pos"),
+                         F.concat(F.col("base_url"), F.col("href")).alias("detail_url"), *keep)
+
+
 def extract_detail_links(requests: DataFrame, pages: DataFrame) -> DataFrame:
-    return detail_links(kept_index_pages(requests, pages))
+    return requested_links(requests, pages)
 
 
 def resolve_detail_pages(links: DataFrame, pages: DataFrame) -> DataFrame:

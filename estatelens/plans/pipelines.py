@@ -50,18 +50,10 @@ def latest_run_date(requests: DataFrame) -> dt.date:
 
 
 def ingest_records(requests: DataFrame, pages: DataFrame, category: str, day: dt.date,
-                   chunk_size: int = crawl.DEFAULT_CHUNK_SIZE,
-                   kept_pages: Observation | None = None) -> DataFrame:
-    """One record per link on the run's kept index pages, with the chunk file holding its page.
-
-    With ``kept_pages`` the number of kept index pages is observed while the
-    records are computed, at no extra pass over the pages.
-    """
+                   chunk_size: int = crawl.DEFAULT_CHUNK_SIZE) -> DataFrame:
+    """One record per link on the run's kept index pages, with the chunk file holding its page."""
     chosen = requests.filter((F.col("category") == category) & (F.col("run_date") == F.lit(day)))
-    kept = crawl.kept_index_pages(chosen, pages)
-    if kept_pages is not None:
-        kept = kept.observe(kept_pages, F.count(F.lit(1)).alias("kept"))
-    links = crawl.detail_links(kept, keep=("start_page", "end_page", "file_name"))
+    links = crawl.requested_links(chosen, pages, keep=("start_page", "end_page", "file_name"))
     records = crawl.listing_records(links, pages, keep=("start_page", "end_page", "file_name"))
     return records.withColumn("chunk_file", crawl.chunk_file_of_page(chunk_size)).select(*RECORD_COLUMNS)
 
@@ -77,11 +69,10 @@ def ingest_feed(spark: SparkSession, requests: DataFrame, pages: DataFrame, feed
     category = CATEGORY_OF_FEED[feed]
     day = day or latest_run_date(requests)
     run_dir = fresh_dir(spark, f"ingest-{feed}-{day:%Y%m%d}")
-    kept_pages = Observation("kept_index_pages")
     unresolved_links = Observation("unresolved_links")
     unresolved_row = (F.col("location").eqNullSafe("N/A") & F.col("price").eqNullSafe("N/A")
                       & F.col("currency").eqNullSafe("N/A") & F.col("status").isNull())
-    (ingest_records(requests, pages, category, day, chunk_size, kept_pages)
+    (ingest_records(requests, pages, category, day, chunk_size)
      .observe(unresolved_links, F.count_if(unresolved_row).alias("unresolved"))
      .write.parquet(f"{run_dir}/records"))
     records = spark.read.parquet(f"{run_dir}/records")
@@ -89,7 +80,7 @@ def ingest_feed(spark: SparkSession, requests: DataFrame, pages: DataFrame, feed
     files = write_named_csv(records, csv_dir, "chunk_file", SCRAPED_COLUMNS)
     chosen = requests.filter((F.col("category") == category) & (F.col("run_date") == F.lit(day)))
     requested = crawl.manifest_rows(chosen)
-    kept = int(kept_pages.get.get("kept", 0))
+    kept = crawl.kept_index_pages(chosen, pages).select("request_id", "page").count()
     unresolved = int(unresolved_links.get.get("unresolved", 0))
     log.info("ingest %s %s: %d index pages skipped, %d links unresolved", feed, day, requested - kept, unresolved)
     if files:
