@@ -21,7 +21,7 @@ from estatelens.functions.rules import KeywordRule, load_rules
 from estatelens.functions.runs import run_date
 from estatelens.market import CATEGORY_OF_FEED, DEFAULT_CITY, DEFAULT_RULES, MarketRules
 from estatelens.operators import crawl, marts
-from estatelens.operators.cohort import residential_cohort
+from estatelens.operators.cohort import cohort_filter
 from estatelens.operators.staging import quarantined_listings, stage_listings
 from estatelens.schemas import SCRAPED_COLUMNS
 from estatelens.session import fresh_dir
@@ -122,10 +122,12 @@ def refresh_marts(spark: SparkSession, raw_rent: DataFrame, raw_sale: DataFrame,
                   require_same_latest_run: bool = True) -> DataFrame:
     """Rebuild the staging views, the quarantine and the six tables; return (model, row_count).
 
-    The cohort is read once: one aggregation by (lga, property_type,
-    bedrooms, listing_type) holds sums and counts from which every
-    intermediate and fact table follows exactly, and it is checkpointed, so
-    the raw tables are scanned once for all six tables.
+    The staged rows are read once: one aggregation by feed, cohort membership,
+    district, type and bedrooms gives both staging views' row counts and the
+    cohort's price sums and counts, from which every intermediate and fact
+    table follows exactly. It is checkpointed (one row per combination seen),
+    so the raw tables are scanned once for the counts and the six tables, and
+    once more for the quarantine.
     """
     if require_same_latest_run and "source_file" in raw_rent.columns:
         rent_day, sale_day = _latest_day(raw_rent), _latest_day(raw_sale)
@@ -139,8 +141,13 @@ def refresh_marts(spark: SparkSession, raw_rent: DataFrame, raw_sale: DataFrame,
     publish_view(staged_sale, "stg_sale_listings")
     quarantine = quarantined_listings(raw_rent, "rent", city).unionByName(quarantined_listings(raw_sale, "sale", city))
     replace_table(quarantine, f"{database}.quarantined_listings")
-    cube = marts.cohort_cube(residential_cohort(staged_rent, staged_sale, rules,
-                                                districts=[r.label for r in lga_rules])).checkpoint()
+    in_cohort = cohort_filter(rules, districts=[r.label for r in lga_rules])
+    summary = (staged_rent.unionByName(staged_sale)
+               .withColumn("in_cohort", F.coalesce(in_cohort, F.lit(False)))
+               .groupBy("listing_type", "in_cohort", "lga", "property_type", "bedrooms")
+               .agg(F.sum("price").alias("price_sum"), F.count(F.lit(1)).alias("listing_count"))
+               .checkpoint())
+    cube = summary.filter("in_cohort").drop("in_cohort")
     property_metrics = marts.metrics_from_cube(cube, "lga", "property_type", "listing_type")
     bedroom_metrics = marts.metrics_from_cube(cube, "lga", "bedrooms", "listing_type")
     tables = {
@@ -151,7 +158,9 @@ def refresh_marts(spark: SparkSession, raw_rent: DataFrame, raw_sale: DataFrame,
         "fct_bedroom_price_analysis": marts.bedroom_price_analysis(bedroom_metrics),
         "fct_total_listings": marts.total_listings_by_bedrooms(bedroom_metrics),
     }
-    counts = {"stg_rental_listings": staged_rent.count(), "stg_sale_listings": staged_sale.count()}
+    staged_counts = {r["listing_type"]: r["n"] for r in
+                     summary.groupBy("listing_type").agg(F.sum("listing_count").alias("n")).collect()}
+    counts = {"stg_rental_listings": staged_counts.get("rent", 0), "stg_sale_listings": staged_counts.get("sale", 0)}
     for name, df in tables.items():
         replace_table(df, f"{database}.{name}")
         counts[name] = spark.table(f"{database}.{name}").count()
