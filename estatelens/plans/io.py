@@ -3,6 +3,7 @@ append, and typed table creation from schema files."""
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,7 +19,6 @@ from estatelens.sinks.tables import (append_table, create_table_if_absent, ensur
 from estatelens.sources.loaders import QUOTED_CSV_OPTIONS, check_format, load_format, parquet_load
 from estatelens.sources.schema_file import fields_to_schema
 from estatelens.tables import read_table, table_path
-import uuid
 
 
 def _fresh_database(spark: SparkSession, label: str) -> str:
