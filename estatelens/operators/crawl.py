@@ -120,15 +120,6 @@ def missing_index_pages(requests: DataFrame, pages: DataFrame) -> DataFrame:
     return manifest.join(pages.select("url"), "url", "left_anti").select("request_id", "page", "url")
 
 
-def detail_links(kept_pages: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
-    """Each listing card of the kept index pages: (request_id, page, pos, detail_url, *keep)."""
-    ship_library(kept_pages.sparkSession)
-    carded = spread_for_python(kept_pages).select("request_id", "page", "base_url", *keep,
-                               F.posexplode(card_hrefs(F.col("html"))).alias("pos0", "href"))
-    return carded.select("request_id", F.col("page").cast("int"), (F.col("pos0") + 1).cast("int").alias("pos"),
-                         F.concat(F.col("base_url"), F.col("href")).alias("detail_url"), *keep)
-
-
 def chunk_file_of_page(size: int = DEFAULT_CHUNK_SIZE) -> Column:
     """The chunk file name of a page, from its request's range and file name (no join needed)."""
     start = F.col("start_page") + F.floor((F.col("page") - F.col("start_page")) / size) * size

@@ -97,14 +97,8 @@ def listing_counts_stream(spark: SparkSession, rent_landing: str, sale_landing:
         "lga", "listing_type", "listings")
 
 
-def daily_scrape_counts_stream(spark: SparkSession, rent_landing: str, sale_landing: str, log_dir: str,
-                               checkpoint: str, lateness: str = "3650 days", files_per_batch: int = 1) -> DataFrame:
-    """Rows scraped per calendar day and feed by event time, with the late ones among them.
-
-    Event time is ``scraped_at``; in a UTC session day windows fall on the
-    stored wall-clock midnights. The watermark delay bounds window state; it
-    must exceed the oldest row a landing can still bring.
-    """
+def _daily_windows(spark: SparkSession, rent_landing: str, sale_landing: str, lateness: str,
+                   files_per_batch: int) -> DataFrame:
     rent, sale = _tagged_streams(spark, rent_landing, sale_landing, files_per_batch)
     rows = rent.withColumn("listing_type", F.lit("rent")).unionByName(
         sale.withColumn("listing_type", F.lit("sale")))
@@ -114,8 +108,28 @@ def daily_scrape_counts_stream(spark: SparkSession, rent_landing: str, sale_land
         F.window("event_time", "1 day"), "listing_type").agg(
         F.count(F.lit(1)).alias("rows"),
         F.count_if(F.col("run_date") > F.to_date(F.col("event_time"))).alias("late_rows"))
-    flat = windowed.select("listing_type", F.to_date(F.col("window.start")).alias("day"), "rows", "late_rows")
-    _run(flat.writeStream.outputMode("update").foreachBatch(_append_log(log_dir)), checkpoint)
+    return windowed.select("listing_type", F.to_date(F.col("window.start")).alias("day"), "rows", "late_rows")
+
+
+def daily_scrape_counts_stream(spark: SparkSession, rent_landing: str, sale_landing: str, log_dir: str,
+                               checkpoint: str, lateness: str = "3650 days", files_per_batch: int = 1,
+                               closed_dir: str | None = None) -> DataFrame:
+    """Rows scraped per calendar day and feed by event time, with the late ones among them.
+
+    Event time is ``scraped_at``; in a UTC session day windows fall on the
+    stored wall-clock midnights. The watermark delay bounds window state and
+    must exceed how far behind the newest row seen a landing can still bring
+    a row; rows arriving later than that would be dropped. Running counts go
+    to an update log (read back as the result). With ``closed_dir``, a second
+    query emits each day exactly once, when the watermark closes its window,
+    through the file sink.
+    """
+    days = _daily_windows(spark, rent_landing, sale_landing, lateness, files_per_batch)
+    _run(days.writeStream.outputMode("update").foreachBatch(_append_log(log_dir)), checkpoint)
+    if closed_dir is not None:
+        closed = _daily_windows(spark, rent_landing, sale_landing, lateness, files_per_batch)
+        _run(closed.writeStream.outputMode("append").format("parquet").option("path", closed_dir),
+             f"{checkpoint}-closed")
     return latest_per_key(spark.read.parquet(log_dir), ["listing_type", "day"]).select(
         "listing_type", "day", "rows", "late_rows")
 

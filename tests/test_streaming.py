@@ -122,3 +122,23 @@ def test_upsert_resumes_and_equals_all_at_once(spark, data_root, scratch_dir):
     assert [s for s, _ in store.applied()] == stamps
     want = latest_per_url(rows)
     assert_same_bag(rows_of_spark(resumed), rows_of_spark(want.select(*resumed.columns)))
+
+
+def test_daily_windows_close_once_in_order(spark, data_root, scratch_dir):
+    """Landed in time order, days close as the stream advances and each closed day is final."""
+    folder = f"{data_root}/odd"
+    landings = _two_landings(spark, folder, scratch_dir, FILES)
+    (_, rent), (_, sale) = landings
+    closed_dir = os.path.join(scratch_dir, "closed")
+    final = jobs.daily_scrape_counts_stream(spark, rent, sale, os.path.join(scratch_dir, "log"),
+                                            os.path.join(scratch_dir, "ck"), lateness="2 days",
+                                            closed_dir=closed_dir)
+    closed = rows_of_spark(spark.read.parquet(closed_dir).select(*final.columns))
+    assert closed, "some days should have closed"
+    assert len(set(closed)) == len(closed)
+    final_rows = set(rows_of_spark(final))
+    assert set(closed) <= final_rows
+    rows = tagged(read_raw(spark, folder, "rent"), read_raw(spark, folder, "sale"))
+    want = rows.groupBy("listing_type", F.to_date("scraped_at").alias("day")).agg(
+        F.count(F.lit(1)).alias("rows"), F.count_if(F.col("run_date") > F.to_date("scraped_at")).alias("late_rows"))
+    assert_same_bag(rows_of_spark(final), rows_of_spark(want))
