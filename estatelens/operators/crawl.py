@@ -142,7 +142,7 @@ def requested_links(requests: DataFrame, pages: DataFrame, keep: tuple[str, ...]
     size = manifest_rows(requests)
     wanted = manifest.select("url").distinct()
     stored = pages.filter(is_fetched_well()).select("url", "html")
-    parsed = spread_for_python(stored.join(_sized(wanted, size), "url", "left_semi")).select(
+    parsed = spread_for_python(stored.join(_sized(wanted, size), "url", "left_semi"), basis=stored).select(
         "url", card_hrefs(F.col("html")).alias("hrefs"))
     joined = manifest.join(parsed, "url")
     carded = joined.select("request_id", "page", "base_url", *keep, F.posexplode("hrefs").alias("pos0", "href"))
@@ -187,7 +187,7 @@ def repeated_card_links(requests: DataFrame, pages: DataFrame, run_date: str | N
         chosen = requests.filter(F.col("run_date") == requests.agg(F.max("run_date")).collect()[0][0])
     else:
         chosen = requests.filter(F.col("run_date") == F.to_date(F.lit(run_date)))
-    kept = spread_for_python(kept_index_pages(chosen, pages, distinct_urls=True))
+    kept = spread_for_python(kept_index_pages(chosen, pages, distinct_urls=True), basis=pages)
     ship_library(pages.sparkSession)
     cards = kept.select("url", "base_url", F.explode(card_hrefs(F.col("html"))).alias("href"))
     links = cards.select("url", F.concat(F.col("base_url"), F.col("href")).alias("detail_url"))

@@ -104,17 +104,18 @@ def ship_library(spark: SparkSession) -> None:
     _SHIPPED.add(id(context))
 
 
-def spread_for_python(df):
+def spread_for_python(df, basis=None):
     """Spread a DataFrame over all cores before a Python UDF when it has fewer partitions.
 
     Large page stores already come in many file splits and pass through
     unchanged; only an input with fewer partitions than the cluster has cores
     (a small table in few files) is repartitioned, so its pages are parsed in
-    parallel rather than by one Python worker.
+    parallel rather than by one Python worker. ``basis`` names the plain scan
+    whose split count decides, so a join above it is not planned twice.
     """
     if df.isStreaming:
         return df
     cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
+    if (basis if basis is not None else df).rdd.getNumPartitions() < cores:
         return df.repartition(cores)
     return df
