@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from estatelens.functions.text import name_stem
 from estatelens.operators.extract import card_hrefs, page_records, unresolved_record
 from estatelens.schemas import SCRAPED_COLUMNS
-from estatelens.session import ship_library, spread_for_python
+from estatelens.session import ship_library, spread_for_python, work_root
 
 DEFAULT_CHUNK_SIZE = 20
 # Largest manifest, in rows, joined to the page store by broadcast.
@@ -154,11 +154,30 @@ def extract_detail_links(requests: DataFrame, pages: DataFrame) -> DataFrame:
     return requested_links(requests, pages)
 
 
-def resolve_detail_pages(links: DataFrame, pages: DataFrame) -> DataFrame:
-    """Every link with the stored page of its URL (NULL status and html when not stored)."""
+# Largest link table, in rows, broadcast to the page store when attaching pages.
+LINKS_BROADCAST_ROWS = 2_000_000
+_RESOLVED = ("request_id", "page", "pos", "detail_url", "status_code", "html")
+
+
+def resolve_detail_pages(links: DataFrame, pages: DataFrame,
+                         broadcast_rows: int = LINKS_BROADCAST_ROWS) -> DataFrame:
+    """Every link with the stored page of its URL (NULL status and html when not stored).
+
+    The links are materialised (small records) and counted. Under
+    ``broadcast_rows`` the page store streams through a broadcast of the
+    links, so no html is shuffled; links without a stored page are added by
+    an anti-join on URLs alone. Above it, an ordinary shuffle join is used.
+    """
+    work_root(links.sparkSession)
+    links = links.checkpoint()
     stored = pages.select(F.col("url").alias("detail_url"), "status_code", "html")
-    return links.join(stored, "detail_url", "left").select("request_id", "page", "pos", "detail_url",
-                                                           "status_code", "html")
+    if links.count() > broadcast_rows:
+        return links.join(stored, "detail_url", "left").select(*_RESOLVED)
+    matched = stored.join(F.broadcast(links), "detail_url").select(*_RESOLVED)
+    unmatched = links.join(stored.select("detail_url"), "detail_url", "left_anti").select(
+        "request_id", "page", "pos", "detail_url", F.lit(None).cast("int").alias("status_code"),
+        F.lit(None).cast("string").alias("html"))
+    return matched.unionByName(unmatched)
 
 
 def broken_detail_links(links: DataFrame, pages: DataFrame) -> DataFrame:

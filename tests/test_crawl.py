@@ -175,3 +175,19 @@ def test_render_round_trip(spark, data_root):
                 want = want.strip() or None
             assert got[field] == want, (field, v, got)
         assert got["price"] == (v["price"] if v["price"] is not None else "N/A") or v["price"] == ""
+
+
+@pytest.mark.parametrize("dataset", ["sf0.01", "odd"])
+def test_resolve_paths_agree(spark, data_root, dataset):
+    """The broadcast path and the shuffle path attach the same pages, repeated links included."""
+    folder = f"{data_root}/{dataset}"
+    requests = spark.read.schema(CRAWL_REQUEST_SCHEMA).parquet(f"{folder}/crawl_requests.parquet")
+    pages = spark.read.schema(CRAWLED_PAGE_SCHEMA).parquet(f"{folder}/crawled_pages.parquet")
+    links = crawl.extract_detail_links(requests, pages)
+    broadcast = crawl.resolve_detail_pages(links, pages)
+    shuffled = crawl.resolve_detail_pages(links, pages, broadcast_rows=0)
+    plain = links.join(pages.select(F.col("url").alias("detail_url"), "status_code", "html"), "detail_url",
+                       "left").select(*broadcast.columns)
+    assert_same_bag(rows_of_spark(broadcast), rows_of_spark(plain))
+    assert_same_bag(rows_of_spark(shuffled), rows_of_spark(plain))
+    assert broadcast.count() == links.count()
