@@ -42,6 +42,7 @@ def export_chunk_files(raw: DataFrame, out_dir: str) -> DataFrame:
 
 
 def chunked_csv_export(spark: SparkSession, folder: str) -> DataFrame:
+    """The raw rent rows written as one CSV file per chunk file name, with each file's row count."""
     raw = read_table(spark, folder, "rent_listings_raw")
     return export_chunk_files(raw, fresh_dir(spark, "chunk-csv"))
 
@@ -57,6 +58,7 @@ def _latest_stamps(raw: DataFrame, n: int) -> list:
 
 
 def rows_of_run(raw: DataFrame, day) -> DataFrame:
+    """The raw rows whose chunk file names the given run date."""
     return raw.filter(run_date(F.col("source_file")) == F.lit(day))
 
 
@@ -106,6 +108,7 @@ def create_tables_from_schemas(spark: SparkSession, schema_fields: DataFrame, da
 
 
 def create_table_if_absent_job(spark: SparkSession, folder: str) -> DataFrame:
+    """A new database with one empty typed table per schema of the field table, and their columns."""
     database = f"listings_{uuid.uuid4().hex[:10]}"
     work_root(spark)
     return create_tables_from_schemas(spark, read_table(spark, folder, "schema_fields"), database)

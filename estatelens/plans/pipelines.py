@@ -46,6 +46,7 @@ class IngestResult:
 
 
 def latest_run_date(requests: DataFrame) -> dt.date:
+    """The most recent run date among the crawl requests."""
     return requests.agg(F.max("run_date")).collect()[0][0]
 
 
@@ -100,10 +101,12 @@ def _ingest_job(spark: SparkSession, folder: str, feed: str) -> DataFrame:
 
 
 def ingest_rent_listings(spark: SparkSession, folder: str) -> DataFrame:
+    """The latest run's rent ingest: records, chunk CSV files and the replaced raw rent table."""
     return _ingest_job(spark, folder, "rent")
 
 
 def ingest_sale_listings(spark: SparkSession, folder: str) -> DataFrame:
+    """The latest run's sale ingest: records, chunk CSV files and the replaced raw sale table."""
     return _ingest_job(spark, folder, "sale")
 
 
@@ -168,6 +171,7 @@ def refresh_marts(spark: SparkSession, raw_rent: DataFrame, raw_sale: DataFrame,
 
 
 def refresh_listing_marts(spark: SparkSession, folder: str) -> DataFrame:
+    """The daily refresh of the staging views and the six tables; one row count per model."""
     rules = load_rules(read_table(spark, folder, "area_rules"), "lga")
     return refresh_marts(spark, read_table(spark, folder, "rent_listings_raw"),
                          read_table(spark, folder, "sale_listings_raw"), rules, "listing_marts")

@@ -9,34 +9,42 @@ from estatelens.plans.common import cohort_of
 
 
 def median_price_by_group(spark: SparkSession, folder: str) -> DataFrame:
+    """Exact median price per district, property type and feed over the cohort."""
     return stats.median_price_by_group(cohort_of(spark, folder))
 
 
 def avg_median_price_by_type(spark: SparkSession, folder: str) -> DataFrame:
+    """Per property type, the mean of the exact group medians."""
     return stats.avg_median_price_by_type(stats.median_price_by_group(cohort_of(spark, folder)))
 
 
 def price_deciles_by_lga(spark: SparkSession, folder: str) -> DataFrame:
+    """Exact interpolated price deciles per district and feed."""
     return stats.price_deciles_by_lga(cohort_of(spark, folder))
 
 
 def approx_median_price_by_lga(spark: SparkSession, folder: str) -> DataFrame:
+    """Approximate median price per district and feed, for cheap large refreshes."""
     return stats.approx_median_price_by_lga(cohort_of(spark, folder))
 
 
 def approx_price_quantiles_by_type(spark: SparkSession, folder: str) -> DataFrame:
+    """Approximate price quartiles per property type and feed."""
     return stats.approx_price_quantiles_by_type(cohort_of(spark, folder))
 
 
 def trimmed_mean_price_by_lga(spark: SparkSession, folder: str) -> DataFrame:
+    """Mean price per district and feed after repeatedly removing 3-sigma outliers."""
     return stats.trimmed_mean_price_by_lga(cohort_of(spark, folder))
 
 
 def price_anomaly_flags(spark: SparkSession, folder: str) -> DataFrame:
+    """Cohort rows far from their group on a log-price robust z-score."""
     return stats.price_anomaly_flags(cohort_of(spark, folder))
 
 
 def stratified_listing_sample(spark: SparkSession, folder: str) -> DataFrame:
+    """A seeded random tenth of the cohort, for quick exploration."""
     return stats.stratified_sample(cohort_of(spark, folder))
 
 
@@ -53,6 +61,7 @@ def listing_price_model(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def listing_segments(spark: SparkSession, folder: str) -> DataFrame:
+    """Cohort listings clustered into market segments by price per room, size and district level."""
     from estatelens.operators.models import market_segments
 
     return market_segments(cohort_of(spark, folder))

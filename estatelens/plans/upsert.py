@@ -73,5 +73,6 @@ class CurrentListings:
 
 
 def current_listings_upsert(spark: SparkSession, folder: str) -> DataFrame:
+    """Current listings per URL after merging every landed run, oldest first, into a stored table."""
     rows = tagged(read_raw(spark, folder, "rent"), read_raw(spark, folder, "sale"))
     return CurrentListings(spark, fresh_dir(spark, "current-listings")).apply_all(rows)
