@@ -30,9 +30,13 @@ def connected_components(nodes: DataFrame, links: DataFrame, node: str = "node",
     while True:
         key_label = edges.join(labels, "n").groupBy("k").agg(F.min("label").alias("kl"))
         offered = edges.join(key_label, "k").groupBy("n").agg(F.min("kl").alias("offer"))
-        updated = labels.join(offered, "n", "left").select(
-            "n", F.least(F.col("label"), F.coalesce(F.col("offer"), F.col("label"))).alias("label"),
-            (F.col("offer") < F.col("label")).alias("moved")).checkpoint()
+        offered_labels = labels.join(offered, "n", "left").select(
+            "n", F.col("label").alias("old"),
+            F.least(F.col("label"), F.coalesce(F.col("offer"), F.col("label"))).alias("label")).checkpoint()
+        parents = offered_labels.select(F.col("n").alias("label"), F.col("label").alias("grand"))
+        updated = offered_labels.join(parents, "label", "left").select(
+            "n", F.least(F.col("label"), F.coalesce(F.col("grand"), F.col("label"))).alias("label"),
+            F.col("old")).withColumn("moved", F.col("label") < F.col("old")).drop("old").checkpoint()
         moved = updated.filter(F.col("moved")).limit(1).count()
         labels = updated.drop("moved")
         if moved == 0:

@@ -44,6 +44,20 @@ def test_chain_and_isolated_nodes(spark):
     assert result == {"a": ("a", 5), "b": ("a", 5), "c": ("a", 5), "d": ("a", 5), "e": ("a", 5), "z": ("z", 1)}
 
 
+def test_long_chain_converges(spark):
+    """A chain of 40 nodes, keys linking neighbours in shuffled order, is one component."""
+    import random
+
+    order = list(range(40))
+    random.Random(7).shuffle(order)
+    nodes = [f"n{i:03d}" for i in order]
+    links = [(nodes[i], i) for i in range(39)] + [(nodes[i + 1], i) for i in range(39)]
+    got = connected_components(spark.createDataFrame([(n,) for n in nodes], "node string"),
+                               spark.createDataFrame(links, "node string, key long"))
+    result = {(r.component, r.component_size) for r in got.collect()}
+    assert result == {(min(nodes), 40)}
+
+
 def _signature(row):
     if any(row[c] is None for c in ("location", "property_type", "bedrooms", "price")) or row["location"] == "N/A":
         return None
