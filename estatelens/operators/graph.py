@@ -1,13 +1,17 @@
 """Connected components of items linked through shared keys, without emitting pairs.
 
 Items that share a key (a signature, an LSH band bucket) belong together, and
-so, transitively, do items linked through chains of keys. Rather than listing
-every pair of items under a popular key, the graph stays bipartite (item to
-key) and labels propagate: each key takes the smallest label of its items,
-each item the smallest label of its keys, until nothing changes. A hot key is
-one group in an aggregation (combined map-side) and one skewed join key that
-adaptive execution splits. Labels are checkpointed every pass, so lineage
-stays one pass long however many passes the graph needs.
+so, transitively, do items linked through chains of keys. Each key first
+links its items to the key's smallest item only (a star, one edge per item,
+never a pair per two items). Components of that graph are then found with
+the alternating large-star and small-star steps of Kiveris et al.
+("Connected Components in MapReduce and Beyond", 2014): every step rewires
+edges towards smaller nodes, the graph stays no larger than it started, and
+the number of rounds grows with the square of the logarithm of the node
+count, not with the length of the longest chain. Each step is an
+aggregation and a join; a node of very high degree is one group combined
+map-side and one skewed join key that adaptive execution splits. Edges are
+checkpointed every step, so lineage stays one step long.
 """
 
 from __future__ import annotations
@@ -18,6 +22,30 @@ from pyspark.sql import functions as F
 from estatelens.session import work_root
 
 
+def _both_ways(edges: DataFrame) -> DataFrame:
+    return edges.unionByName(edges.select(F.col("v").alias("u"), F.col("u").alias("v"))).filter(
+        F.col("u") != F.col("v")).distinct()
+
+
+def _large_star(edges: DataFrame) -> DataFrame:
+    """Link every larger neighbour of a node to the smallest node of its neighbourhood."""
+    smallest = edges.groupBy("u").agg(F.min("v").alias("mv")).select(
+        "u", F.least(F.col("mv"), F.col("u")).alias("m"))
+    moved = edges.join(smallest, "u").filter(F.col("v") > F.col("u")).select(
+        F.col("v").alias("u"), F.col("m").alias("v"))
+    return _both_ways(moved)
+
+
+def _small_star(edges: DataFrame) -> DataFrame:
+    """Link a node and its smaller neighbours to the smallest of them."""
+    lower = edges.filter(F.col("v") <= F.col("u"))
+    smallest = lower.groupBy("u").agg(F.min("v").alias("m"))
+    rewired = lower.join(smallest, "u").select(F.col("v").alias("u"), F.col("m").alias("v"))
+    own = smallest.select("u", F.col("m").alias("v"))
+    upper = edges.filter(F.col("v") > F.col("u"))
+    return _both_ways(rewired.unionByName(own).unionByName(upper))
+
+
 def connected_components(nodes: DataFrame, links: DataFrame, node: str = "node", key: str = "key") -> DataFrame:
     """(node, component, component_size): component is the smallest node of the node's component.
 
@@ -25,22 +53,20 @@ def connected_components(nodes: DataFrame, links: DataFrame, node: str = "node",
     (node, key) pairs. Nodes must be orderable (strings or numbers).
     """
     work_root(nodes.sparkSession)
-    edges = links.select(F.col(node).alias("n"), F.col(key).alias("k")).distinct().checkpoint()
-    labels = nodes.select(F.col(node).alias("n")).distinct().withColumn("label", F.col("n")).checkpoint()
+    pairs = links.select(F.col(node).alias("n"), F.col(key).alias("k")).distinct()
+    heads = pairs.groupBy("k").agg(F.min("n").alias("head"))
+    star = pairs.join(heads, "k").select(F.col("n").alias("u"), F.col("head").alias("v"))
+    edges = _both_ways(star).checkpoint()
     while True:
-        key_label = edges.join(labels, "n").groupBy("k").agg(F.min("label").alias("kl"))
-        offered = edges.join(key_label, "k").groupBy("n").agg(F.min("kl").alias("offer"))
-        offered_labels = labels.join(offered, "n", "left").select(
-            "n", F.col("label").alias("old"),
-            F.least(F.col("label"), F.coalesce(F.col("offer"), F.col("label"))).alias("label")).checkpoint()
-        parents = offered_labels.select(F.col("n").alias("label"), F.col("label").alias("grand"))
-        updated = offered_labels.join(parents, "label", "left").select(
-            "n", F.least(F.col("label"), F.coalesce(F.col("grand"), F.col("label"))).alias("label"),
-            F.col("old")).withColumn("moved", F.col("label") < F.col("old")).drop("old").checkpoint()
-        moved = updated.filter(F.col("moved")).limit(1).count()
-        labels = updated.drop("moved")
-        if moved == 0:
+        before = edges
+        edges = _small_star(_large_star(edges).checkpoint()).checkpoint()
+        changed = edges.exceptAll(before).limit(1).count() + before.exceptAll(edges).limit(1).count()
+        if changed == 0:
             break
-    sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("component_size"))
-    return labels.join(sizes, "label").select(F.col("n").alias(node), F.col("label").alias("component"),
-                                              "component_size")
+    labels = edges.groupBy("u").agg(F.min("v").alias("mv")).select(
+        F.col("u").alias("n"), F.least(F.col("mv"), F.col("u")).alias("label"))
+    all_nodes = nodes.select(F.col(node).alias("n")).distinct()
+    labelled = all_nodes.join(labels, "n", "left").select("n", F.coalesce(F.col("label"), F.col("n")).alias("label"))
+    sizes = labelled.groupBy("label").agg(F.count(F.lit(1)).alias("component_size"))
+    return labelled.join(sizes, "label").select(F.col("n").alias(node), F.col("label").alias("component"),
+                                                "component_size")
