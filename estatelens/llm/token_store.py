@@ -113,16 +113,23 @@ class WordwiseEncoder:
         """The ids of each text as little-endian unsigned 32-bit integers."""
         if len(self._words) > REMEMBERED_WORDS:
             self._words.clear()
+        known = self._words
+        whole = [bool(_SPACE_AFTER_SPACE.search(t)) or t[-1:].isspace() for t in texts]
+        split = [None if alone else t.split(" ") for t, alone in zip(texts, whole)]
+        unknown = set().union(*(words[1:] for words in split if words)).difference(known)
+        if unknown:
+            self._learn(list(unknown))
         out = []
-        for text in texts:
-            if _SPACE_AFTER_SPACE.search(text) or text[-1:].isspace():
+        for text, words in zip(texts, split):
+            if words is None:
                 out.append(self._whole(text))
                 continue
-            first, *words = text.split(" ")
-            unknown = list({w for w in words if w not in self._words})
-            if unknown:
-                self._learn(unknown)
-            out.append(self._whole(first) + b"".join(map(self._words.__getitem__, words)))
+            # The first word has no space before it; a leading space marks it in the memory, where no word has one.
+            first = " " + words[0]
+            if first not in known:
+                known[first] = self._whole(words[0])
+            words[0] = first
+            out.append(b"".join(map(known.__getitem__, words)))
         return out
 
 
