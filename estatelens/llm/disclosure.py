@@ -44,7 +44,7 @@ _IP = re.compile(r"(?<![0-9])[0-9]++(?:\.[0-9]++){3}")
 _CARD = re.compile(r"[0-9](?:[ -]?[0-9])+")
 _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 _NOT_DIGIT = re.compile(r"[^0-9]+")
-# Words of the co-occurrence counts: ASCII letters and digits and all characters beyond ASCII.
+# Words of the co-occurrence counts, in lower case: ASCII letters and digits and all characters beyond ASCII.
 _WORD = re.compile(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+")
 _BETWEEN_WORDS = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 _UPPER, _LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
@@ -90,6 +90,7 @@ def personal_spans(text: str) -> list[tuple[str, int, int]]:
 
 def _mentions(text: str, spans: list[tuple[str, int, int]]) -> list[tuple[str, int, str, int, int]]:
     """(value, context, word, start, end) of the words around each span that belong to no span."""
+    lowered = text.translate(_TO_LOWER)
     taken = sorted((start, end) for _, start, end in spans)
     starts = [start for start, _ in taken]
     found = []
@@ -97,12 +98,12 @@ def _mentions(text: str, spans: list[tuple[str, int, int]]) -> list[tuple[str, i
         value = text[start:end].lower() if kind == "email" else _NOT_DIGIT.sub("." if kind == "ip" else "", text[start:end])
         words = []
         for low, high in ((max(0, start - CONTEXT_CHARS), start), (end, min(len(text), end + CONTEXT_CHARS))):
-            for m in _WORD.finditer(text, low, high):
-                cut = (m.start() == low and low > 0 and _WORD.match(text[low - 1])) or (
-                    m.end() == high and high < len(text) and _WORD.match(text[high]))
+            for m in _WORD.finditer(lowered, low, high):
+                cut = (m.start() == low and low > 0 and _WORD.match(lowered[low - 1])) or (
+                    m.end() == high and high < len(text) and _WORD.match(lowered[high]))
                 nearest = bisect_right(starts, m.end() - 1) - 1
                 if not cut and not (nearest >= 0 and taken[nearest][1] > m.start()):
-                    words.append((m[0].translate(_TO_LOWER), *m.span()))
+                    words.append((m[0], *m.span()))
         context = xxhash.xxh3_64_intdigest(" ".join(w for w, _, _ in words)) >> 1
         found += [(f"{kind}:{value}", context, *word) for word in words]
     return found
