@@ -10,8 +10,9 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-NUMBER_PATTERN = r"^-?[0-9]+(\.[0-9]+)?$"
-INTEGER_PATTERN = r"^-?[0-9]+$"
+# ``\z`` is the very end; ``$`` would also match before a last line break.
+NUMBER_PATTERN = r"^-?[0-9]+(\.[0-9]+)?\z"
+INTEGER_PATTERN = r"^-?[0-9]+\z"
 # Leading integer part of a number, used to read room counts.
 _INTEGER_PART = r"^(-?[0-9]+)"
 
@@ -34,6 +35,11 @@ def bad_number(text: Column) -> Column:
     return text.isNotNull() & ~is_number(text)
 
 
+def bad_count(text: Column) -> Column:
+    """True when the text is present but not a number, or too large for bigint."""
+    return text.isNotNull() & read_count(text).isNull()
+
+
 def read_count(text: Column) -> Column:
     """A room count as bigint; NULL when absent or not a number.
 

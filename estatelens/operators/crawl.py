@@ -191,8 +191,12 @@ def broken_detail_links(links: DataFrame, pages: DataFrame) -> DataFrame:
 
 
 def listing_records(links: DataFrame, pages: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
-    """One 13-field record per link; links whose page cannot be read get ``N/A`` markers."""
-    records = page_records(pages).withColumnRenamed("url", "detail_url").withColumn("_found", F.lit(True))
+    """One 13-field record per link; links whose page cannot be read get ``N/A`` markers.
+
+    Only linked pages are parsed, so the work follows the links, not the store.
+    """
+    linked = pages.join(links.select(F.col("detail_url").alias("url")).distinct(), "url", "left_semi")
+    records = page_records(linked).withColumnRenamed("url", "detail_url").withColumn("_found", F.lit(True))
     joined = links.join(records, "detail_url", "left")
     found = F.col("_found").isNotNull()
     cols = [F.when(found, F.col(c)).otherwise(missing).alias(c)

@@ -121,13 +121,13 @@ def _bad_value(name: str):
     if name in ("bedrooms", "bathrooms", "toilets"):
         return ~col.rlike(INTEGER_PATTERN)
     if name == "price":
-        return ~(col.rlike(r"^[0-9]+(\.[0-9]+)?$") | col.contains("N/A"))
+        return ~(col.rlike(r"^[0-9]+(\.[0-9]+)?\z") | col.contains("N/A"))
     if name in ("total_area", "covered_area"):
         return ~area_text(col).rlike(NUMBER_PATTERN)
     if name in _FLAG_COLUMNS:
         return col != "yes"
     if name == "currency":
-        return ~(col.rlike(r"^[A-Z]{3}$") | (col == "N/A"))
+        return ~(col.rlike(r"^[A-Z]{3}\z") | (col == "N/A"))
     return F.lit(False)
 
 

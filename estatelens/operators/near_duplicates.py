@@ -4,10 +4,10 @@ Agents repost one property under several links with small edits. Each
 description becomes a set of word 3-shingles; a MinHash signature of
 ``bands x rows`` values estimates Jaccard similarity, computed with native
 array expressions (``transform``, ``xxhash64``, ``array_min``). Pages that
-agree on every value of some band share that band's bucket; groups are the
-connected components of pages and buckets, so a bucket shared by many pages
-costs one key rather than one pair per two pages. Each member's similarity to
-its group's first page is estimated from their signatures.
+agree on every value of some band share that band's bucket. Each is compared
+with its bucket's first page on the full shingle sets, one comparison per page
+rather than one per pair, and groups are the connected components of the
+comparisons that succeed.
 """
 
 from __future__ import annotations
@@ -24,6 +24,8 @@ from estatelens.session import ship_library, spread_for_python
 SHINGLE_WORDS = 3
 BANDS = 16
 ROWS_PER_BAND = 4
+# Smallest Jaccard similarity of two descriptions that link their pages.
+MIN_SIMILARITY = 0.8
 
 
 def _descriptions(html: pd.Series) -> pd.Series:
@@ -42,34 +44,54 @@ def page_descriptions(pages: DataFrame) -> DataFrame:
         F.col("description").isNotNull())
 
 
+def _seeded(seed: int):
+    """A hash function of its own for each place of a signature."""
+    return lambda shingle: F.xxhash64(shingle, F.lit(seed))
+
+
 def minhash_signatures(docs: DataFrame, text_col: str = "description", bands: int = BANDS,
                        rows_per_band: int = ROWS_PER_BAND) -> DataFrame:
-    """Add ``sig``: an array of bands x rows MinHash values over word shingles; empty texts are dropped."""
+    """Add ``shingles``, the set of hashed word shingles, and ``sig``, its bands x rows MinHash values.
+
+    A text shorter than a shingle is one shingle; texts without a word are dropped.
+    """
     words = F.filter(F.split(F.lower(F.col(text_col)), r"[^\p{L}\p{N}]+"), lambda w: w != "")
-    with_words = docs.withColumn("_w", words).filter(F.size("_w") >= SHINGLE_WORDS)
-    shingles = F.transform(F.sequence(F.lit(1), F.size("_w") - SHINGLE_WORDS + 1),
-                           lambda i: F.array_join(F.slice(F.col("_w"), i, SHINGLE_WORDS), " "))
-    hashed = with_words.withColumn("_h", F.array_distinct(F.transform(shingles, lambda s: F.xxhash64(s))))
-    sig = F.array(*[F.array_min(F.transform(F.col("_h"), lambda h, seed=seed: F.xxhash64(h, F.lit(seed))))
-                    for seed in range(bands * rows_per_band)])
-    return hashed.withColumn("sig", sig).drop("_w", "_h")
+    with_words = docs.withColumn("_w", words).filter(F.size("_w") > 0)
+    starts = F.sequence(F.lit(1), F.greatest(F.size("_w") - SHINGLE_WORDS + 1, F.lit(1)))
+    shingles = F.transform(starts, lambda i: F.xxhash64(F.array_join(F.slice(F.col("_w"), i, SHINGLE_WORDS), " ")))
+    hashed = with_words.withColumn("shingles", F.array_distinct(shingles))
+    sig = F.array(*[F.array_min(F.transform("shingles", _seeded(seed))) for seed in range(bands * rows_per_band)])
+    return hashed.withColumn("sig", sig).drop("_w")
+
+
+def _jaccard(a: str, b: str):
+    return F.size(F.array_intersect(a, b)) / F.size(F.array_union(a, b))
+
 
+def near_duplicate_pages(pages: DataFrame, bands: int = BANDS, rows_per_band: int = ROWS_PER_BAND,
+                         min_similarity: float = MIN_SIMILARITY) -> DataFrame:
+    """(url, group_url, group_size, similarity) for pages in groups of two or more.
 
-def near_duplicate_pages(pages: DataFrame, bands: int = BANDS, rows_per_band: int = ROWS_PER_BAND) -> DataFrame:
-    """(url, group_url, group_size, similarity) for pages in groups of two or more."""
+    A page joins its bucket's first page only when their shingle sets are at
+    least ``min_similarity`` alike; ``similarity`` compares a page with its
+    group's first page, which it may have reached through others.
+    """
     signed = minhash_signatures(page_descriptions(pages), bands=bands, rows_per_band=rows_per_band) \
-        .select("url", "sig").checkpoint()
+        .select("url", "sig", "shingles").checkpoint()
     buckets = signed.select("url", F.posexplode(F.array(*[
         F.xxhash64(F.lit(b), F.slice(F.col("sig"), b * rows_per_band + 1, rows_per_band))
         for b in range(bands)])).alias("band", "bucket"))
-    links = buckets.select(F.col("url").alias("node"), F.struct("band", "bucket").alias("key"))
+    firsts = buckets.groupBy("band", "bucket").agg(F.min("url").alias("head"))
+    candidates = buckets.join(firsts, ["band", "bucket"]).filter(F.col("url") != F.col("head")).select(
+        "url", "head").distinct()
+    sets = signed.select("url", "shingles")
+    alike = candidates.join(sets, "url").join(sets.toDF("head", "head_shingles"), "head").filter(
+        _jaccard("shingles", "head_shingles") >= min_similarity)
+    links = alike.select(F.explode(F.array("url", "head")).alias("node"), F.col("head").alias("key"))
     groups = connected_components(signed.select(F.col("url").alias("node")), links).filter(
         F.col("component_size") > 1)
-    members = groups.join(signed.withColumnRenamed("url", "node"), "node")
-    heads = signed.select(F.col("url").alias("component"), F.col("sig").alias("head_sig"))
-    scored = members.join(heads, "component").withColumn(
-        "similarity", F.aggregate(F.arrays_zip("sig", "head_sig"), F.lit(0),
-                                  lambda acc, x: acc + F.when(x["sig"] == x["head_sig"], 1).otherwise(0))
-        / F.lit(bands * rows_per_band))
-    return scored.select(F.col("node").alias("url"), F.col("component").alias("group_url"),
-                         F.col("component_size").alias("group_size"), "similarity")
+    compared = groups.join(sets.toDF("node", "shingles"), "node").join(
+        sets.toDF("component", "head_shingles"), "component")
+    return compared.select(F.col("node").alias("url"), F.col("component").alias("group_url"),
+                           F.col("component_size").alias("group_size"),
+                           _jaccard("shingles", "head_shingles").alias("similarity"))

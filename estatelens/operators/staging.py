@@ -14,7 +14,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from estatelens.functions.numbers import area_text, bad_number, read_count, read_double
+from estatelens.functions.numbers import area_text, bad_count, bad_number, read_count, read_double
 from estatelens.functions.rules import KeywordRule, first_match_label
 from estatelens.market import DEFAULT_CITY
 from estatelens.schemas import SCRAPED_COLUMNS, STAGED_COLUMNS
@@ -49,16 +49,21 @@ def _numeric_text(name: str) -> Column:
     return area_text(col) if name in AREA_COLUMNS else col
 
 
+def _is_bad(name: str) -> Column:
+    """True when a numeric column holds a value that cannot be read."""
+    return bad_count(F.col(name)) if name in COUNT_COLUMNS else bad_number(_numeric_text(name))
+
+
 def bad_columns() -> Column:
     """Names of the numeric columns whose present value is not a number, in report order."""
-    flagged = F.array(*[F.when(bad_number(_numeric_text(c)), F.lit(c)) for c in NUMERIC_COLUMNS])
+    flagged = F.array(*[F.when(_is_bad(c), F.lit(c)) for c in NUMERIC_COLUMNS])
     return F.filter(flagged, lambda name: name.isNotNull())
 
 
 def has_bad_number() -> Column:
     cond = None
     for c in NUMERIC_COLUMNS:
-        term = bad_number(_numeric_text(c))
+        term = _is_bad(c)
         cond = term if cond is None else cond | term
     return cond
 

@@ -14,7 +14,7 @@ import datetime as dt
 import logging
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from estatelens.functions.rules import KeywordRule, load_rules
@@ -23,11 +23,11 @@ from estatelens.market import CATEGORY_OF_FEED, DEFAULT_CITY, DEFAULT_RULES, Mar
 from estatelens.operators import crawl, marts
 from estatelens.operators.cohort import cohort_filter
 from estatelens.operators.staging import quarantined_listings, stage_listings
-from estatelens.schemas import SCRAPED_COLUMNS
+from estatelens.schemas import SCRAPED_COLUMNS, SCRAPED_SCHEMA
 from estatelens.session import fresh_dir
 from estatelens.sinks.files import write_named_csv
 from estatelens.sinks.tables import ensure_database, publish_view, replace_table
-from estatelens.sources.loaders import csv_snapshot_scan
+from estatelens.sources.loaders import QUOTED_CSV_OPTIONS
 from estatelens.tables import read_table
 
 log = logging.getLogger(__name__)
@@ -51,12 +51,13 @@ def latest_run_date(requests: DataFrame) -> dt.date:
 
 
 def ingest_records(requests: DataFrame, pages: DataFrame, category: str, day: dt.date,
-                   chunk_size: int = crawl.DEFAULT_CHUNK_SIZE) -> DataFrame:
-    """One record per link on the run's kept index pages, with the chunk file holding its page."""
+                   chunk_size: int = crawl.DEFAULT_CHUNK_SIZE) -> tuple[DataFrame, DataFrame]:
+    """One record per link on the run's kept index pages, with the chunk file holding its page; and the links."""
     chosen = requests.filter((F.col("category") == category) & (F.col("run_date") == F.lit(day)))
-    links = crawl.requested_links(chosen, pages, keep=("start_page", "end_page", "file_name"))
+    # Written once: the links choose the pages to parse, and are then joined to the pages' records.
+    links = crawl.requested_links(chosen, pages, keep=("start_page", "end_page", "file_name")).checkpoint()
     records = crawl.listing_records(links, pages, keep=("start_page", "end_page", "file_name"))
-    return records.withColumn("chunk_file", crawl.chunk_file_of_page(chunk_size)).select(*RECORD_COLUMNS)
+    return records.withColumn("chunk_file", crawl.chunk_file_of_page(chunk_size)).select(*RECORD_COLUMNS), links
 
 
 def ingest_feed(spark: SparkSession, requests: DataFrame, pages: DataFrame, feed: str, table: str,
@@ -70,24 +71,20 @@ def ingest_feed(spark: SparkSession, requests: DataFrame, pages: DataFrame, feed
     category = CATEGORY_OF_FEED[feed]
     day = day or latest_run_date(requests)
     run_dir = fresh_dir(spark, f"ingest-{feed}-{day:%Y%m%d}")
-    unresolved_links = Observation("unresolved_links")
-    unresolved_row = (F.col("location").eqNullSafe("N/A") & F.col("price").eqNullSafe("N/A")
-                      & F.col("currency").eqNullSafe("N/A") & F.col("status").isNull())
-    (ingest_records(requests, pages, category, day, chunk_size)
-     .observe(unresolved_links, F.count_if(unresolved_row).alias("unresolved"))
-     .write.parquet(f"{run_dir}/records"))
+    records_of_run, links = ingest_records(requests, pages, category, day, chunk_size)
+    records_of_run.write.parquet(f"{run_dir}/records")
     records = spark.read.parquet(f"{run_dir}/records")
     csv_dir = f"{run_dir}/csv"
     files = write_named_csv(records, csv_dir, "chunk_file", SCRAPED_COLUMNS)
     chosen = requests.filter((F.col("category") == category) & (F.col("run_date") == F.lit(day)))
     requested = crawl.manifest_rows(chosen)
     kept = crawl.kept_index_pages(chosen, pages).select("request_id", "page").count()
-    unresolved = int(unresolved_links.get.get("unresolved", 0))
+    unresolved = links.join(pages.select(F.col("url").alias("detail_url")), "detail_url", "left_anti").count()
     log.info("ingest %s %s: %d index pages skipped, %d links unresolved", feed, day, requested - kept, unresolved)
-    if files:
-        loaded = csv_snapshot_scan(spark, csv_dir, category, f"{day:%Y%m%d}") \
-            .withColumn("source_file", F.regexp_extract(F.input_file_name(), r"([^/]+)$", 1))
-        replace_table(loaded, table)
+    # The folder holds this run's files and no others, whatever their names; a run without files empties the table.
+    rows = spark.read.schema(SCRAPED_SCHEMA).options(**QUOTED_CSV_OPTIONS).csv(csv_dir) if files else \
+        spark.createDataFrame([], SCRAPED_SCHEMA)
+    replace_table(rows.withColumn("source_file", F.regexp_extract(F.input_file_name(), r"([^/]+)$", 1)), table)
     return IngestResult(records, csv_dir, table, files, requested - kept, unresolved)
 
 

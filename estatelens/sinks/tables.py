@@ -35,25 +35,39 @@ def _version_dir(spark: SparkSession, table: str) -> str:
 
 
 def replace_table(df: DataFrame, table: str, fmt: str = "parquet") -> str:
-    """Replace a table's rows with ``df``, all or nothing. Returns the new data folder."""
+    """Replace a table's rows and columns with those of ``df``. Returns the new data folder.
+
+    With unchanged columns, the catalog entry moves to the new rows in one
+    step. With other columns, the entry is dropped and made anew; the earlier
+    rows stay in their folder.
+    """
     spark = df.sparkSession
     folder = _version_dir(spark, table)
     df.write.format(fmt).mode("errorifexists").save(folder)
-    if table_exists(spark, table):
+    columns = [(f.name, f.dataType) for f in df.schema.fields]
+    known = [(f.name, f.dataType) for f in spark.table(table).schema.fields] if table_exists(spark, table) else None
+    if known == columns:
         spark.sql(f"ALTER TABLE {_quote(table)} SET LOCATION '{folder}'")
         spark.sql(f"REFRESH TABLE {_quote(table)}")
     else:
+        spark.sql(f"DROP TABLE IF EXISTS {_quote(table)}")
         ddl = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in df.schema.fields)
         spark.sql(f"CREATE TABLE {_quote(table)} ({ddl}) USING {fmt} LOCATION '{folder}'")
     return folder
 
 
 def append_table(df: DataFrame, table: str, fmt: str = "parquet") -> None:
-    """Append rows, duplicates kept; the table is created if absent."""
+    """Append rows, duplicates kept; the table is created if absent.
+
+    Columns are matched by name. A column that only one side has is an error.
+    """
     spark = df.sparkSession
     if not table_exists(spark, table):
         create_table_if_absent(spark, table, df.schema, fmt)
-    df.write.format(fmt).mode("append").insertInto(table)
+    columns = spark.table(table).columns
+    if sorted(columns) != sorted(df.columns):
+        raise ValueError(f"columns of {table} are {columns}, those of the new rows {df.columns}")
+    df.select(*columns).write.format(fmt).mode("append").insertInto(table)
 
 
 def create_table_if_absent(spark: SparkSession, table: str, schema: T.StructType, fmt: str = "parquet") -> bool:

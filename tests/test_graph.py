@@ -107,3 +107,22 @@ def test_near_duplicate_pages_found_without_pairs(spark):
     assert set(got) == {"/property/1/a", "/property/2/b", "/property/3/c"}
     assert {r.group_url for r in got.values()} == {"https://h.example/property/1/a"}
     assert all(r.group_size == 3 and r.similarity > 0.7 for r in got.values())
+
+
+def test_near_duplicate_pages_reject_half_equal_texts_and_find_short_copies(spark):
+    import datetime as dt
+
+    from estatelens.operators.near_duplicates import minhash_signatures, near_duplicate_pages
+    from estatelens.schemas import CRAWLED_PAGE_SCHEMA
+
+    # Made-up descriptions.
+    base = [f"w{i}" for i in range(60)]
+    half = base[:35] + [f"v{i}" for i in range(25)]
+    texts = {"a": base, "b": ["new", *base], "c": half, "d": ["nice", "flat"], "e": ["Nice", "flat"]}
+    pages = spark.createDataFrame(
+        [(f"https://h.example/property/{u}", 200, f"<div class=\"description\"><p>{' '.join(w)}</p></div>",
+          dt.datetime(2026, 12, 31)) for u, w in texts.items()], CRAWLED_PAGE_SCHEMA)
+    got = {r.url[-1]: r.group_url[-1] for r in near_duplicate_pages(pages).collect()}
+    assert got == {"a": "a", "b": "a", "d": "d", "e": "d"}
+    text = spark.createDataFrame([(" ".join(base),)], "description string")
+    assert len(set(minhash_signatures(text).first()["sig"])) > 50

@@ -216,3 +216,16 @@ def test_dispositions(spark):
     assert spark.table(table).count() == 3
     with pytest.raises(ValueError):
         load_into_table(spark.range(1), table, write_disposition="WRITE_SOMETIMES")
+
+
+def test_replacing_keeps_new_columns_and_appending_matches_names(spark):
+    from estatelens.sinks.tables import append_table, ensure_database, replace_table
+
+    ensure_database(spark, "column_case")
+    replace_table(spark.createDataFrame([("x", "y")], "a string, b string"), "column_case.t")
+    append_table(spark.createDataFrame([("q", "p")], "b string, a string"), "column_case.t")
+    assert sorted(map(tuple, spark.table("column_case.t").collect())) == [("p", "q"), ("x", "y")]
+    with pytest.raises(ValueError):
+        append_table(spark.createDataFrame([("p",)], "a string"), "column_case.t")
+    replace_table(spark.createDataFrame([("x", "y", 1)], "a string, b string, c int"), "column_case.t")
+    assert [tuple(r) for r in spark.table("column_case.t").collect()] == [("x", "y", 1)]

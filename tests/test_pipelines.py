@@ -72,3 +72,26 @@ def test_refresh_matches_models_and_sums(spark, data_root):
                             require_same_latest_run=False)
     assert_same_bag(rows_of_spark(spark.table("refresh_case.fct_neighborhood_price_analysis")), before)
     assert spark.table("stg_rental_listings").count() == counts["stg_rental_listings"]
+
+
+def test_ingest_loads_every_file_and_empties_the_table_without_any(spark):
+    import datetime as dt
+
+    card = ('<div class="row property-list"><div class="description hidden-xs"><a href="/property/{0}/x">x</a></div></div>')
+    stored = "request_id long, base_url string, category string, city string, start_page int, end_page int, " \
+             "file_name string, run_date date"
+    day = dt.date(2026, 1, 31)
+    requests = spark.createDataFrame(
+        [(1, "http://a.example", "for_rent", "lagos", 1, 1, "for_rent_listings20260131.csv", day),
+         (2, "http://a.example", "for_rent", "lagos", 2, 2, "for_rent_listings_retry.csv", day)], stored)
+    pages = spark.createDataFrame(
+        [("http://a.example/for_rent/lagos?page=1", 200, card.format(1)),
+         ("http://a.example/for_rent/lagos?page=2", 200, card.format(2) + card.format(3)),
+         ("http://a.example/property/1/x", 200, "<address>Yaba, Lagos</address>"),
+         ("http://a.example/property/2/x", 404, "<p>gone</p>")], "url string, status_code int, html string")
+    ensure_database(spark, "ingest_names")
+    table = "ingest_names.rent_listings_raw"
+    result = pipelines.ingest_feed(spark, requests, pages, "rent", table)
+    assert len(result.files) == 2 and spark.table(table).count() == 3 and result.unresolved_links == 1
+    empty = pipelines.ingest_feed(spark, requests, pages.limit(0), "rent", table)
+    assert empty.files == [] and spark.table(table).count() == 0

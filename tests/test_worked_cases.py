@@ -84,3 +84,16 @@ def test_fact_tables_worked_example(spark):
     assert side == [("Ikeja", 2, 466666.67, None, 3), ("Ikeja", 3, None, 200000000.0, 1)]
     totals = {tuple(r) for r in marts.total_listings_by_bedrooms(bedrooms).collect()}
     assert totals == {(2, 3), (3, 1)}
+
+
+def test_counts_with_a_line_break_or_beyond_bigint_are_quarantined(spark):
+    from estatelens.operators.staging import quarantined_listings, stage_listings
+    from estatelens.schemas import SCRAPED_COLUMNS
+
+    good = dict.fromkeys(SCRAPED_COLUMNS) | {"location": "Yaba, Lagos", "property_type": "House", "price": "5"}
+    rows = [good | {"bedrooms": v} for v in ("2", "2\n", "9" * 25)] + [good | {"price": "5\n"}]
+    raw = spark.createDataFrame([tuple(r[c] for c in SCRAPED_COLUMNS) + ("f.csv",) for r in rows],
+                                ", ".join(f"{c} string" for c in (*SCRAPED_COLUMNS, "source_file")))
+    assert [r["bedrooms"] for r in stage_listings(raw, [], "rent").collect()] == [2]
+    assert sorted(r["bad_columns"] for r in quarantined_listings(raw, "rent").collect()) == [
+        ["bedrooms"], ["bedrooms"], ["price"]]
