@@ -9,10 +9,13 @@ URL's history has to sit in one task.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from estatelens.functions.numbers import NUMBER_PATTERN
+from estatelens.functions.rules import KeywordRule, first_match_label
 from estatelens.functions.runs import run_date
 from estatelens.schemas import RAW_COLUMNS, SCRAPED_COLUMNS
 
@@ -195,3 +198,46 @@ def merge_current(current: DataFrame, incoming: DataFrame) -> DataFrame:
                        *[F.col(f"w.{c}").alias(c) for c in SCRAPED_COLUMNS],
                        F.col("w.source_file").alias("source_file"), F.col("w.scraped_at").alias("scraped_at"),
                        "first_scraped_at")
+
+
+def days_on_market(rows: DataFrame) -> DataFrame:
+    """Per feed and property type, the distribution of days between a listing's first and last observation.
+
+    A listing's property type is that of its newest row. Quantiles are exact
+    and run over day counts per group, of which there are few.
+    """
+    listings = rows.filter(F.col("listing_url").isNotNull()).groupBy("listing_type", "listing_url").agg(
+        F.min("scraped_at").alias("first_seen"), F.max(F.struct("scraped_at", "property_type")).alias("newest"))
+    counted = listings.select(
+        "listing_type", F.col("newest.property_type").alias("property_type"),
+        F.date_diff(F.to_date("newest.scraped_at"), F.to_date("first_seen")).cast("bigint").alias("days")).groupBy(
+        "listing_type", "property_type", "days").agg(F.count(F.lit(1)).alias("n"))
+    spread = counted.groupBy("listing_type", "property_type").agg(
+        F.sum("n").alias("listings"), (F.sum(F.col("days") * F.col("n")) / F.sum("n")).alias("mean_days"),
+        F.min("days").alias("min_days"), F.max("days").alias("max_days"),
+        F.percentile("days", F.array(*map(F.lit, (0.25, 0.5, 0.75, 0.9))), F.col("n")).alias("quantiles"))
+    named = [F.col("quantiles")[i].alias(name) for i, name in enumerate(
+        ("p25_days", "median_days", "p75_days", "p90_days"))]
+    return spread.select("listing_type", "property_type", "listings", "mean_days", "min_days", *named, "max_days")
+
+
+def price_cut_rates(rows: DataFrame, lga_rules: Sequence[KeywordRule]) -> DataFrame:
+    """Per run, feed and district, the shares of listings whose price fell or rose since their previous run.
+
+    Each listing has one observation per run: its latest, and of those the
+    cheapest. Its first run is compared with nothing and not counted.
+    """
+    priced = rows.filter(F.col("listing_url").isNotNull() & F.col("run_date").isNotNull()
+                         & F.col("price").rlike(NUMBER_PATTERN))
+    newest_first = F.struct((-F.unix_micros("scraped_at")).alias("age"), F.col("price").cast("double").alias("price"),
+                            "location")
+    observed = priced.groupBy("listing_type", "listing_url", "run_date").agg(F.min(newest_first).alias("seen"))
+    before = F.lag("seen.price").over(Window.partitionBy("listing_type", "listing_url").orderBy("run_date"))
+    compared = observed.select("run_date", "listing_type", F.col("seen.location").alias("location"),
+                               F.col("seen.price").alias("price"), before.alias("before")).filter(
+        F.col("before").isNotNull())
+    return compared.withColumn("lga", first_match_label("location", list(lga_rules))).groupBy(
+        "run_date", "listing_type", "lga").agg(
+        F.count(F.lit(1)).alias("compared_listings"),
+        (F.count_if(F.col("price") < F.col("before")) / F.count(F.lit(1))).alias("cut_share"),
+        (F.count_if(F.col("price") > F.col("before")) / F.count(F.lit(1))).alias("rise_share"))

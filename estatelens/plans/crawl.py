@@ -86,7 +86,8 @@ def extract_flags(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def near_duplicate_listing_pages(spark: SparkSession, folder: str) -> DataFrame:
-    """Detail pages whose descriptions are nearly the same text, grouped."""
+    """Detail pages, reposted ones included, whose descriptions are nearly the same text, grouped."""
     from estatelens.operators.near_duplicates import near_duplicate_pages
 
-    return near_duplicate_pages(read_table(spark, folder, "crawled_pages"))
+    return near_duplicate_pages(read_table(spark, folder, "crawled_pages").unionByName(
+        read_table(spark, folder, "reposted_pages")))

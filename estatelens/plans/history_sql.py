@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from estatelens.plans.marts_sql import KEPT_SQL, STAGED_SQL, COHORT_SQL
+from estatelens.plans.marts_sql import COHORT_SQL, KEPT_SQL, STAGED_SQL, rule_label
 
 # Both raw feeds with their feed name and the run date named by the chunk file.
 _ROWS = """
@@ -109,3 +109,33 @@ SELECT listing_url,
                is_furnished, is_serviced, is_shared, total_area, covered_area, price, currency, listing_type))
          AS listing_type
 FROM rows WHERE listing_url IS NOT NULL GROUP BY listing_url"""
+
+DAYS_ON_MARKET_BY_TYPE_SQL = f"""WITH {_ROWS},
+listings AS (
+  SELECT listing_type, listing_url, date_diff('day', MIN(scraped_at)::DATE, MAX(scraped_at)::DATE) AS days
+  FROM rows WHERE listing_url IS NOT NULL GROUP BY ALL
+),
+newest AS (
+  SELECT listing_type, listing_url, property_type FROM rows WHERE listing_url IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY listing_type, listing_url
+                             ORDER BY scraped_at DESC, property_type DESC NULLS LAST) = 1
+)
+SELECT listing_type, property_type, COUNT(*) AS listings, AVG(days) AS mean_days, MIN(days) AS min_days,
+       quantile_cont(days, 0.25) AS p25_days, quantile_cont(days, 0.5) AS median_days,
+       quantile_cont(days, 0.75) AS p75_days, quantile_cont(days, 0.9) AS p90_days, MAX(days) AS max_days
+FROM listings JOIN newest USING (listing_type, listing_url) GROUP BY listing_type, property_type"""
+
+PRICE_CUT_RATES_BY_LGA_SQL = f"""WITH {_ROWS},
+observed AS (
+  SELECT listing_type, listing_url, run_date, location, price::DOUBLE AS price FROM rows
+  WHERE listing_url IS NOT NULL AND run_date IS NOT NULL AND regexp_full_match(price, '-?[0-9]+(\\.[0-9]+)?')
+  QUALIFY row_number() OVER (PARTITION BY listing_type, listing_url, run_date
+                             ORDER BY scraped_at DESC, price::DOUBLE, location NULLS FIRST) = 1
+),
+compared AS (
+  SELECT *, lag(price) OVER (PARTITION BY listing_type, listing_url ORDER BY run_date) AS before FROM observed
+),
+labelled AS (SELECT *, {rule_label('lga')} AS lga FROM compared WHERE before IS NOT NULL)
+SELECT run_date, listing_type, lga, COUNT(*) AS compared_listings,
+       AVG((price < before)::INT) AS cut_share, AVG((price > before)::INT) AS rise_share
+FROM labelled GROUP BY run_date, listing_type, lga"""

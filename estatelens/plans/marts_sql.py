@@ -25,7 +25,7 @@ _BAD_ANY = " OR ".join(
      _bad("price")])
 
 
-def _rule_label(rule_set: str, text: str = "location") -> str:
+def rule_label(rule_set: str, text: str = "location") -> str:
     return (f"(SELECT r.label FROM area_rules r WHERE r.rule_set = '{rule_set}' "
             f"AND contains(lower({text}), r.keyword) ORDER BY r.priority LIMIT 1)")
 
@@ -54,7 +54,7 @@ kept AS (
 STAGED_SQL = f"""
 staged AS (
   SELECT location,
-         {_rule_label('lga')} AS lga,
+         {rule_label('lga')} AS lga,
          status,
          TRY_CAST(regexp_extract(bedrooms, '^(-?[0-9]+)', 1) AS BIGINT) AS bedrooms,
          TRY_CAST(regexp_extract(bathrooms, '^(-?[0-9]+)', 1) AS BIGINT) AS bathrooms,
@@ -141,7 +141,7 @@ def _location_labels(rule_set: str, out_col: str) -> str:
     return f"""WITH locs AS (
   SELECT location FROM rent_listings_raw UNION ALL SELECT location FROM sale_listings_raw
 ), counted AS (SELECT location, COUNT(*) AS n FROM locs GROUP BY location)
-SELECT location, {_rule_label(rule_set)} AS {out_col}, n AS rows FROM counted"""
+SELECT location, {rule_label(rule_set)} AS {out_col}, n AS rows FROM counted"""
 
 
 CLASSIFY_LGA_SQL = _location_labels("lga", "lga")
@@ -149,7 +149,7 @@ CLASSIFY_LGA_SQL = _location_labels("lga", "lga")
 CLASSIFY_NEIGHBORHOOD_SQL = _location_labels("neighborhood", "neighborhood")
 
 NEIGHBORHOOD_LISTING_PRICES_SQL = f"""{_COHORT_PREFIX},
-labelled AS (SELECT {_rule_label('neighborhood')} AS neighborhood, listing_type, price FROM cohort)
+labelled AS (SELECT {rule_label('neighborhood')} AS neighborhood, listing_type, price FROM cohort)
 SELECT neighborhood, listing_type, AVG(price) AS avg_price, COUNT(*) AS listing_count
 FROM labelled GROUP BY neighborhood, listing_type"""
 
@@ -230,7 +230,7 @@ flags AS (
          (bedrooms IS NOT NULL AND regexp_matches(bedrooms, {_NUMBER})) AS bed_ok,
          (bathrooms IS NOT NULL AND regexp_matches(bathrooms, {_NUMBER})) AS bath_ok,
          (toilets IS NOT NULL AND regexp_matches(toilets, {_NUMBER})) AS toil_ok,
-         {_rule_label('lga')} AS lga
+         {rule_label('lga')} AS lga
   FROM raw_feeds
 ),
 steps AS (

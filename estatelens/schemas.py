@@ -107,6 +107,7 @@ TABLE_SCHEMAS = {
     "sale_listings_raw": RAW_SCHEMA,
     "crawl_requests": CRAWL_REQUEST_SCHEMA,
     "crawled_pages": CRAWLED_PAGE_SCHEMA,
+    "reposted_pages": CRAWLED_PAGE_SCHEMA,
     "area_rules": AREA_RULE_SCHEMA,
     "schema_fields": SCHEMA_FIELD_SCHEMA,
 }
