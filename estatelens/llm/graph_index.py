@@ -88,6 +88,8 @@ def robust_prune(points: np.ndarray, nodes: np.ndarray, candidates: np.ndarray,
     gaps = np.take_along_axis(gaps, order, axis=1)
     candidates = np.take_along_axis(candidates, order, axis=1)
     places = points[candidates]
+    lengths = (places ** 2).sum(axis=2)
+    between = lengths[:, :, None] + lengths[:, None, :] - 2 * np.matmul(places, places.transpose(0, 2, 1))
     alive = np.isfinite(gaps)
     kept = np.full((len(nodes), degree), -1, dtype=np.int32)
     rows = np.arange(len(nodes))
@@ -97,8 +99,7 @@ def robust_prune(points: np.ndarray, nodes: np.ndarray, candidates: np.ndarray,
         if not any_left.any():
             break
         kept[any_left, i] = candidates[rows, first][any_left]
-        between = ((places - places[rows, first][:, None, :]) ** 2).sum(axis=2)
-        alive &= relaxation ** 2 * between > gaps
+        alive &= relaxation ** 2 * between[rows, first] > gaps
         alive[rows, first] = False
     return kept
 
@@ -132,9 +133,14 @@ def build_graph(vectors: np.ndarray) -> np.ndarray:
         place = np.arange(len(targets)) - np.repeat(first, counts)
         incoming = np.full((len(unique), int(counts.max(initial=0))), -1, dtype=np.int32)
         incoming[np.repeat(np.arange(len(unique)), counts), place] = sources
-        for part in np.array_split(np.arange(len(unique)), -(-len(unique) // _BATCH) or 1):
-            graph[unique[part]] = robust_prune(points, unique[part], np.concatenate(
-                [graph[unique[part]], incoming[part]], axis=1))
+        incoming[(incoming[:, :, None] == graph[unique][:, None, :]).any(axis=2)] = -1
+        merged = np.concatenate([graph[unique], incoming], axis=1)
+        merged = np.take_along_axis(merged, np.argsort(merged < 0, axis=1, kind="stable"), axis=1)
+        full = (merged >= 0).sum(axis=1) > DEGREE
+        graph[unique[~full]] = merged[~full, :DEGREE]
+        crowded = np.flatnonzero(full)
+        for part in np.array_split(crowded, -(-len(crowded) // _BATCH) or 1):
+            graph[unique[part]] = robust_prune(points, unique[part], merged[part])
     return graph
 
 
