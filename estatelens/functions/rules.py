@@ -1,27 +1,17 @@
 """Ordered keyword rules: the first rule whose keyword occurs in a text wins.
 
-Rule sets are small configuration tables (tens of rules). Up to
-``INLINE_RULE_LIMIT`` rules are compiled into one ``CASE WHEN`` over
-``lower(text)``, which runs inside whole-stage code generation with no join
-or shuffle. A larger rule set is matched with an Aho-Corasick automaton in an
-Arrow-batched UDF, which stays linear in the text length whatever the number
-of rules. Both give the same answer: the label of the smallest priority whose
-keyword is a substring, matches inside words included.
+Rules are configuration, kept in a small table. A rule set becomes one
+``CASE WHEN`` over ``lower(text)``, evaluated by Spark itself with no join or
+shuffle: the label of the smallest priority whose keyword is a substring,
+matches inside words included.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
 
-import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
-
-INLINE_RULE_LIMIT = 512
-# Largest rule set shipped to tasks as an automaton; a rule table larger than
-# this is not configuration and is refused.
-AUTOMATON_RULE_LIMIT = 200_000
 
 
 @dataclass(frozen=True)
@@ -31,19 +21,12 @@ class KeywordRule:
     label: str
 
 
-def load_rules(rules: DataFrame, rule_set: str, limit: int = AUTOMATON_RULE_LIMIT) -> list[KeywordRule]:
-    """The rules of one set in priority order; repeated rows count once.
-
-    The size is checked before anything is brought to the driver.
-    """
-    chosen = (rules.filter(F.col("rule_set") == rule_set)
-              .select("priority", "keyword", "label")
-              .dropDuplicates(["priority", "keyword", "label"]))
-    rows = chosen.limit(limit + 1).collect()
-    if len(rows) > limit:
-        raise ValueError(f"rule set {rule_set!r} has more than {limit} rules")
+def load_rules(rules: DataFrame, rule_set: str) -> list[KeywordRule]:
+    """The rules of one set in priority order; repeated rows count once."""
+    rows = (rules.filter((F.col("rule_set") == rule_set) & F.col("keyword").isNotNull())
+            .select("priority", "keyword", "label").distinct().collect())
     ordered = sorted(rows, key=lambda r: (r["priority"], r["keyword"], r["label"]))
-    return [KeywordRule(int(r["priority"]), r["keyword"], r["label"]) for r in ordered if r["keyword"] is not None]
+    return [KeywordRule(int(r["priority"]), r["keyword"], r["label"]) for r in ordered]
 
 
 def sql_literal(value: str) -> str:
@@ -64,56 +47,6 @@ def case_sql(lowered_sql: str, rules: list[KeywordRule]) -> str:
     return f"CASE {branches} END"
 
 
-def _automaton_udf(rules: list[KeywordRule]):
-    """An Arrow UDF labelling lower-cased texts by the first matching rule."""
-    import ahocorasick
-
-    best: dict[str, tuple[int, int, str]] = {}
-    for order, rule in enumerate(rules):
-        if rule.keyword and rule.keyword not in best:
-            best[rule.keyword] = (rule.priority, order, rule.label)
-    automaton = ahocorasick.Automaton()
-    for keyword, value in best.items():
-        automaton.add_word(keyword, value)
-    automaton.make_automaton()
-    empty_hit = min(((r.priority, i, r.label) for i, r in enumerate(rules) if r.keyword == ""), default=None)
-
-    @F.pandas_udf(T.StringType())
-    def first_label(texts: pd.Series) -> pd.Series:
-        out = []
-        for text in texts:
-            if text is None or (isinstance(text, float) and pd.isna(text)):
-                out.append(None)
-                continue
-            found = empty_hit
-            for _, value in automaton.iter(text):
-                if found is None or value < found:
-                    found = value
-            out.append(None if found is None else found[2])
-        return pd.Series(out, dtype=object)
-
-    return first_label
-
-
-def first_match_label(text: str | Column, rules: list[KeywordRule]) -> Column:
-    """The label of the first rule (by priority) whose keyword occurs in lower(text).
-
-    ``text`` is a column name or a Column; a name lets the rules compile to
-    one SQL expression.
-    """
-    if len(rules) <= INLINE_RULE_LIMIT and isinstance(text, str):
-        return F.expr(case_sql(f"lower(`{text}`)", rules))
-    column = F.col(text) if isinstance(text, str) else text
-    lowered = F.lower(column)
-    if len(rules) <= INLINE_RULE_LIMIT:
-        expr = None
-        for rule in rules:
-            hit = lowered.contains(F.lit(rule.keyword))
-            expr = F.when(hit, F.lit(rule.label)) if expr is None else expr.when(hit, F.lit(rule.label))
-        return expr if expr is not None else F.lit(None).cast("string")
-    return _automaton_udf(rules)(lowered)
-
-
-def classify(df: DataFrame, rules: DataFrame, rule_set: str, text_col: str, out_col: str) -> DataFrame:
-    """Add ``out_col``: the label of the first matching rule of ``rule_set`` on ``text_col``."""
-    return df.withColumn(out_col, first_match_label(text_col, load_rules(rules, rule_set)))
+def first_match_label(text: str, rules: list[KeywordRule]) -> Column:
+    """The label of the first rule (by priority) whose keyword occurs in the lower-cased column ``text``."""
+    return F.expr(case_sql(f"lower(`{text}`)", rules))

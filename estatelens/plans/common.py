@@ -10,33 +10,12 @@ from estatelens.functions.rules import KeywordRule, load_rules
 from estatelens.market import DEFAULT_CITY, DEFAULT_RULES, MarketRules
 from estatelens.operators.cohort import residential_cohort
 from estatelens.operators.staging import stage_listings
-from estatelens.tables import read_raw, read_table, table_path
-
-
-_RULES_CACHE: dict[tuple, list[KeywordRule]] = {}
-
-
-def _table_version(spark: SparkSession, path: str) -> tuple:
-    """(modification time, length) of a stored table path, from file-system metadata only."""
-    jvm = spark.sparkContext._jvm
-    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    status = fs.getFileStatus(hadoop_path)
-    return status.getModificationTime(), status.getLen()
+from estatelens.tables import read_raw, read_table
 
 
 def district_rules(spark: SparkSession, folder: str, rule_set: str = "lga") -> list[KeywordRule]:
-    """The ordered rules of one rule set of a folder's ``area_rules`` table.
-
-    Rules are configuration read by almost every job, so they are kept per
-    table path and version (modification time and length) for the life of
-    the Spark context; a replaced table is read again.
-    """
-    path = table_path(folder, "area_rules")
-    key = (id(spark.sparkContext), path, _table_version(spark, path), rule_set)
-    if key not in _RULES_CACHE:
-        _RULES_CACHE[key] = load_rules(read_table(spark, folder, "area_rules"), rule_set)
-    return list(_RULES_CACHE[key])
+    """The ordered rules of one rule set of a folder's ``area_rules`` table, as they are now."""
+    return load_rules(read_table(spark, folder, "area_rules"), rule_set)
 
 
 def staged_feeds(spark: SparkSession, folder: str, city: str = DEFAULT_CITY,

@@ -7,6 +7,7 @@ an unknown type name is an error.
 
 from __future__ import annotations
 
+import datetime
 import json
 
 from pyspark.sql import DataFrame, SparkSession
@@ -61,10 +62,29 @@ def schema_documents(schema_fields: DataFrame) -> DataFrame:
     return grouped.select("schema_name", F.to_json(F.transform("items", lambda x: x["entry"])).alias("document"))
 
 
+# A value of each type, which tells Spark that a checked column has no NULL.
+_FILLERS = {
+    T.StringType(): "",
+    T.LongType(): 0,
+    T.DoubleType(): 0.0,
+    T.DateType(): datetime.date(1970, 1, 1),
+    T.TimestampType(): datetime.datetime(1970, 1, 1),
+}
+
+
+def require_values(df: DataFrame, schema: T.StructType) -> DataFrame:
+    """``df`` with the columns of ``schema``; those it declares not nullable are so, and a NULL there is an error."""
+    required = [f for f in schema.fields if not f.nullable]
+    for f in required:
+        df = df.filter(F.col(f.name).isNotNull() | F.raise_error(F.lit(f"required field {f.name} is NULL")).cast(
+            "boolean"))
+    return df.select(*[F.col(f.name) if f.nullable else F.coalesce(
+        F.col(f.name), F.lit(_FILLERS[f.dataType]).cast(f.dataType)).alias(f.name) for f in schema.fields])
+
+
 def load_with_schema_file(spark: SparkSession, paths, schema_path: str, fmt: str = "parquet") -> DataFrame:
-    """Load files typed by a JSON schema file; columns come in file order."""
+    """Load files typed by a JSON schema file; columns come in file order, and REQUIRED ones hold no NULL."""
     from estatelens.sources.loaders import load_format
 
     schema = read_schema_file(spark, schema_path)
-    df = load_format(spark, fmt, paths, schema)
-    return df.select(*[F.col(f.name) for f in schema.fields])
+    return require_values(load_format(spark, fmt, paths, schema), schema)

@@ -88,11 +88,14 @@ def _tagged_streams(spark: SparkSession, rent_landing: str, sale_landing: str, f
 def listing_counts_stream(spark: SparkSession, rent_landing: str, sale_landing: str,
                           lga_rules: list[KeywordRule], log_dir: str, checkpoint: str,
                           files_per_batch: int = 1) -> DataFrame:
-    """Running staged-row counts per (lga, feed); returns the current counts."""
+    """Running staged-row counts per (lga, feed); returns the current counts.
+
+    Each batch publishes all counts, so readers of the log find the full table in its latest batch.
+    """
     rent, sale = _tagged_streams(spark, rent_landing, sale_landing, files_per_batch)
     staged = stage_listings(rent, lga_rules, "rent").unionByName(stage_listings(sale, lga_rules, "sale"))
     counts = staged.groupBy("lga", "listing_type").agg(F.count(F.lit(1)).alias("listings"))
-    _run(counts.writeStream.outputMode("update").foreachBatch(_append_log(log_dir)), checkpoint)
+    _run(counts.writeStream.outputMode("complete").foreachBatch(_append_log(log_dir)), checkpoint)
     return latest_per_key(spark.read.parquet(log_dir), ["lga", "listing_type"]).select(
         "lga", "listing_type", "listings")
 
@@ -100,11 +103,13 @@ def listing_counts_stream(spark: SparkSession, rent_landing: str, sale_landing:
 def _daily_windows(spark: SparkSession, rent_landing: str, sale_landing: str, lateness: str,
                    files_per_batch: int) -> DataFrame:
     rent, sale = _tagged_streams(spark, rent_landing, sale_landing, files_per_batch)
-    rows = rent.withColumn("listing_type", F.lit("rent")).unionByName(
-        sale.withColumn("listing_type", F.lit("sale")))
-    timed = rows.select("listing_type", F.col("scraped_at").alias("event_time"),
-                        run_date(F.col("source_file")).alias("run_date"))
-    windowed = timed.withWatermark("event_time", lateness).groupBy(
+
+    def timed(rows: DataFrame, feed: str) -> DataFrame:
+        return rows.select(F.lit(feed).alias("listing_type"), F.col("scraped_at").alias("event_time"),
+                           run_date(F.col("source_file")).alias("run_date")).withWatermark("event_time", lateness)
+
+    # Each feed has a watermark of its own, and the slower one counts.
+    windowed = timed(rent, "rent").unionByName(timed(sale, "sale")).groupBy(
         F.window("event_time", "1 day"), "listing_type").agg(
         F.count(F.lit(1)).alias("rows"),
         F.count_if(F.col("run_date") > F.to_date(F.col("event_time"))).alias("late_rows"))

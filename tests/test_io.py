@@ -99,6 +99,20 @@ def test_unknown_format_and_type(spark):
         ("a", "bigint", False), ("b", "double", True)]
 
 
+def test_required_fields_stay_required(spark):
+    schema = schema_file.fields_to_schema([
+        {"name": name, "type": kind, "mode": "REQUIRED"} for name, kind in
+        (("a", "INT64"), ("b", "STRING"), ("c", "FLOAT64"), ("d", "DATE"), ("e", "TIMESTAMP"))
+    ] + [{"name": "f", "type": "STRING", "mode": "NULLABLE"}])
+    rows = spark.sql("SELECT x AS a, 'b' AS b, 1.5D AS c, DATE'2024-01-02' AS d, TIMESTAMP'2024-01-02 03:04:05' AS e, "
+                     "CAST(NULL AS STRING) AS f FROM VALUES (1L), (CAST(NULL AS BIGINT)) AS t(x)")
+    good = schema_file.require_values(rows.filter("a = 1"), schema)
+    assert good.schema == schema
+    assert rows_of_spark(good) == rows_of_spark(rows.filter("a = 1"))
+    with pytest.raises(Exception, match="required field a is NULL"):
+        schema_file.require_values(rows, schema).collect()
+
+
 def test_schema_documents_round_trip(spark, data_root, scratch_dir):
     fields = spark.read.parquet(f"{data_root}/odd/schema_fields.parquet")
     docs = {r.schema_name: r.document for r in schema_file.schema_documents(fields).collect()}

@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
-from estatelens.functions.rules import load_rules
+from estatelens.functions.rules import KeywordRule, first_match_label, load_rules
 from estatelens.operators import marts
 from estatelens.operators.cohort import residential_cohort
 from estatelens.operators.staging import quarantined_listings, stage_listings
@@ -97,3 +97,11 @@ def test_counts_with_a_line_break_or_beyond_bigint_are_quarantined(spark):
     assert [r["bedrooms"] for r in stage_listings(raw, [], "rent").collect()] == [2]
     assert sorted(r["bad_columns"] for r in quarantined_listings(raw, "rent").collect()) == [
         ["bedrooms"], ["bedrooms"], ["price"]]
+
+
+def test_a_thousand_rules_match_in_order(spark):
+    rules = [KeywordRule(i, f"place {i:04d}", f"district {i}") for i in range(1000)]
+    places = spark.createDataFrame([("Place 0999, Place 0500",), ("near PLACE 0998",), ("elsewhere",), (None,)],
+                                   "location string")
+    labels = [r[0] for r in places.select(first_match_label("location", rules)).collect()]
+    assert labels == ["district 500", "district 998", None, None]
