@@ -142,8 +142,8 @@ def _disclosing(mentions: DataFrame, docs: DataFrame, documents: int, threshold:
         (F.col("together") >= min_support) & (F.col("contexts") >= min_support)), "word-pairs")
     holders = once.groupBy("value").agg(F.count_distinct("doc_id").alias("value_docs"))
     words = F.array_distinct(F.split(F.translate("text", _UPPER, _LOWER), _BETWEEN_WORDS))
-    spread = docs.select(F.explode(words).alias("word")).join(
-        pairs.select("word").distinct(), "word", "left_semi").groupBy("word").agg(F.count(F.lit(1)).alias("word_docs"))
+    # Counted before the join, so that a frequent word is one row there.
+    spread = docs.select(F.explode(words).alias("word")).groupBy("word").agg(F.count(F.lit(1)).alias("word_docs"))
     total = F.lit(float(documents))
     shared = F.log(F.col("together") * total / (F.col("word_docs") * F.col("value_docs")))
     return pairs.join(holders, "value").join(spread, "word").filter(
