@@ -28,7 +28,8 @@ from pyspark.sql import DataFrame
 from estatelens.session import ship_library
 
 SPACE_MARK = "▁"  # how a vocabulary writes a space
-REMEMBERED_WORDS = 500_000
+# Words a worker keeps the ids of. Rare words fill any memory, so it need only be large enough for the common ones.
+REMEMBERED_WORDS = 100_000
 _CHUNK = re.compile(r" *[^ ]+| +")
 _BYTE_PIECE = re.compile(r"<0x([0-9A-F]{2})>")
 
