@@ -2,8 +2,8 @@
 means and outliers.
 
 Exact order statistics first count each distinct price per group (combined
-map-side), then run Spark's exact ``percentile`` weighted by those counts:
-its state holds one entry per distinct price, never one per row. Approximate
+map-side), then sort those counts across the cluster and look up the wanted
+ranks, so even a group with very many prices is spread over tasks. Approximate
 quantiles use the Greenwald-Khanna sketch of ``percentile_approx``.
 """
 
@@ -12,7 +12,7 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from estatelens.session import work_root
@@ -28,16 +28,51 @@ def value_counts(df: DataFrame, keys: Sequence[str], value: Column, name: str =
     return df.groupBy(*keys, value.alias(name)).agg(F.count(F.lit(1)).alias("n"))
 
 
-def _exact_percentiles(counts: DataFrame, keys: Sequence[str], probs, name: str = "v") -> DataFrame:
-    return counts.groupBy(*keys).agg(
-        F.percentile(F.col(name), probs, F.col("n")).alias("pct"),
-        F.sum("n").alias("rows"))
+def exact_percentiles(counts: DataFrame, keys: Sequence[str], probs: Sequence[float], name: str = "v") -> DataFrame:
+    """(keys..., pct, rows): interpolated percentiles of each group's values, as an array in the order of ``probs``.
+
+    ``counts`` holds each distinct value ``name`` of a group once, with its
+    number of rows ``n``; null values take no part. The counts are dealt out
+    by ranges of (group, value), so a large group spans many tasks. Each range
+    finds its ranks from its own running sum and the total of the ranges
+    before it, and only the values at the wanted ranks are gathered.
+    """
+    spark = counts.sparkSession
+    work_root(spark)
+    ranges = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    # Written once, since a repeated range shuffle may cut elsewhere.
+    placed = counts.filter(F.col(name).isNotNull()).select(
+        F.struct(*keys).alias("group"), F.col(name).alias("value"), "n").repartitionByRange(
+        ranges, "group", "value").withColumn("range", F.spark_partition_id()).checkpoint()
+    whole = Window.partitionBy("group")
+    totals = placed.groupBy("group", "range").agg(F.sum("n").alias("held")).select(
+        "group", "range", (F.sum("held").over(whole.orderBy("range")) - F.col("held")).alias("before"),
+        F.sum("held").over(whole).alias("rows"))
+    running = F.sum("n").over(Window.partitionBy("group", "range").orderBy("value"))
+    wanted = F.array(*[F.lit(float(p)) for p in probs])
+
+    def place(p: Column) -> Column:
+        return (F.col("rows") - 1) * p
+
+    ranks = F.array_distinct(F.concat(F.transform(wanted, lambda p: F.floor(place(p))),
+                                      F.transform(wanted, lambda p: F.ceil(place(p)))))
+    ranked = placed.join(totals, ["group", "range"]).withColumn("end", F.col("before") + running)
+    held_ranks = F.filter(ranks, lambda r: (r < F.col("end")) & (r >= F.col("end") - F.col("n")))
+    at_ranks = ranked.select("group", "rows", "value", F.explode(held_ranks).alias("rank")).groupBy("group", "rows").agg(
+        F.map_from_entries(F.collect_list(F.struct("rank", "value"))).alias("at"))  # two entries per percentile at most
+
+    def between(p: Column) -> Column:
+        low, high = F.col("at")[F.floor(place(p))], F.col("at")[F.ceil(place(p))]
+        return F.when(low == high, low).otherwise(
+            (F.ceil(place(p)) - place(p)) * low + (place(p) - F.floor(place(p))) * high)
+
+    return at_ranks.select("group.*", F.transform(wanted, between).alias("pct"), "rows")
 
 
 def median_price_by_group(cohort: DataFrame) -> DataFrame:
     keys = ["lga", "property_type", "listing_type"]
-    medians = _exact_percentiles(value_counts(cohort, keys, F.col("price")), keys, F.lit(0.5))
-    return medians.select(*keys, F.col("pct").alias("median_price"), F.col("rows").alias("listing_count"))
+    medians = exact_percentiles(value_counts(cohort, keys, F.col("price")), keys, [0.5])
+    return medians.select(*keys, F.col("pct")[0].alias("median_price"), F.col("rows").alias("listing_count"))
 
 
 def avg_median_price_by_type(medians: DataFrame) -> DataFrame:
@@ -47,8 +82,7 @@ def avg_median_price_by_type(medians: DataFrame) -> DataFrame:
 
 def price_deciles_by_lga(cohort: DataFrame) -> DataFrame:
     keys = ["lga", "listing_type"]
-    probs = F.array(*[F.lit(p) for p in DECILES])
-    deciles = _exact_percentiles(value_counts(cohort, keys, F.col("price")), keys, probs)
+    deciles = exact_percentiles(value_counts(cohort, keys, F.col("price")), keys, DECILES)
     return deciles.select(*keys, F.posexplode("pct").alias("i", "price"), "rows").select(
         *keys, (F.col("i") + 1).cast("int").alias("decile"), "price", "rows")
 
@@ -123,12 +157,12 @@ def price_anomaly_flags(cohort: DataFrame, min_rows: int = 10, threshold: float
     """
     keys = ["lga", "property_type", "listing_type"]
     logs = cohort.withColumn("_l", F.ln(F.col("price")))
-    counts = value_counts(logs, keys, F.col("_l"), "l")
-    medians = counts.groupBy(*keys).agg(F.percentile(F.col("l"), F.lit(0.5), F.col("n")).alias("m"),
-                                        F.sum("n").alias("rows"))
-    deviations = counts.join(medians, keys).groupBy(*keys, F.abs(F.col("l") - F.col("m")).alias("d")).agg(
-        F.sum("n").alias("n"))
-    mads = deviations.groupBy(*keys).agg(F.percentile(F.col("d"), F.lit(0.5), F.col("n")).alias("mad"))
+    work_root(cohort.sparkSession)
+    counts = value_counts(logs, keys, F.col("_l"), "l").checkpoint()
+    medians = exact_percentiles(counts, keys, [0.5], "l").select(*keys, F.col("pct")[0].alias("m"), "rows")
+    deviations = counts.join(F.broadcast(medians), keys).groupBy(
+        *keys, F.abs(F.col("l") - F.col("m")).alias("d")).agg(F.sum("n").alias("n"))
+    mads = exact_percentiles(deviations, keys, [0.5], "d").select(*keys, F.col("pct")[0].alias("mad"))
     stats = medians.join(mads, keys).filter((F.col("rows") >= min_rows) & (F.col("mad") > 0))
     scored = logs.join(F.broadcast(stats), keys).withColumn(
         "robust_z", (F.col("_l") - F.col("m")) / (F.lit(1.4826) * F.col("mad")))

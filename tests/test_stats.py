@@ -135,3 +135,21 @@ def test_row_level_group_median(spark, data_root):
     window = Window.partitionBy("lga", "property_type", "listing_type")
     want = cohort.withColumn("median_price", F.percentile("price", 0.5).over(window))
     assert_same_bag(rows_of_spark(got), rows_of_spark(want))
+
+
+def test_exact_percentiles_of_one_very_large_group(spark):
+    """A made-up group of 40,000 distinct prices is spread over tasks and still exact, beside tiny and null groups."""
+    from pyspark.sql import functions as F
+
+    from estatelens.operators.stats import DECILES, exact_percentiles
+
+    hot = spark.range(40_000).select(F.lit("hot").alias("k"), (F.col("id") * 1.5).alias("v"), (F.col("id") % 3 + 1).alias("n"))
+    small = spark.createDataFrame([("one", 7.0, 1), ("two", 1.0, 1), ("two", 2.0, 1), (None, 5.0, 4), ("gone", None, 2)],
+                                  "k string, v double, n long")
+    got = {r.k: r for r in exact_percentiles(hot.unionByName(small), ["k"], DECILES).collect()}
+    values = np.repeat(np.arange(40_000) * 1.5, np.arange(40_000) % 3 + 1)
+    assert set(got) == {"hot", "one", "two", None}
+    assert got["hot"].rows == len(values)
+    assert np.allclose(got["hot"].pct, np.quantile(values, DECILES), rtol=1e-12)
+    assert got["one"].pct == [7.0] * 9 and got[None].pct == [5.0] * 9
+    assert np.allclose(got["two"].pct, np.quantile([1.0, 2.0], DECILES))
