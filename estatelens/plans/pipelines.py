@@ -167,6 +167,13 @@ def refresh_marts(spark: SparkSession, raw_rent: DataFrame, raw_sale: DataFrame,
     return spark.createDataFrame([(m, int(counts[m])) for m in MODELS], "model string, row_count bigint")
 
 
+def refresh_from_tables(spark: SparkSession, rent_table: str, sale_table: str, lga_rules: list[KeywordRule],
+                        database: str, require_same_latest_run: bool = True) -> DataFrame:
+    """The refresh over raw tables of the catalog, such as those that the ingest replaces, given by name."""
+    return refresh_marts(spark, spark.table(rent_table), spark.table(sale_table), lga_rules, database,
+                         require_same_latest_run=require_same_latest_run)
+
+
 def refresh_listing_marts(spark: SparkSession, folder: str) -> DataFrame:
     """The daily refresh of the staging views and the six tables; one row count per model."""
     rules = load_rules(read_table(spark, folder, "area_rules"), "lga")

@@ -77,6 +77,8 @@ def fresh_dir(spark: SparkSession, label: str) -> str:
 
 
 _SHIPPED: set[int] = set()
+# Largest scan, in bytes as Spark estimates them, that is spread before a Python UDF.
+SPREAD_BYTES = 1 << 30
 
 
 def ship_library(spark: SparkSession) -> None:
@@ -107,15 +109,17 @@ def ship_library(spark: SparkSession) -> None:
 def spread_for_python(df, basis=None):
     """Spread a DataFrame over all cores before a Python UDF when it has fewer partitions.
 
-    Large page stores already come in many file splits and pass through
-    unchanged; only an input with fewer partitions than the cluster has cores
-    (a small table in few files) is repartitioned, so its pages are parsed in
-    parallel rather than by one Python worker. ``basis`` names the plain scan
-    whose split count decides, so a join above it is not planned twice.
+    Only a small table in few files is repartitioned, so that its pages are
+    parsed in parallel rather than by one Python worker. Anything above
+    ``SPREAD_BYTES`` is parsed where it is stored, however large the cluster.
+    ``basis`` names the plain scan whose size and split count decide, so a
+    join above it is not planned twice.
     """
     if df.isStreaming:
         return df
+    scan = basis if basis is not None else df
+    size = int(str(scan._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
     cores = df.sparkSession.sparkContext.defaultParallelism
-    if (basis if basis is not None else df).rdd.getNumPartitions() < cores:
+    if size <= SPREAD_BYTES and scan.rdd.getNumPartitions() < cores:
         return df.repartition(cores)
     return df

@@ -29,8 +29,3 @@ def read_raw(spark: SparkSession, folder: str, feed: str) -> DataFrame:
     from estatelens.market import RAW_TABLE_OF_FEED
 
     return read_table(spark, folder, RAW_TABLE_OF_FEED[feed])
-
-
-def read_source_table(spark: SparkSession, name: str) -> DataFrame:
-    """A raw table registered in the catalog, read by name."""
-    return spark.table(name)

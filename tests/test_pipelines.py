@@ -10,7 +10,7 @@ from estatelens.functions.rules import load_rules
 from estatelens.operators import crawl
 from estatelens.plans import marts, pipelines
 from estatelens.schemas import SCRAPED_COLUMNS
-from estatelens.sinks.tables import ensure_database
+from estatelens.sinks.tables import ensure_database, replace_table
 from estatelens.tables import read_table
 from frames import assert_same_bag, rows_of_spark
 
@@ -67,9 +67,11 @@ def test_refresh_matches_models_and_sums(spark, data_root):
                        ("fct_total_listings", "total_listings")):
         assert spark.table(f"refresh_case.{model}").agg(F.sum(col)).collect()[0][0] == cohort_size
     before = rows_of_spark(spark.table("refresh_case.fct_neighborhood_price_analysis"))
-    pipelines.refresh_marts(spark, read_table(spark, folder, "rent_listings_raw"),
-                            read_table(spark, folder, "sale_listings_raw"), rules, "refresh_case",
-                            require_same_latest_run=False)
+    for feed in ("rent", "sale"):
+        replace_table(read_table(spark, folder, f"{feed}_listings_raw"), f"refresh_case.{feed}_raw")
+    again = pipelines.refresh_from_tables(spark, "refresh_case.rent_raw", "refresh_case.sale_raw", rules, "refresh_case",
+                                          require_same_latest_run=False)
+    assert {r.model: r.row_count for r in again.collect()} == counts
     assert_same_bag(rows_of_spark(spark.table("refresh_case.fct_neighborhood_price_analysis")), before)
     assert spark.table("stg_rental_listings").count() == counts["stg_rental_listings"]
 
