@@ -1,4 +1,4 @@
-"""Personal data in texts, and the words near it that give it away.
+"""Personal data in texts, and the words that give it away.
 
 Patterns find e-mail addresses, IP addresses, card numbers and phone numbers.
 Removing them may not be enough: if a word occurs almost only together with
@@ -8,9 +8,9 @@ of word and value, as a share of all the information that the value carries
 
     log(P(word, value) / (P(word) P(value))) / -log P(value)
 
-is 1 when the word implies the value and 0 when they are independent. Words
-near a value whose share reaches a threshold are found too, and are
-generalised (numbers) or removed (all others).
+is 1 when the word implies the value and 0 when they are independent; P counts
+whole documents. Words whose share reaches a threshold are found in every text,
+with or without the value, and are generalised (numbers) or removed (all others).
 """
 
 from __future__ import annotations
@@ -18,11 +18,12 @@ from __future__ import annotations
 import re
 from bisect import bisect_right
 from collections.abc import Iterator
+from itertools import accumulate
 
 import pandas as pd
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from estatelens.llm.storage import stored
@@ -31,9 +32,7 @@ from estatelens.session import ship_library
 KINDS = ("email", "ip", "card", "phone")
 # Kind of the spans that hold a disclosing word.
 WORD_KIND = "word"
-# Characters on each side of a value in which words are looked at.
-CONTEXT_CHARS = 60
-# Different contexts and documents in which a word must accompany a value before it counts.
+# Documents of different wording in which a word must accompany a value before it counts.
 MIN_SUPPORT = 3
 DISCLOSURE = 0.9
 
@@ -88,81 +87,109 @@ def personal_spans(text: str) -> list[tuple[str, int, int]]:
     return spans
 
 
-def _mentions(text: str, spans: list[tuple[str, int, int]]) -> list[tuple[str, int, str, int, int]]:
-    """(value, context, word, start, end) of the words around each span that belong to no span."""
-    lowered = text.translate(_TO_LOWER)
+def _free_words(text: str, spans: list[tuple[str, int, int]]) -> Iterator[tuple[str, int, int]]:
+    """(word, start, end) of the words that touch no span."""
     taken = sorted((start, end) for _, start, end in spans)
     starts = [start for start, _ in taken]
-    found = []
-    for kind, start, end in spans:
-        value = text[start:end].lower() if kind == "email" else _NOT_DIGIT.sub("." if kind == "ip" else "", text[start:end])
-        words = []
-        for low, high in ((max(0, start - CONTEXT_CHARS), start), (end, min(len(text), end + CONTEXT_CHARS))):
-            for m in _WORD.finditer(lowered, low, high):
-                cut = (m.start() == low and low > 0 and _WORD.match(lowered[low - 1])) or (
-                    m.end() == high and high < len(text) and _WORD.match(lowered[high]))
-                nearest = bisect_right(starts, m.end() - 1) - 1
-                if not cut and not (nearest >= 0 and taken[nearest][1] > m.start()):
-                    words.append((m[0], *m.span()))
-        context = xxhash.xxh3_64_intdigest(" ".join(w for w, _, _ in words)) >> 1
-        found += [(f"{kind}:{value}", context, *word) for word in words]
-    return found
+    ends = list(accumulate((end for _, end in taken), max))
+    for m in _WORD.finditer(text.translate(_TO_LOWER)):
+        before = bisect_right(starts, m.end() - 1)
+        if not before or ends[before - 1] <= m.start():
+            yield m[0], *m.span()
+
+
+def _value(text: str, kind: str, start: int, end: int) -> str:
+    """A value's kind and its usual form, in which different spellings are equal."""
+    found = text[start:end]
+    return f"{kind}:{found.lower() if kind == 'email' else _NOT_DIGIT.sub('.' if kind == 'ip' else '', found)}"
 
 
 _SPANS = "array<struct<kind:string,start:int,end:int>>"
 _SPAN_TYPE = pa.list_(pa.struct([("kind", pa.string()), ("start", pa.int32()), ("end", pa.int32())]))
-_MENTION_NAMES = ("value", "context", "word", "start", "end")
-_MENTION_TYPE = pa.list_(pa.struct(list(zip(_MENTION_NAMES, (
-    pa.string(), pa.int64(), pa.string(), pa.int32(), pa.int32())))))
 
 
 def _scan(docs: DataFrame) -> DataFrame:
-    """(doc_id, spans, mentions) of every document."""
+    """(doc_id, spans, wording, values, words, hidden) of every document.
+
+    The last four are empty without spans: a hash of all words, the distinct
+    values, the distinct words outside the spans, and those only inside them.
+    """
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            spans, mentions = [], []
+            spans, wordings, values, words, hidden = [], [], [], [], []
             for text in batch.column("text").to_pylist():
                 found = personal_spans(text or "")
                 spans.append([dict(zip(("kind", "start", "end"), s)) for s in found])
-                mentions.append([dict(zip(_MENTION_NAMES, m)) for m in _mentions(text, found)] if found else [])
+                every = _WORD.findall(text.translate(_TO_LOWER)) if found else []
+                free = {word for word, _, _ in _free_words(text, found)} if found else set()
+                wordings.append(xxhash.xxh3_64_intdigest(" ".join(every)) >> 1 if found else None)
+                values.append(list({_value(text, *s) for s in found}))
+                words.append(list(free))
+                hidden.append(list(set(every) - free))
+            strings = pa.list_(pa.string())
             yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id"), pa.array(spans, _SPAN_TYPE), pa.array(mentions, _MENTION_TYPE)],
-                names=["doc_id", "spans", "mentions"])
+                [batch.column("doc_id"), pa.array(spans, _SPAN_TYPE), pa.array(wordings, pa.int64()),
+                 pa.array(values, strings), pa.array(words, strings), pa.array(hidden, strings)],
+                names=["doc_id", "spans", "wording", "values", "words", "hidden"])
 
     return docs.select("doc_id", "text").mapInArrow(
-        scan, f"doc_id long, spans {_SPANS}, "
-              "mentions array<struct<value:string,context:bigint,word:string,start:int,end:int>>")
-
-
-def _disclosing(mentions: DataFrame, docs: DataFrame, documents: int, threshold: float, min_support: int) -> DataFrame:
-    """(value, word) pairs in which the word gives the value away."""
-    once = mentions.select("doc_id", "value", "context", "word").distinct()
-    pairs = stored(once.groupBy("value", "word").agg(
-        F.count_distinct("doc_id").alias("together"), F.count_distinct("context").alias("contexts")).filter(
-        (F.col("together") >= min_support) & (F.col("contexts") >= min_support)), "word-pairs")
-    holders = once.groupBy("value").agg(F.count_distinct("doc_id").alias("value_docs"))
-    words = F.array_distinct(F.split(F.translate("text", _UPPER, _LOWER), _BETWEEN_WORDS))
+        scan, f"doc_id long, spans {_SPANS}, wording long, values array<string>, words array<string>, hidden array<string>")
+
+
+def _distinct_words() -> Column:
+    return F.array_distinct(F.split(F.translate("text", _UPPER, _LOWER), _BETWEEN_WORDS))
+
+
+def _disclosing(scanned: DataFrame, docs: DataFrame, threshold: float, min_support: int) -> DataFrame:
+    """The words that give some value away."""
+    total = F.lit(float(scanned.count()))
+    held = scanned.filter(F.size("spans") > 0)
+    found = held.select("doc_id", F.explode("values").alias("value"))
+    # A value in fewer documents can't reach the support with any word.
+    values = stored(found.groupBy("value").agg(F.count(F.lit(1)).alias("value_docs")).filter(
+        (F.col("value_docs") >= min_support) & (F.col("value_docs") < total)), "repeated-values")
+    # Copies of a text hold the same values and words, so one of them stands for their wording.
+    firsts = held.groupBy("wording").agg(F.min("doc_id").alias("doc_id")).select("doc_id", F.lit(1).alias("first"))
+    pairs = stored(found.join(values, "value", "left_semi").join(held.select("doc_id", "words"), "doc_id").join(
+        firsts, "doc_id", "left").select("value", "first", F.explode("words").alias("word")).groupBy("value", "word").agg(
+        F.count(F.lit(1)).alias("together"), F.sum("first").alias("wordings")).filter(
+        F.col("wordings") >= min_support), "word-pairs")
     # Counted before the join, so that a frequent word is one row there.
-    spread = docs.select(F.explode(words).alias("word")).groupBy("word").agg(F.count(F.lit(1)).alias("word_docs"))
-    total = F.lit(float(documents))
+    spread = docs.select(F.explode(_distinct_words()).alias("word"), F.lit(1).alias("n")).unionByName(
+        held.select(F.explode("hidden").alias("word"), F.lit(-1).alias("n"))).groupBy("word").agg(
+        F.sum("n").alias("word_docs"))
     shared = F.log(F.col("together") * total / (F.col("word_docs") * F.col("value_docs")))
-    return pairs.join(holders, "value").join(spread, "word").filter(
-        (F.col("value_docs") < total) & (shared >= threshold * F.log(total / F.col("value_docs")))).select("value", "word")
+    return pairs.join(values, "value").join(spread, "word").filter(
+        shared >= threshold * F.log(total / F.col("value_docs"))).select("word").distinct()
+
+
+def _word_spans(docs: DataFrame, words: DataFrame) -> DataFrame:
+    """(doc_id, word_spans) of the documents that hold any of ``words`` outside personal data."""
+    holders = stored(docs.select("doc_id", F.explode(_distinct_words()).alias("word")).join(
+        words, "word", "left_semi").groupBy("doc_id").agg(F.collect_list("word").alias("held")), "word-holders")
+
+    @F.pandas_udf(_SPANS)
+    def places(text: pd.Series, held: pd.Series) -> pd.Series:
+        out = []
+        for t, wanted in zip(text, map(set, held)):
+            out.append([{"kind": WORD_KIND, "start": start, "end": end}
+                        for word, start, end in _free_words(t, personal_spans(t)) if word in wanted])
+        return pd.Series(out, dtype=object)
+
+    return docs.select("doc_id", "text").join(holders, "doc_id").select("doc_id", places("text", "held").alias("word_spans"))
 
 
 def find_personal_data(docs: DataFrame, threshold: float = DISCLOSURE, min_support: int = MIN_SUPPORT) -> DataFrame:
     """(doc_id, spans, word_spans) of every document of ``docs`` (doc_id unique, text).
 
     Both are arrays of kind, start and end: personal data by kind and start,
-    and the disclosing words near it. A null text has neither.
+    and all places of words that disclose a value of any document. A null text
+    has neither.
     """
     ship_library(docs.sparkSession)
     scanned = stored(_scan(docs), "personal-spans")
-    mentions = scanned.select("doc_id", F.inline("mentions"))
-    known = _disclosing(mentions, docs, scanned.count(), threshold, min_support)
-    words = mentions.join(known, ["value", "word"]).groupBy("doc_id").agg(F.array_sort(F.collect_set(
-        F.struct(F.lit(WORD_KIND).alias("kind"), "start", "end"))).alias("word_spans"))
-    return scanned.select("doc_id", "spans").join(words, "doc_id", "left").withColumn(
+    known = stored(_disclosing(scanned, docs, threshold, min_support), "disclosing-words")
+    return scanned.select("doc_id", "spans").join(_word_spans(docs, known), "doc_id", "left").withColumn(
         "word_spans", F.coalesce("word_spans", F.array().cast(_SPANS)))
 
 

@@ -90,6 +90,19 @@ def test_words_that_give_a_value_away(spark):
     assert "[EMAIL]" in by_id[0] and "Zanzibarov" not in by_id[0] and "common" in by_id[0]
 
 
+def test_disclosing_words_leave_every_text(spark):
+    # Made up: a name far from its owner's address, also in a text without the address, and one text copied many times.
+    texts = {i: f"Quillfeather {prose(i, 60)}\n\nwrite to q@mail.test" for i in range(12)}
+    texts |= {20: f"{prose(20, 9)} quillfeather, {prose(21, 9)} QUILLFEATHER"}
+    texts |= {i: "Oxbridge wrote from o@mail.test" for i in range(30, 36)} | {i: prose(i, 60) for i in range(100, 200)}
+    found = {r["doc_id"]: r["word_spans"] for r in disclosure.find_personal_data(documents(spark, texts)).collect()}
+    assert [texts[20][s["start"]:s["end"]] for s in found[20]] == ["quillfeather", "QUILLFEATHER"]
+    assert all("Quillfeather" in [texts[i][s["start"]:s["end"]] for s in found[i]] for i in range(12))
+    assert found[30] == []
+    clean = disclosure.sanitise(documents(spark, texts)).collect()
+    assert not any("quillfeather" in r["text"].lower() for r in clean)
+
+
 def test_main_text(spark):
     long = prose(4, 40)
     marked = (f"<html><head><title>T</title><script>x='</p>'</script></head><body><nav><a href=/>Home</a></nav>"
