@@ -7,9 +7,8 @@ tokens than it has, so each round cuts back to that and lets the others make
 up for it. The fitted share of a combination's tokens is the probability with
 which each of its documents is drawn.
 
-Topics are clusters of word use. Their centres are fitted on a bounded sample
-of documents, relative to the mean of each language, so that a topic isn't
-just a language.
+Topics are clusters of word use. Their centres are fitted on all documents,
+relative to the mean of each language, so that a topic isn't just a language.
 """
 
 from __future__ import annotations
@@ -21,16 +20,16 @@ import numpy as np
 import pandas as pd
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
+from pyspark.ml.stat import Summarizer
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from estatelens.llm.hashing import word_hashes
+from estatelens.llm.storage import stored
 from estatelens.session import ship_library
 
 MARGINS = ("source", "lang", "topic")
 TOPICS = 8
-# Documents that fit the topics' centres, chosen by a hash of their ids.
-TOPIC_SAMPLE_ROWS = 4000
 _CELLS = 64
 # Share of all tokens that the mixture keeps.
 KEPT_SHARE = 0.5
@@ -56,26 +55,25 @@ class TopicModel:
         return int(np.argmin(((self.centres - use) ** 2).sum(axis=1)))
 
 
-def fit_topics(docs: DataFrame, topics: int = TOPICS, max_rows: int = TOPIC_SAMPLE_ROWS) -> TopicModel:
-    """Fit topics on at most ``max_rows`` documents; an empty table gives a single topic."""
+def fit_topics(docs: DataFrame, topics: int = TOPICS) -> TopicModel:
+    """Fit topics on the word use of all documents; an empty table gives a single topic."""
     ship_library(docs.sparkSession)
 
-    @F.pandas_udf("array<double>")
+    @F.pandas_udf("array<float>")
     def use(text: pd.Series) -> pd.Series:
-        return pd.Series([_word_use(word_hashes((t or "").encode().lower())).tolist() for t in text], dtype=object)
+        return pd.Series([_word_use(word_hashes((t or "").encode().lower())).astype(np.float32) for t in text], dtype=object)
 
-    chosen = docs.select("doc_id").orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_rows)
-    sample = docs.select("doc_id", "lang", "text").join(F.broadcast(chosen), "doc_id").select(
-        "lang", use("text").alias("use")).toPandas()
-    if sample.empty:
+    used = stored(docs.select("lang", use("text").alias("use")), "word-use")
+    # One row per language.
+    means = {r["lang"]: r["mean"].toArray() for r in used.groupBy("lang").agg(
+        Summarizer.mean(array_to_vector("use")).alias("mean")).collect()}
+    if not means:
         return TopicModel({}, np.zeros((1, _CELLS)))
-    sample["lang"] = sample["lang"].astype(object).where(sample["lang"].notna(), None)
-    values = np.stack(sample["use"].to_numpy())
-    means = {lang: values[[other == lang for other in sample["lang"]]].mean(axis=0) for lang in set(sample["lang"])}
-    centred = pd.DataFrame({"use": [(v - means[lang]).tolist() for v, lang in zip(values, sample["lang"])]})
-    rows = docs.sparkSession.createDataFrame(centred, "use array<double>").select(
-        array_to_vector("use").alias("features"))
-    model = KMeans(k=topics, seed=11, maxIter=15).fit(rows)
+    table = docs.sparkSession.createDataFrame([(lang, mean.tolist()) for lang, mean in means.items()],
+                                              "of_lang string, mean array<double>")
+    centred = used.join(F.broadcast(table), F.col("lang").eqNullSafe(F.col("of_lang"))).select(
+        array_to_vector(F.zip_with("use", "mean", lambda x, mean: x - mean)).alias("features"))
+    model = KMeans(k=topics, seed=11, maxIter=15).fit(centred)
     return TopicModel(means, np.stack(model.clusterCenters()))
 
 

@@ -4,8 +4,10 @@ from __future__ import annotations
 
 import numpy as np
 import pandas as pd
+from pyspark.sql import functions as F
 
 from estatelens.llm import graph_index, mixing
+from estatelens.llm.hashing import word_hashes
 from frames_of_text import documents, prose
 
 
@@ -35,6 +37,15 @@ def test_drawn_documents_keep_their_columns(spark):
     assert mixing.mix_documents(docs.limit(0), mixing.fit_topics(docs.limit(0))).count() == 0
 
 
+def test_every_document_counts_for_the_topics(spark):
+    texts = {i: prose(i, 12) for i in range(4500)}
+    docs = documents(spark, texts).withColumn("lang", F.when(F.col("doc_id") == 4321, "rare").otherwise(F.col("lang")))
+    means = mixing.fit_topics(docs, topics=2).means
+    uses = {i: mixing._word_use(word_hashes(t.encode())) for i, t in texts.items()}
+    assert set(means) == {None, "en", "rare"} and np.allclose(means["rare"], uses[4321], atol=1e-6)
+    assert np.allclose(means[None], np.mean([uses[i] for i in range(0, 4500, 3) if i != 4321], axis=0), atol=1e-6)
+
+
 def test_search_finds_the_nearest_vectors(spark):
     random = np.random.default_rng(3)
     vectors = random.normal(size=(1500, 24)) * random.uniform(0.5, 2, (1500, 1))
