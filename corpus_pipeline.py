@@ -23,8 +23,8 @@ def keep_good_text(spark: SparkSession, docs: DataFrame, folder: str) -> DataFra
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Of each group of near-identical documents, the one with the smallest doc_id."""
-    return jaccard.drop_near_duplicates(docs)
+    """Of each group of documents whose 5-word shingles are 80 % alike, the one with the smallest doc_id."""
+    return jaccard.drop_near_duplicates(docs, words=5, percent=80)
 
 
 def remove_personal_data(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
