@@ -2,15 +2,18 @@
 
 Two searches share one reading of the text as lower-case words. *Phrases* are
 short fixed word sequences, located exactly. *Templates* are whole notices: a
-text block (a line) carries a template's label when it contains at least
-``containment`` of the template's distinct words.
-
-The join orders template words by how many blocks hold them, rarest first. A
-block that contains enough of a template must then hold one of the template's
-first few words, so only blocks with such a *prefix* word are looked at. For
-each, a length filter and a positional filter (enough template words left on
-both sides after the first common one) precede the count of common words,
-which happens once per block and template.
+text carries a template's label when a window of it contains at least
+``containment`` of the template's distinct words. Windows are a few times as long
+as the template and overlap; line breaks don't matter, as notices are often
+wrapped or broken by an empty line.
+
+The join first finds texts that contain enough of a template anywhere. It orders
+template words by how many texts hold them, rarest first. A text that contains
+enough of a template must then hold one of the template's first few words, so
+only texts with such a *prefix* word are looked at. For each, a length filter and
+a positional filter (enough template words left on both sides after the first
+common one) precede the count of common words, which happens once per text and
+template. The few pairs that are left are then searched window by window.
 """
 
 from __future__ import annotations
@@ -48,6 +51,9 @@ TEMPLATES = (
     ("mpl-2.0", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0"),
 )
 CONTAINMENT = 0.9
+# Length of a window in template lengths. One starts every template length, so a notice into which as many words were
+# put as it has itself still lies in one window.
+WINDOW_LENGTH = 3
 
 _UPPER, _LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 # Everything in ASCII but digits and letters parts words; all other characters belong to them.
@@ -88,23 +94,23 @@ def _literals(values: Sequence[str]) -> Column:
 
 def template_blocks(docs: DataFrame, templates: Sequence[tuple[str, str]] = TEMPLATES,
                     containment: float = CONTAINMENT) -> DataFrame:
-    """(doc_id, block, label, score): every line that contains enough of a template's words.
+    """(doc_id, first_word, label, score): every window that contains enough of a template's words.
 
-    ``block`` is the line's number from 0 and ``score`` the share of the
-    template's distinct words that the line holds. ``templates`` is a list of
-    notices; its words are sent along with the query.
+    ``first_word`` is the window's start, in words from 0, and ``score`` the
+    share of the template's distinct words that it holds. ``templates`` is a
+    list of notices; its words are sent along with the query.
     """
     spark = docs.sparkSession
     notices = spark.range(1).select(F.inline(F.array(*[F.struct(F.lit(i).alias("template"), F.lit(text).alias("text"))
                                                        for i, (_, text) in enumerate(templates)])))
     words_of = {r["template"]: r["words"] for r in notices.select(
-        "template", F.array_distinct(F.split(_spaced_words(F.col("text")), " ")).alias("words")).collect()}
+        "template", F.split(_spaced_words(F.col("text")), " ").alias("words")).collect()}
+    lengths = {i: len(words) for i, words in words_of.items()}
+    words_of = {i: list(dict.fromkeys(words)) for i, words in words_of.items()}
     vocabulary = sorted({w for words in words_of.values() for w in words})
 
-    blocks = docs.filter(F.col("text").isNotNull()).select(
-        "doc_id", F.posexplode(F.split("text", "\n")).alias("block", "line")).select(
-        "doc_id", "block", F.split(_spaced_words(F.col("line")), " ").alias("words"))
-    held = blocks.select(F.explode(F.array_intersect(_literals(vocabulary), "words")).alias("word"))
+    texts = docs.filter(F.col("text").isNotNull()).select("doc_id", F.split(_spaced_words(F.col("text")), " ").alias("words"))
+    held = texts.select(F.explode(F.array_intersect(_literals(vocabulary), "words")).alias("word"))
     holders = {r["word"]: r["count"] for r in held.groupBy("word").count().collect()}  # a row per template word at most
     rank = {w: i for i, w in enumerate(sorted(vocabulary, key=lambda w: (holders.get(w, 0), w)))}
 
@@ -115,22 +121,28 @@ def template_blocks(docs: DataFrame, templates: Sequence[tuple[str, str]] = TEMP
         for at, word in enumerate(words[:len(words) - needed + 1]):
             prefix_words.add(word)
             entries.append(F.struct(F.lit(word).alias("word"), F.lit(label).alias("label"), F.lit(at).alias("at"),
-                                    F.lit(needed).alias("needed"), _literals(words).alias("template_words")))
+                                    F.lit(lengths[i]).alias("length"), F.lit(needed).alias("needed"), _literals(words).alias("template_words")))
     if not entries:
-        return docs.select("doc_id", F.lit(0).alias("block"), F.lit("").alias("label"), F.lit(0.0).alias("score")).limit(0)
+        return docs.select("doc_id", F.lit(0).alias("first_word"), F.lit("").alias("label"), F.lit(0.0).alias("score")).limit(0)
     index = spark.range(1).select(F.inline(F.array(*entries)))
 
     # Words outside the templates come first in the order, so what follows them is all that templates can share.
-    in_order = blocks.filter(F.arrays_overlap("words", _literals(sorted(prefix_words)))).select(
-        "doc_id", "block", F.array_intersect(_literals(sorted(vocabulary, key=rank.__getitem__)), "words").alias("held"))
-    pairs = in_order.select("doc_id", "block", "held", F.posexplode("held").alias("held_at", "word")).join(
-        F.broadcast(index), "word")
+    in_order = texts.filter(F.arrays_overlap("words", _literals(sorted(prefix_words)))).select(
+        "doc_id", "words", F.array_intersect(_literals(sorted(vocabulary, key=rank.__getitem__)), "words").alias("held"))
+    pairs = in_order.select("doc_id", "words", "held", F.explode(
+        F.array_intersect("held", _literals(sorted(prefix_words)))).alias("word")).join(F.broadcast(index), "word")
     size = F.size("template_words")
-    near = pairs.filter((F.size("held") >= F.col("needed"))
-                        & (F.least(size - F.col("at"), F.size("held") - F.col("held_at")) >= F.col("needed")))
-    common = near.withColumn("common", F.array_intersect("template_words", "held"))
-    return common.filter((F.element_at("common", 1) == F.col("word")) & (F.size("common") >= F.col("needed"))).select(
-        "doc_id", "block", "label", (F.size("common") / size).alias("score"))
+    behind = F.size("held") - F.array_position("held", F.col("word")) + 1
+    near = pairs.filter((F.size("held") >= F.col("needed")) & (F.least(size - F.col("at"), behind) >= F.col("needed")))
+    common = near.withColumn("common", F.array_intersect("template_words", "held")).filter(
+        (F.element_at("common", 1) == F.col("word")) & (F.size("common") >= F.col("needed")))
+    starts = F.sequence(F.lit(0), F.size("words") - 1, F.col("length"))
+    windows = common.select("doc_id", "words", "label", "length", "needed", "template_words",
+                            F.explode(starts).alias("first_word"))
+    shared = F.size(F.array_intersect("template_words", F.slice(
+        "words", F.col("first_word") + 1, WINDOW_LENGTH * F.col("length"))))
+    return windows.withColumn("shared", shared).filter(F.col("shared") >= F.col("needed")).select(
+        "doc_id", "first_word", "label", (F.col("shared") / size).alias("score"))
 
 
 def license_mentions(docs: DataFrame, phrases: Sequence[tuple[str, str]] = PHRASES,

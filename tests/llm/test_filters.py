@@ -51,6 +51,21 @@ def test_license_notices(spark):
     assert licenses.license_mentions(documents(spark, {1: "x"}).limit(0)).count() == 0
 
 
+def test_license_notices_over_several_lines(spark):
+    notices = {
+        "mit": "Permission is hereby granted, free of charge, to any person obtaining a copy\nof this software and associated "
+               "documentation files (the \"Software\"), to deal\nin the Software without restriction, including",
+        "mpl-2.0": " * This Source Code Form is subject to the terms of the Mozilla Public\n * License, v. 2.0. If a copy",
+        "apache-2.0": "# you may not use this file except in compliance with the License.\n# You may obtain a copy at\n#\n\n"
+                      "# Unless required by applicable law or agreed to in writing, software\n# distributed under the License is "
+                      "distributed on an \"AS IS\" BASIS,",
+    }
+    texts = {i: f"{prose(i, 150)}\n{notice}\n{prose(i + 9, 150)}" for i, notice in enumerate(notices.values())}
+    texts[9] = f"released {prose(30, 90)} under the {prose(31, 90)} mit {prose(32, 90)} license"
+    rows = {r["doc_id"]: r["labels"] for r in licenses.license_mentions(documents(spark, texts)).collect()}
+    assert [rows[i] for i in range(3)] == list(notices) and rows[9] == ""
+
+
 def test_url_rules_and_classifier(spark):
     given = {
         "http://a.Example.COM/en/x?y": ("a.example.com", "/en/x", "example.com/en/", "block"),
