@@ -7,7 +7,9 @@ array expressions (``transform``, ``xxhash64``, ``array_min``). Pages that
 agree on every value of some band share that band's bucket. Each is compared
 with its bucket's first page on the full shingle sets, one comparison per page
 rather than one per pair, and groups are the connected components of the
-comparisons that succeed.
+comparisons that succeed. That joins most of them. Where a bucket's pages still
+lie in different groups, all its pairs across groups are compared too, so that no
+link between two groups is missed.
 """
 
 from __future__ import annotations
@@ -68,12 +70,33 @@ def _jaccard(a: str, b: str):
     return F.size(F.array_intersect(a, b)) / F.size(F.array_union(a, b))
 
 
+def _alike(pairs: DataFrame, sets: DataFrame, min_similarity: float) -> DataFrame:
+    """(node, key) links of the (url, head) pairs whose shingle sets are alike enough."""
+    alike = pairs.distinct().join(sets, "url").join(sets.toDF("head", "head_shingles"), "head").filter(
+        _jaccard("shingles", "head_shingles") >= min_similarity)
+    return alike.select(F.explode(F.array("url", "head")).alias("node"), F.col("head").alias("key")).checkpoint()
+
+
+def _pairs_across_groups(buckets: DataFrame, groups: DataFrame) -> DataFrame:
+    """(url, head) pairs of pages that share a bucket but no group; a bucket's largest group is never paired with itself."""
+    placed = buckets.join(groups.select(F.col("node").alias("url"), F.col("component").alias("label")), "url")
+    mixed = placed.groupBy("band", "bucket").agg(F.min("label").alias("low"), F.max("label").alias("high")).filter(
+        F.col("low") != F.col("high")).select("band", "bucket")
+    left = placed.join(mixed, ["band", "bucket"], "left_semi").checkpoint()
+    main = left.groupBy("band", "bucket", "label").agg(F.count(F.lit(1)).alias("size")).groupBy("band", "bucket").agg(
+        F.max_by("label", F.struct("size", "label")).alias("main"))
+    few = left.join(main, ["band", "bucket"]).filter(F.col("label") != F.col("main"))
+    other = left.select("band", "bucket", F.col("url").alias("other"), F.col("label").alias("other_label"))
+    return few.join(other, ["band", "bucket"]).filter(F.col("label") != F.col("other_label")).select(
+        F.greatest("url", "other").alias("url"), F.least("url", "other").alias("head"))
+
+
 def near_duplicate_pages(pages: DataFrame, bands: int = BANDS, rows_per_band: int = ROWS_PER_BAND,
                          min_similarity: float = MIN_SIMILARITY) -> DataFrame:
     """(url, group_url, group_size, similarity) for pages in groups of two or more.
 
-    A page joins its bucket's first page only when their shingle sets are at
-    least ``min_similarity`` alike; ``similarity`` compares a page with its
+    Pages of a bucket link when their shingle sets are at least
+    ``min_similarity`` alike; ``similarity`` compares a page with its
     group's first page, which it may have reached through others.
     """
     signed = minhash_signatures(page_descriptions(pages), bands=bands, rows_per_band=rows_per_band) \
@@ -83,13 +106,12 @@ def near_duplicate_pages(pages: DataFrame, bands: int = BANDS, rows_per_band: in
         for b in range(bands)])).alias("band", "bucket"))
     firsts = buckets.groupBy("band", "bucket").agg(F.min("url").alias("head"))
     candidates = buckets.join(firsts, ["band", "bucket"]).filter(F.col("url") != F.col("head")).select(
-        "url", "head").distinct()
+        "url", "head")
     sets = signed.select("url", "shingles")
-    alike = candidates.join(sets, "url").join(sets.toDF("head", "head_shingles"), "head").filter(
-        _jaccard("shingles", "head_shingles") >= min_similarity)
-    links = alike.select(F.explode(F.array("url", "head")).alias("node"), F.col("head").alias("key"))
-    groups = connected_components(signed.select(F.col("url").alias("node")), links).filter(
-        F.col("component_size") > 1)
+    nodes = signed.select(F.col("url").alias("node"))
+    links = _alike(candidates, sets, min_similarity)
+    across = _alike(_pairs_across_groups(buckets, connected_components(nodes, links)), sets, min_similarity)
+    groups = connected_components(nodes, links.unionByName(across)).filter(F.col("component_size") > 1)
     compared = groups.join(sets.toDF("node", "shingles"), "node").join(
         sets.toDF("component", "head_shingles"), "component")
     return compared.select(F.col("node").alias("url"), F.col("component").alias("group_url"),

@@ -126,3 +126,21 @@ def test_near_duplicate_pages_reject_half_equal_texts_and_find_short_copies(spar
     assert got == {"a": "a", "b": "a", "d": "d", "e": "d"}
     text = spark.createDataFrame([(" ".join(base),)], "description string")
     assert len(set(minhash_signatures(text).first()["sig"])) > 50
+
+
+def test_near_duplicate_pages_linked_only_through_later_pages(spark):
+    import datetime as dt
+
+    from estatelens.operators.near_duplicates import near_duplicate_pages
+    from estatelens.schemas import CRAWLED_PAGE_SCHEMA
+
+    # Made-up reposts, each with three more words replaced: neighbours are alike, the first and last are not.
+    def drifted(chain: int, step: int) -> str:
+        return " ".join(f"c{chain}w{i}" if i >= 3 * step else f"c{chain}v{i}" for i in range(60))
+
+    texts = {f"{chain:02}-{step:02}": drifted(chain, step) for chain in range(40) for step in range(12)}
+    pages = spark.createDataFrame(
+        [(f"https://h.example/property/{u}", 200, f"<div class=\"description\"><p>{t}</p></div>", dt.datetime(2026, 12, 31))
+         for u, t in texts.items()], CRAWLED_PAGE_SCHEMA)
+    got = {r.url[-5:]: r.group_url[-5:] for r in near_duplicate_pages(pages).collect()}
+    assert got == {u: f"{u[:2]}-00" for u in texts}
