@@ -3,7 +3,8 @@
 A page is cut at its block-level tags into a flat list of text blocks. Each
 block is described by its word count and link density, by those of the blocks
 before and after it, and by whether it lies inside an element marked as the
-article or as page furniture. A decision tree trained on a small labelled
+article or as page furniture. A furniture mark on an element around the whole
+article, such as a form around the page, says nothing and is ignored. A decision tree trained on a small labelled
 table of such descriptions tells article blocks from the rest.
 """
 
@@ -60,6 +61,9 @@ _VOID = frozenset(("br", "hr"))
 _SELF_CLOSING = frozenset(("p", "li", "dd", "dt", "td", "th", "tr", "option"))
 _FURNITURE_TAGS = frozenset("aside button dialog fieldset footer form head header menu nav".split())
 _ARTICLE_TAGS = frozenset(("article", "main"))
+_PAGE_TAGS = frozenset(("html", "body"))
+# These never hold a page's article; a form, or an element that only its names mark as furniture, may.
+_FIRM_TAGS = _FURNITURE_TAGS - {"form"}
 # Words in class, id or role that mark page furniture and article bodies.
 _FURNITURE_NAMES = frozenset(
     "ad ads advert advertisement alert banner breadcrumb breadcrumbs comment comments consent cookie cookies dialog "
@@ -69,7 +73,8 @@ _FURNITURE_NAMES = frozenset(
 _ARTICLE_NAMES = frozenset("article content entry main post story".split())
 
 _TOKEN = re.compile(
-    rf"<!--.*?(?:-->|\Z)|<({_UNSEEN})\b[^>]*>.*?(?:</\1\s*>|\Z)"
+    r"""<!--.*?(?:-->|\Z)|<svg(?=[\s/>])(?:[^>"']|"[^"]*"|'[^']*')*+(?<=/)>"""
+    rf"|<({_UNSEEN})(?=[\s/>])[^>]*>.*?(?:</\1\s*>|\Z)"
     r"""|<(/?)([a-z][^\s/>]*)((?:[^>"']|"[^"]*"|'[^']*')*+)>|<[!?][^>]*>""", re.IGNORECASE | re.DOTALL)
 _NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.IGNORECASE)
 _NAME_PARTS = re.compile(r"[a-z0-9]+")
@@ -82,13 +87,48 @@ def _marks(tag: str, attributes: str) -> tuple[bool, bool]:
         for match in _NAMES.finditer(attributes):
             names.update(_NAME_PARTS.findall((match[1] or match[2] or match[3] or "").lower()))
     return (tag in _ARTICLE_TAGS or not names.isdisjoint(_ARTICLE_NAMES),
-            tag in _FURNITURE_TAGS or not names.isdisjoint(_FURNITURE_NAMES))
+            tag not in _PAGE_TAGS and (tag in _FURNITURE_TAGS or not names.isdisjoint(_FURNITURE_NAMES)))
+
+
+def _around_article(elements: list[tuple[str, int, bool, bool]], words: list[int]) -> set[int]:
+    """The elements around the article of a page that has it inside furniture; mostly none.
+
+    ``elements`` are (tag, parent, article, furniture) with their own marks, and
+    ``words`` counts the words directly in each; the first stands for the page.
+    """
+    every, clear = list(words), list(words)  # words inside, and those of them in no furniture further in
+    for i in range(len(elements) - 1, 0, -1):
+        _, parent, _, furniture = elements[i]
+        every[parent] += every[i]
+        clear[parent] += 0 if furniture else clear[i]
+    inside, firmly = [False], [False]
+    for tag, parent, _, furniture in elements[1:]:
+        inside.append(furniture or inside[parent])
+        firmly.append(tag in _FIRM_TAGS or firmly[parent])
+    marked = [i for i, (tag, _, article, furniture) in enumerate(elements)
+              if article and not furniture and not firmly[i] and tag not in _PAGE_TAGS and clear[i]]
+    if not all(inside[i] for i in marked):
+        return set()
+    found = max(marked, key=clear.__getitem__, default=0)
+    if clear[found] <= clear[0]:
+        # No marked article: an element that holds nearly all of the page's text is its frame.
+        frames = [i for i, (_, _, _, furniture) in enumerate(elements)
+                  if furniture and not firmly[i] and 2 * every[i] > every[0]]
+        found = max(frames, key=clear.__getitem__, default=0)
+        if clear[found] <= 9 * clear[0]:
+            return set()
+    around = set()
+    while found:
+        around.add(found)
+        found = elements[found][1]
+    return around
 
 
 def text_blocks(html: str) -> list[tuple[str, int, float, bool, bool]]:
     """(text, words, link density, in article, in furniture) of each block with text, in page order."""
-    blocks = []
-    opened: list[tuple[str, bool, bool]] = []
+    blocks: list[tuple[str, int, float, int]] = []
+    elements = [("", 0, False, False)]
+    opened = [0]
     parts: list[str] = []
     linked: list[str] = []
     in_link = False
@@ -97,8 +137,7 @@ def text_blocks(html: str) -> list[tuple[str, int, float, bool, bool]]:
         words = unescape("".join(parts)).split()
         if words:
             in_links = len(unescape(" ".join(linked)).split())
-            _, article, furniture = opened[-1] if opened else ("", False, False)
-            blocks.append((" ".join(words), len(words), min(1.0, in_links / len(words)), article, furniture))
+            blocks.append((" ".join(words), len(words), min(1.0, in_links / len(words)), opened[-1]))
         parts.clear()
         linked.clear()
 
@@ -117,19 +156,26 @@ def text_blocks(html: str) -> list[tuple[str, int, float, bool, bool]]:
         close_block()
         if match[2]:
             for i in range(len(opened) - 1, -1, -1):
-                if opened[i][0] == tag:
+                if elements[opened[i]][0] == tag:
                     del opened[i:]
                     break
         elif tag not in _VOID:
-            if opened and opened[-1][0] in _SELF_CLOSING and (opened[-1][0] in ("p", tag)):
+            last = elements[opened[-1]][0]
+            if last in _SELF_CLOSING and last in ("p", tag):
                 opened.pop()
-            article, furniture = _marks(tag, match[4])
-            if opened:
-                article, furniture = article or opened[-1][1], furniture or opened[-1][2]
-            opened.append((tag, article, furniture))
+            elements.append((tag, opened[-1], *_marks(tag, match[4])))
+            opened.append(len(elements) - 1)
     parts.append(html[at:])
     close_block()
-    return blocks
+
+    held = [0] * len(elements)
+    for _, count, _, element in blocks:
+        held[element] += count
+    around = _around_article(elements, held)
+    marks = [(False, False)]
+    for i, (_, parent, article, furniture) in enumerate(elements[1:], 1):
+        marks.append((article or marks[parent][0], furniture and i not in around or marks[parent][1]))
+    return [(text, count, links, *marks[element]) for text, count, links, element in blocks]
 
 
 def train_block_tree(spark: SparkSession, labelled=LABELLED_BLOCKS) -> tuple | float:

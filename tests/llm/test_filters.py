@@ -131,3 +131,18 @@ def test_main_text(spark):
     assert rows[2]["text"] == f"{long} Yes. {long}"
     assert rows[3]["text"] == rows[4]["text"] == "" and rows[1]["n_chars"] == len(rows[1]["text"])
     assert pages.filter(F.lit(False)).count() == 0
+
+
+def test_main_text_behind_icons_and_inside_frames(spark):
+    tree = main_text.train_block_tree(spark)
+    long, other, menu = prose(5, 60), prose(6, 50), "<nav><a href=1>Home</a></nav>"
+    for icon in ("<svg-icon name=x></svg-icon>", "<svg/>", "<svg class='a>b' />", "<svg><path d=''/>no</svg>"):
+        assert main_text.main_text(f"{menu}{icon}<p>{long}</p><p>{other}</p>", tree) == f"{long} {other}"
+    article, plain = f"<article><p>{long}</p><p>{other}</p></article>", f"<p>{long}</p><p>{other}</p>"
+    aside = f"<aside><article>{prose(7, 30)}</article></aside><div id=comments><p>{prose(8, 40)}</p></div>"
+    for inner in (article, plain):
+        for start, end in (("<body class='has-sidebar'>", "</body>"), ("<form id=page>", "</form>"),
+                           ("<div class='has-sidebar'><form>", "</form></div>")):
+            assert main_text.main_text(f"<html>{start}{menu}{inner}{aside}{end}</html>", tree) == f"{long} {other}"
+    comments = f"<div id=comments><p>{long}</p><p>{other}</p><p>{long}</p></div>"
+    assert main_text.main_text(f"{menu}<p>{other}</p><p>{long}</p>{comments}", tree) == f"{other} {long}"
