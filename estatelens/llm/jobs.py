@@ -10,8 +10,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from estatelens.llm import (disclosure, graph_index, jaccard, licenses, main_text, mixing, pieces, quality, token_store,
-                            urls)
+from estatelens.llm import (conversations, disclosure, graph_index, jaccard, lexical_search, licenses, main_text, mixing,
+                            pieces, quality, repeats, token_store, urls)
 from estatelens.tables import read_table
 
 
@@ -86,3 +86,29 @@ def nearest_embeddings(spark: SparkSession, folder: str) -> DataFrame:
     """The 20 nearest stored embeddings of every embedding whose vec_id is divisible by 20."""
     vectors = read_table(spark, folder, "embeddings")
     return graph_index.nearest(graph_index.build_index(vectors), vectors.filter(F.col("vec_id") % 20 == 0), k=20)
+
+
+def text_without_repeats(spark: SparkSession, folder: str) -> DataFrame:
+    """Word counts of every document, and the digest of the words left once repeated passages are cut out."""
+    cleaned = repeats.remove_repeats(read_table(spark, folder, "documents"))
+    one_spaced = F.trim(F.regexp_replace(F.coalesce("text", F.lit("")), r"[\x20\x09-\x0D]+", " "))
+    return cleaned.select("doc_id", "cut.n_words", "cut.n_removed", F.sha2(one_spaced, 256).alias("kept_sha256"))
+
+
+def conversation_repairs(rows: DataFrame, names: DataFrame) -> DataFrame:
+    """The repair report for each conv_id of ``names``, with a digest of its repaired ``role:text`` lines."""
+    report, turns = conversations.repair_conversations(rows)
+    line = F.struct("turn", F.concat_ws(":", "role", "text").alias("line"))
+    texts = turns.groupBy("conv_id").agg(F.array_join(
+        F.transform(F.sort_array(F.collect_list(line)), lambda t: t["line"]), "\n").alias("lines"))
+    counts = ("gaps", "blank", "duplicate", "truncated", "illegal", "cost")
+    joined = names.alias("all").join(report.alias("r"), F.expr("all.conv_id <=> r.conv_id"), "left").join(
+        texts.alias("t"), F.expr("all.conv_id <=> t.conv_id"), "left")
+    return joined.select("all.conv_id", *[F.coalesce(c, F.lit(0)).alias(c) for c in counts],
+                         F.coalesce("audit", F.lit("")).alias("audit"),
+                         F.sha2(F.coalesce("lines", F.lit("")), 256).alias("repaired_sha256"))
+
+
+def benchmark_search(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten documents that best match the terms of each benchmark passage."""
+    return lexical_search.search_documents(read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark"))
