@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from estatelens.llm.hashing import window_hashes, word_bounds, word_hashes
-from estatelens.llm.storage import stored
+from estatelens.llm.storage import condensed
 from estatelens.session import ship_library
 
 REPEAT_WORDS = 35
@@ -114,8 +114,7 @@ def repeated_windows(docs: DataFrame, size: int = REPEAT_WORDS) -> DataFrame:
     found, shorter = None, None
     for length in window_lengths(size):
         chosen = texts if found is None else texts.join(found, "doc_id")
-        windows = stored(_windows(chosen, length, size, shorter), f"windows-of-{length}")
-        found, shorter = stored(_repeated(windows), f"repeated-{length}"), length
+        found, shorter = condensed(_windows(chosen, length, size, shorter), f"windows-of-{length}", _repeated), length
         if found.isEmpty():
             break
     return found
