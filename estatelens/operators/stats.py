@@ -185,3 +185,23 @@ def with_group_median(cohort: DataFrame) -> DataFrame:
     keys = ["lga", "property_type", "listing_type"]
     medians = median_price_by_group(cohort).select(*keys, "median_price")
     return cohort.join(F.broadcast(medians), keys).select(*cohort.columns, "median_price")
+
+
+def sale_listing_yields(rents: DataFrame, sales: DataFrame) -> DataFrame:
+    """For each home on sale, the median rent that comparable homes ask and the yearly yield it implies, in percent.
+
+    Both inputs are cohort rows; ``sales`` also has listing_url and
+    scraped_at. Comparable rents share district, type and bedrooms. They are
+    summed up per such group (bounded by districts x types x bedroom counts),
+    so no sale listing is paired with rent rows. Of a URL's rows the latest
+    counts, then the cheapest.
+    """
+    keys = ["lga", "property_type", "bedrooms"]
+    medians = exact_percentiles(value_counts(rents, keys, F.col("price")), keys, [0.5]).select(
+        *keys, F.col("rows").alias("comparable_rents"), F.col("pct")[0].alias("median_rent"))
+    newest_first = F.struct((-F.unix_micros("scraped_at")).alias("age"), "price", *keys)
+    homes = sales.filter(F.col("listing_url").isNotNull()).groupBy("listing_url").agg(F.min(newest_first).alias("home"))
+    return homes.select("listing_url", *[F.col(f"home.{c}").alias(c) for c in (*keys, "price")]).join(
+        F.broadcast(medians), keys, "left").select(
+        "listing_url", *keys, "price", F.coalesce("comparable_rents", F.lit(0)).alias("comparable_rents"), "median_rent",
+        (F.col("median_rent") / F.col("price") * 100).alias("gross_yield_pct"))

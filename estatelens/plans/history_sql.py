@@ -139,3 +139,33 @@ labelled AS (SELECT *, {rule_label('lga')} AS lga FROM compared WHERE before IS
 SELECT run_date, listing_type, lga, COUNT(*) AS compared_listings,
        AVG((price < before)::INT) AS cut_share, AVG((price > before)::INT) AS rise_share
 FROM labelled GROUP BY run_date, listing_type, lga"""
+
+LISTING_HISTORY_SQL = """
+WITH landed AS (
+  SELECT 'rent' AS listing_type, * FROM rent_listings_raw UNION ALL SELECT 'sale', * FROM sale_listings_raw
+),
+ranked AS (
+  SELECT *, TRY_STRPTIME(regexp_extract(source_file, '_listings([0-9]{8})', 1), '%Y%m%d')::DATE AS run_date,
+         ROW_NUMBER() OVER (
+           PARTITION BY listing_type, listing_url, regexp_extract(source_file, '_listings([0-9]{8})', 1)
+           ORDER BY scraped_at DESC, source_file DESC, location DESC NULLS LAST, status DESC NULLS LAST,
+                    bedrooms DESC NULLS LAST, bathrooms DESC NULLS LAST, toilets DESC NULLS LAST,
+                    property_type DESC NULLS LAST, is_furnished DESC NULLS LAST, is_serviced DESC NULLS LAST,
+                    is_shared DESC NULLS LAST, total_area DESC NULLS LAST, covered_area DESC NULLS LAST,
+                    price DESC NULLS LAST, currency DESC NULLS LAST) AS place
+  FROM landed WHERE listing_url IS NOT NULL
+),
+seen AS (
+  SELECT *, ROW(location, status, bedrooms, bathrooms, toilets, property_type, is_furnished, is_serviced, is_shared,
+                total_area, covered_area, price, currency) AS said
+  FROM ranked WHERE place = 1 AND run_date IS NOT NULL
+),
+compared AS (
+  SELECT *, LAG(run_date) OVER runs IS NULL OR LAG(said) OVER runs IS DISTINCT FROM said AS opens
+  FROM seen WINDOW runs AS (PARTITION BY listing_type, listing_url ORDER BY run_date)
+)
+SELECT listing_type, listing_url, CAST(ROW_NUMBER() OVER versions AS INTEGER) AS version,
+       location, status, bedrooms, bathrooms, toilets, property_type, is_furnished, is_serviced, is_shared,
+       total_area, covered_area, price, currency, run_date AS valid_from, LEAD(run_date) OVER versions AS valid_to
+FROM compared WHERE opens WINDOW versions AS (PARTITION BY listing_type, listing_url ORDER BY run_date)
+"""

@@ -16,7 +16,8 @@ from estatelens.session import fresh_dir, work_root
 from estatelens.sinks.files import write_named_csv
 from estatelens.sinks.tables import (append_table, create_table_if_absent, ensure_database, load_into_table,
                                      replace_table)
-from estatelens.sources.loaders import QUOTED_CSV_OPTIONS, check_format, load_format, parquet_load
+from estatelens.sources.loaders import (QUOTED_CSV_OPTIONS, check_format, delimited_load, detected_delimited_load,
+                                        load_format, parquet_load)
 from estatelens.sources.schema_file import fields_to_schema
 from estatelens.tables import read_table, table_path
 
@@ -129,3 +130,20 @@ def multi_format_load(spark: SparkSession, fmt: str, batches: Sequence[Sequence[
     if not spark.catalog.tableExists(table):
         create_table_if_absent(spark, table, schema)
     return spark.table(table)
+
+
+def load_delimited_files(spark: SparkSession, paths: Sequence[str], table: str, delimiter: str = ",",
+                         schema: T.StructType | None = None, create_disposition: str = "CREATE_IF_NEEDED",
+                         write_disposition: str = "WRITE_APPEND") -> DataFrame:
+    """Load delimited text files, each with a header line, into a named table; returns the table.
+
+    Without a schema, column types are detected over all files together, so
+    the order of ``paths`` does not matter. Rows are appended unless told
+    otherwise, and an absent table is created unless that is forbidden. When
+    detected types are appended to a table, its own types decide: values that
+    do not fit them fail the load.
+    """
+    rows = detected_delimited_load(spark, paths, delimiter) if schema is None else \
+        delimited_load(spark, paths, schema, delimiter)
+    load_into_table(rows, table, create_disposition, write_disposition)
+    return spark.table(table)

@@ -63,7 +63,7 @@ staged AS (
          TRY_CAST({_area('total_area')} AS DOUBLE) AS total_area,
          TRY_CAST({_area('covered_area')} AS DOUBLE) AS covered_area,
          TRY_CAST(price AS DOUBLE) AS price,
-         currency, listing_type, source_file
+         currency, listing_type, source_file, listing_url, scraped_at
   FROM kept
   WHERE NOT ({_BAD_ANY})
 )"""
@@ -80,7 +80,7 @@ cohort AS (
     AND bedrooms < 4 AND lga NOT IN ('Mushin', 'Apapa')
 )"""
 
-_COHORT_PREFIX = "WITH " + ",".join([RAW_FEEDS_SQL, KEPT_SQL, STAGED_SQL, COHORT_SQL])
+COHORT_PREFIX = "WITH " + ",".join([RAW_FEEDS_SQL, KEPT_SQL, STAGED_SQL, COHORT_SQL])
 _STAGED_PREFIX = "WITH " + ",".join([RAW_FEEDS_SQL, KEPT_SQL, STAGED_SQL])
 
 _STAGED_COLUMNS = ("location, lga, status, bedrooms, bathrooms, toilets, property_type, is_furnished, "
@@ -90,7 +90,7 @@ STAGE_RENT_LISTINGS_SQL = f"{_STAGED_PREFIX}\nSELECT {_STAGED_COLUMNS} FROM stag
 
 STAGE_SALE_LISTINGS_SQL = f"{_STAGED_PREFIX}\nSELECT {_STAGED_COLUMNS} FROM staged WHERE listing_type = 'sale'"
 
-RESIDENTIAL_COHORT_SQL = f"{_COHORT_PREFIX}\nSELECT {_STAGED_COLUMNS} FROM cohort"
+RESIDENTIAL_COHORT_SQL = f"{COHORT_PREFIX}\nSELECT {_STAGED_COLUMNS} FROM cohort"
 
 NUMERIC_CAST_QUARANTINE_SQL = f"""WITH {RAW_FEEDS_SQL}, {KEPT_SQL}
 SELECT location, status, bedrooms, bathrooms, toilets, property_type, is_furnished, is_serviced, is_shared,
@@ -103,19 +103,19 @@ SELECT location, status, bedrooms, bathrooms, toilets, property_type, is_furnish
                     CASE WHEN {_bad('price')} THEN 'price' END], lambda x: x IS NOT NULL) AS bad_columns
 FROM kept WHERE {_BAD_ANY}"""
 
-PROPERTY_METRICS_SQL = f"""{_COHORT_PREFIX}
+PROPERTY_METRICS_SQL = f"""{COHORT_PREFIX}
 SELECT lga, property_type, listing_type, AVG(price) AS avg_price, COUNT(*) AS listing_count
 FROM cohort GROUP BY lga, property_type, listing_type"""
 
 DISTINCT_PROPERTY_METRICS_SQL = PROPERTY_METRICS_SQL
 
-BEDROOM_METRICS_SQL = f"""{_COHORT_PREFIX}
+BEDROOM_METRICS_SQL = f"""{COHORT_PREFIX}
 SELECT lga, bedrooms, listing_type, AVG(price) AS avg_price, COUNT(*) AS listing_count
 FROM cohort GROUP BY lga, bedrooms, listing_type"""
 
 
 def _side_by_side(keys: str, metric_keys: str) -> str:
-    return f"""{_COHORT_PREFIX},
+    return f"""{COHORT_PREFIX},
 metrics AS (
   SELECT {metric_keys}, listing_type, AVG(price) AS avg_price, COUNT(*) AS listing_count
   FROM cohort GROUP BY {metric_keys}, listing_type
@@ -133,7 +133,7 @@ PROPERTY_TYPE_PRICE_ANALYSIS_SQL = _side_by_side("property_type", "lga, property
 
 BEDROOM_PRICE_ANALYSIS_SQL = _side_by_side("lga, bedrooms", "lga, bedrooms") + "\nORDER BY bedrooms"
 
-TOTAL_LISTINGS_BY_BEDROOMS_SQL = f"""{_COHORT_PREFIX}
+TOTAL_LISTINGS_BY_BEDROOMS_SQL = f"""{COHORT_PREFIX}
 SELECT bedrooms, COUNT(*) AS total_listings FROM cohort GROUP BY bedrooms"""
 
 
@@ -148,7 +148,7 @@ CLASSIFY_LGA_SQL = _location_labels("lga", "lga")
 
 CLASSIFY_NEIGHBORHOOD_SQL = _location_labels("neighborhood", "neighborhood")
 
-NEIGHBORHOOD_LISTING_PRICES_SQL = f"""{_COHORT_PREFIX},
+NEIGHBORHOOD_LISTING_PRICES_SQL = f"""{COHORT_PREFIX},
 labelled AS (SELECT {rule_label('neighborhood')} AS neighborhood, listing_type, price FROM cohort)
 SELECT neighborhood, listing_type, AVG(price) AS avg_price, COUNT(*) AS listing_count
 FROM labelled GROUP BY neighborhood, listing_type"""
@@ -177,7 +177,7 @@ rejected AS (
 SELECT listing_type, currency, side, COUNT(*) AS rows, MIN(price) AS min_price, MAX(price) AS max_price
 FROM rejected GROUP BY listing_type, currency, side"""
 
-RENT_SALE_YIELD_BY_LGA_SQL = f"""{_COHORT_PREFIX},
+RENT_SALE_YIELD_BY_LGA_SQL = f"""{COHORT_PREFIX},
 per_lga AS (
   SELECT lga,
          AVG(price) FILTER (WHERE listing_type = 'rent') AS mean_rent,
@@ -189,11 +189,11 @@ per_lga AS (
 SELECT lga, mean_rent, mean_sale, mean_rent / mean_sale * 100 AS gross_yield_pct, rent_rows, sale_rows
 FROM per_lga WHERE rent_rows > 0 AND sale_rows > 0"""
 
-PRICE_PER_SQM_BY_LGA_SQL = f"""{_COHORT_PREFIX}
+PRICE_PER_SQM_BY_LGA_SQL = f"""{COHORT_PREFIX}
 SELECT lga, listing_type, AVG(price / covered_area) AS mean_price_per_sqm, COUNT(*) AS rows
 FROM cohort WHERE covered_area IS NOT NULL AND covered_area > 0 GROUP BY lga, listing_type"""
 
-FURNISHED_PREMIUM_BY_LGA_SQL = f"""{_COHORT_PREFIX},
+FURNISHED_PREMIUM_BY_LGA_SQL = f"""{COHORT_PREFIX},
 per_lga AS (
   SELECT lga,
          AVG(price) FILTER (WHERE is_furnished = 'yes') AS furnished_mean,
@@ -204,7 +204,7 @@ per_lga AS (
 )
 SELECT *, (furnished_mean / unfurnished_mean - 1) * 100 AS premium_pct FROM per_lga"""
 
-TOP_PROPERTY_TYPES_BY_LGA_SQL = f"""{_COHORT_PREFIX},
+TOP_PROPERTY_TYPES_BY_LGA_SQL = f"""{COHORT_PREFIX},
 counts AS (SELECT lga, property_type, COUNT(*) AS listings FROM cohort GROUP BY lga, property_type),
 ranked AS (
   SELECT lga, CAST(ROW_NUMBER() OVER (PARTITION BY lga ORDER BY listings DESC, property_type COLLATE C ASC)

@@ -19,14 +19,15 @@ from pyspark.sql import functions as F
 
 from estatelens.functions.rules import KeywordRule, load_rules
 from estatelens.functions.runs import run_date
-from estatelens.market import CATEGORY_OF_FEED, DEFAULT_CITY, DEFAULT_RULES, MarketRules
+from estatelens.market import CATEGORY_OF_FEED, DEFAULT_CITY, DEFAULT_RULES, RAW_TABLE_OF_FEED, MarketRules
 from estatelens.operators import crawl, marts
 from estatelens.operators.cohort import cohort_filter
 from estatelens.operators.staging import quarantined_listings, stage_listings
+from estatelens.operators.staging_view import staging_statement
 from estatelens.schemas import SCRAPED_COLUMNS, SCRAPED_SCHEMA
 from estatelens.session import fresh_dir
 from estatelens.sinks.files import write_named_csv
-from estatelens.sinks.tables import ensure_database, publish_view, replace_table
+from estatelens.sinks.tables import ensure_database, publish_stored_view, publish_view, replace_table
 from estatelens.sources.loaders import QUOTED_CSV_OPTIONS
 from estatelens.tables import read_table
 
@@ -169,9 +170,40 @@ def refresh_marts(spark: SparkSession, raw_rent: DataFrame, raw_sale: DataFrame,
 
 def refresh_from_tables(spark: SparkSession, rent_table: str, sale_table: str, lga_rules: list[KeywordRule],
                         database: str, require_same_latest_run: bool = True) -> DataFrame:
-    """The refresh over raw tables of the catalog, such as those that the ingest replaces, given by name."""
-    return refresh_marts(spark, spark.table(rent_table), spark.table(sale_table), lga_rules, database,
-                         require_same_latest_run=require_same_latest_run)
+    """The refresh over raw tables of the catalog, such as those that the ingest replaces, given by name.
+
+    The staging models also become views of ``database``, which outlive the session and follow the raw tables.
+    """
+    counts = refresh_marts(spark, spark.table(rent_table), spark.table(sale_table), lga_rules, database,
+                           require_same_latest_run=require_same_latest_run)
+    for name, table, feed in (("stg_rental_listings", rent_table, "rent"), ("stg_sale_listings", sale_table, "sale")):
+        publish_stored_view(spark, f"{database}.{name}", staging_statement(table, lga_rules, feed))
+    return counts
+
+
+def ingest_and_refresh(spark: SparkSession, requests: DataFrame, pages: DataFrame, lga_rules: list[KeywordRule],
+                       raw_database: str, mart_database: str) -> DataFrame:
+    """The whole daily run, from the latest crawl's stored pages to the price tables; one row count per model.
+
+    The refresh starts once both raw tables hold the crawl, and reads them by
+    name. If a feed's ingest fails, the price tables stay as they were.
+    """
+    ensure_database(spark, raw_database)
+    tables = {feed: f"{raw_database}.{name}" for feed, name in RAW_TABLE_OF_FEED.items()}
+    day = latest_run_date(requests)
+    for feed, table in tables.items():
+        ingest_feed(spark, requests, pages, feed, table, day)
+    # Both tables hold the same crawl; one without listings has no files that would tell its date.
+    return refresh_from_tables(spark, tables["rent"], tables["sale"], lga_rules, mart_database,
+                               require_same_latest_run=False)
+
+
+def crawl_to_marts(spark: SparkSession, folder: str) -> DataFrame:
+    """The whole daily run over a folder's stored crawl; returns the district price table it publishes."""
+    rules = load_rules(read_table(spark, folder, "area_rules"), "lga")
+    ingest_and_refresh(spark, read_table(spark, folder, "crawl_requests"), read_table(spark, folder, "crawled_pages"),
+                       rules, "daily_raw", "daily_marts")
+    return spark.table("daily_marts.fct_neighborhood_price_analysis")
 
 
 def refresh_listing_marts(spark: SparkSession, folder: str) -> DataFrame:

@@ -3,9 +3,12 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from estatelens.functions.runs import run_date
 from estatelens.operators import stats
 from estatelens.plans.common import cohort_of
+from estatelens.tables import read_raw
 
 
 def median_price_by_group(spark: SparkSession, folder: str) -> DataFrame:
@@ -65,3 +68,14 @@ def listing_segments(spark: SparkSession, folder: str) -> DataFrame:
     from estatelens.operators.models import market_segments
 
     return market_segments(cohort_of(spark, folder))
+
+
+def sale_listing_yields(spark: SparkSession, folder: str) -> DataFrame:
+    """The rent and yield to expect of every home in the latest sale run, from the latest rent run."""
+    cohort = cohort_of(spark, folder, keep=("listing_url", "source_file", "scraped_at"))
+
+    def latest(feed: str) -> DataFrame:
+        day = read_raw(spark, folder, feed).agg(F.max(run_date(F.col("source_file")))).first()[0]
+        return cohort.filter((F.col("listing_type") == feed) & (run_date(F.col("source_file")) == F.lit(day)))
+
+    return stats.sale_listing_yields(latest("rent"), latest("sale"))

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from estatelens.plans.marts_sql import RESIDENTIAL_COHORT_SQL
+from estatelens.plans.marts_sql import COHORT_PREFIX, RESIDENTIAL_COHORT_SQL
 
 _COHORT = "cohort AS (" + RESIDENTIAL_COHORT_SQL + ")"
 
@@ -39,3 +39,23 @@ scored AS (
 SELECT location, lga, status, bedrooms, bathrooms, toilets, property_type, is_furnished, is_serviced, is_shared,
        total_area, covered_area, price, currency, listing_type, robust_z
 FROM scored WHERE abs(robust_z) > 3.5"""
+
+SALE_LISTING_YIELDS_SQL = f"""{COHORT_PREFIX},
+latest AS (
+  SELECT c.*, regexp_extract(source_file, '_listings([0-9]{{8}})', 1) = (
+           SELECT MAX(regexp_extract(r.source_file, '_listings([0-9]{{8}})', 1)) FROM raw_feeds r
+           WHERE r.listing_type = c.listing_type) AS is_latest
+  FROM cohort c
+),
+rents AS (
+  SELECT lga, property_type, bedrooms, COUNT(*) AS comparable_rents, quantile_cont(price, 0.5) AS median_rent
+  FROM latest WHERE is_latest AND listing_type = 'rent' GROUP BY ALL
+),
+homes AS (
+  SELECT *, ROW_NUMBER() OVER (PARTITION BY listing_url
+                               ORDER BY scraped_at DESC, price, lga, property_type, bedrooms) AS place
+  FROM latest WHERE is_latest AND listing_type = 'sale' AND listing_url IS NOT NULL
+)
+SELECT listing_url, lga, property_type, bedrooms, price, COALESCE(comparable_rents, 0) AS comparable_rents,
+       median_rent, median_rent / price * 100 AS gross_yield_pct
+FROM homes LEFT JOIN rents USING (lga, property_type, bedrooms) WHERE place = 1"""

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import uuid
 from collections.abc import Sequence
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -25,6 +26,9 @@ CSV_WRITE_OPTIONS = {
     "ignoreTrailingWhiteSpace": "false",
 }
 
+# Files renamed at the same time; on object stores each rename waits for a copy.
+MOVES_AT_ONCE = 32
+
 
 def _fs(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
@@ -42,26 +46,26 @@ def write_named_csv(df: DataFrame, out_dir: str, name_col: str, columns: Sequenc
     staging = f"{out_dir.rstrip('/')}/_staging-{uuid.uuid4().hex}"
     (df.select(name_col, *columns).repartition(name_col).write.partitionBy(name_col)
      .options(**CSV_WRITE_OPTIONS).mode("errorifexists").csv(staging))
-    fs, staging_path = _fs(spark, staging)
     jvm = spark.sparkContext._jvm
+    fs, _ = _fs(spark, staging)
     unescape = jvm.org.apache.spark.sql.catalyst.catalog.ExternalCatalogUtils.unescapePathName
-    written = []
-    for status in fs.listStatus(staging_path):
-        if not status.isDirectory():
-            continue
-        dir_name = status.getPath().getName()
-        if not dir_name.startswith(f"{name_col}="):
-            continue
-        name = unescape(dir_name[len(name_col) + 1:])
-        parts = [s.getPath() for s in fs.listStatus(status.getPath())
-                 if s.getPath().getName().startswith("part-")]
-        if len(parts) != 1:
-            raise RuntimeError(f"expected one part file for {name!r}, found {len(parts)}")
-        target = jvm.org.apache.hadoop.fs.Path(f"{out_dir.rstrip('/')}/{name}")
-        if fs.exists(target):
+    _, out_path = _fs(spark, out_dir)
+    taken = {status.getPath().getName() for status in fs.listStatus(out_path)}
+    parts: dict[str, object] = {}
+    for status in fs.globStatus(jvm.org.apache.hadoop.fs.Path(f"{staging}/{name_col}=*/part-*")) or []:
+        part = status.getPath()
+        name = unescape(part.getParent().getName()[len(name_col) + 1:])
+        if name in parts:
+            raise RuntimeError(f"expected one part file for {name!r}, found more")
+        if name in taken:
             raise FileExistsError(f"{out_dir}/{name} already exists")
-        if not fs.rename(parts[0], target):
+        parts[name] = part
+
+    def move(name: str) -> None:
+        if not fs.rename(parts[name], jvm.org.apache.hadoop.fs.Path(f"{out_dir.rstrip('/')}/{name}")):
             raise RuntimeError(f"could not move the file for {name!r} into place")
-        written.append(name)
-    fs.delete(staging_path, True)
-    return sorted(written)
+
+    with ThreadPoolExecutor(MOVES_AT_ONCE) as pool:
+        list(pool.map(move, parts))
+    fs.delete(jvm.org.apache.hadoop.fs.Path(staging), True)
+    return sorted(parts)

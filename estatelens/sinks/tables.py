@@ -87,6 +87,14 @@ def publish_view(df: DataFrame, name: str) -> None:
     df.createOrReplaceTempView(name)
 
 
+def publish_stored_view(spark: SparkSession, name: str, statement: str) -> None:
+    """Publish a model as a view of the catalog, which other and later sessions can read.
+
+    ``statement`` may only read tables and views of the catalog.
+    """
+    spark.sql(f"CREATE OR REPLACE VIEW {_quote(name)} AS {statement}")
+
+
 def describe_columns(spark: SparkSession, table: str) -> list[tuple[int, str, str, bool]]:
     """(position, column name, type, nullable) of a table's columns."""
     schema = spark.table(table).schema

@@ -8,9 +8,13 @@ from pyspark.sql import functions as F
 
 from estatelens.functions.rules import load_rules
 from estatelens.operators import crawl
+from estatelens.operators import marts as marts_of
+from estatelens.operators.cohort import residential_cohort
+from estatelens.operators.staging import stage_listings
+from estatelens.operators.staging_view import staging_statement
 from estatelens.plans import marts, pipelines
 from estatelens.schemas import SCRAPED_COLUMNS
-from estatelens.sinks.tables import ensure_database, replace_table
+from estatelens.sinks.tables import ensure_database, publish_stored_view, replace_table
 from estatelens.tables import read_table
 from frames import assert_same_bag, rows_of_spark
 
@@ -97,3 +101,52 @@ def test_ingest_loads_every_file_and_empties_the_table_without_any(spark):
     assert len(result.files) == 2 and spark.table(table).count() == 3 and result.unresolved_links == 1
     empty = pipelines.ingest_feed(spark, requests, pages.limit(0), "rent", table)
     assert empty.files == [] and spark.table(table).count() == 0
+
+
+def test_daily_run_feeds_the_models_from_stored_tables(spark, data_root):
+    folder = f"{data_root}/sf0.001"
+    rules = load_rules(read_table(spark, folder, "area_rules"), "lga")
+    requests, pages = read_table(spark, folder, "crawl_requests"), read_table(spark, folder, "crawled_pages")
+    pipelines.ingest_and_refresh(spark, requests, pages, rules, "day_raw", "day_marts")
+    raw = {feed: spark.table(f"day_raw.{feed}_listings_raw") for feed in ("rent", "sale")}
+    for feed, raw_table in raw.items():
+        records = pipelines.ingest_feed(spark, requests, pages, feed, f"day_raw.{feed}_again").records
+        assert_same_bag(rows_of_spark(raw_table.select(*SCRAPED_COLUMNS)), rows_of_spark(records.select(*SCRAPED_COLUMNS)))
+    staged = {feed: stage_listings(raw_table, rules, feed) for feed, raw_table in raw.items()}
+    cohort = residential_cohort(staged["rent"], staged["sale"])
+    prices = spark.table("day_marts.fct_neighborhood_price_analysis")
+    assert_same_bag(rows_of_spark(prices), rows_of_spark(marts_of.neighborhood_price_analysis(
+        marts_of.property_metrics(cohort))), abs_tol=0.011)
+    assert spark.table("day_marts.fct_total_listings").agg(F.sum("total_listings")).first()[0] == \
+        prices.agg(F.sum("num_listings")).first()[0] > 0
+    before = {name: rows_of_spark(spark.table(f"day_marts.{name}")) for name in pipelines.MODELS}
+    pipelines.ingest_and_refresh(spark, requests, pages, rules, "day_raw", "day_marts")
+    for name, rows in before.items():
+        assert_same_bag(rows_of_spark(spark.table(f"day_marts.{name}")), rows, label=name)
+    # A feed without records has an empty table, and the other one still reaches the models.
+    pipelines.ingest_and_refresh(spark, requests.filter("category = 'for_sale'"), pages, rules, "day_raw", "day_marts")
+    assert spark.table("day_raw.rent_listings_raw").count() == 0
+    assert spark.table("day_marts.stg_rental_listings").count() == 0
+    assert spark.table("day_marts.fct_total_listings").count() > 0
+
+
+def test_staging_views_serve_other_sessions_and_follow_their_table(spark, data_root):
+    folder = f"{data_root}/odd"
+    rules = load_rules(read_table(spark, folder, "area_rules"), "lga")
+    ensure_database(spark, "view_case")
+    # Made-up rows at the edges of the rules, beside the stored ones.
+    edge = dict.fromkeys(SCRAPED_COLUMNS) | {"location": "LAGOS 'x'\\", "property_type": "House", "price": "5"}
+    edges = [edge | more for more in ({}, {"price": None}, {"price": "5\n"}, {"bedrooms": "2.5"}, {"bedrooms": "9" * 30},
+                                      {"total_area": "1,200 sqm"}, {"covered_area": " 5"}, {"property_type": None},
+                                      {"property_type": "Land"}, {"location": None}, {"price": "N/A"}, {"price": "-1.50"})]
+    for feed in ("rent", "sale"):
+        raw = read_table(spark, folder, f"{feed}_listings_raw").select(*SCRAPED_COLUMNS)
+        raw = raw.unionByName(spark.createDataFrame(edges, raw.schema))
+        table = f"view_case.{feed}_raw"
+        for rows in (raw.limit(5), raw):
+            replace_table(rows, table)
+            publish_stored_view(spark, f"view_case.staged_{feed}", staging_statement(table, rules, feed))
+        view = spark.newSession().table(f"view_case.staged_{feed}")
+        expected = stage_listings(raw, rules, feed)
+        assert view.dtypes == expected.dtypes
+        assert_same_bag(rows_of_spark(view), rows_of_spark(expected))

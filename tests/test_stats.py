@@ -12,7 +12,8 @@ from estatelens.plans import stats, stats_sql
 from estatelens.plans.common import cohort_of
 from frames import assert_same_bag, duck_connection, rows_of_duck, rows_of_spark
 
-SQL_QUERIES = ["median_price_by_group", "avg_median_price_by_type", "price_deciles_by_lga", "price_anomaly_flags"]
+SQL_QUERIES = ["median_price_by_group", "avg_median_price_by_type", "price_deciles_by_lga", "price_anomaly_flags",
+               "sale_listing_yields"]
 
 
 @pytest.mark.parametrize("dataset", ["sf0.01", "odd"])
