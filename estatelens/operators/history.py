@@ -155,17 +155,19 @@ def observation_order(*cols: str) -> Column:
 WINNER_ORDER = ("scraped_at", "source_file") + SCRAPED_COLUMNS + ("listing_type",)
 
 
-def latest_per_url(rows: DataFrame) -> DataFrame:
+def latest_per_url(rows: DataFrame, *by: str) -> DataFrame:
     """Each URL's newest observation: later scraped_at, then later chunk file, then greatest values.
 
+    With ``by`` columns, such as the run, one for each of their values.
+
     ``max`` of a struct is taken per URL with partial aggregation, so a URL
     seen in very many rows still costs one partial row per task.
     """
     keyed = rows.filter(F.col("listing_url").isNotNull())
-    best = keyed.groupBy("listing_url").agg(
+    best = keyed.groupBy(*by, "listing_url").agg(
         F.max(observation_order(*WINNER_ORDER)).alias("w"),
         F.min("scraped_at").alias("first_scraped_at"))
-    return best.select("listing_url", F.col("w.listing_type").alias("listing_type"),
+    return best.select(*by, "listing_url", F.col("w.listing_type").alias("listing_type"),
                        *[F.col(f"w.{c}").alias(c) for c in SCRAPED_COLUMNS],
                        F.col("w.source_file").alias("source_file"), F.col("w.scraped_at").alias("scraped_at"),
                        "first_scraped_at")

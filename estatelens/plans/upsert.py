@@ -1,78 +1,80 @@
 """A stored table of current listings, merged run by run, resumable after a stop.
 
-Each applied run writes a new version folder holding the merged table and
-then appends (run stamp, folder) to an applied-runs log. The newest logged
-folder is the current table; a run already in the log is skipped, and after
-a stop the next call applies the runs the log lacks, oldest first. A version
-folder whose run never reached the log is ignored.
+The table is cut into buckets by URL, one partition each, and a run rewrites
+only the buckets that its listings fall into. Picking the newest observation
+twice gives the same as picking it once, so a run that stopped half-way is
+simply merged again. Runs that are merged completely are listed in a second
+table and skipped from then on.
 """
 
 from __future__ import annotations
 
-import uuid
-
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from estatelens.functions.runs import run_stamp
 from estatelens.operators.history import CURRENT_COLUMNS, latest_per_url, merge_current, tagged
+from estatelens.plans.io import _fresh_database
 from estatelens.session import fresh_dir
+from estatelens.sinks.partitions import create_partitioned_table, replace_partitions
+from estatelens.sinks.tables import append_table, create_table_if_absent
 from estatelens.tables import read_raw
 
-_LOG = "_applied_runs"
+# Choose about one bucket for every 100 MB of current listings. A table keeps the number it was made with.
+BUCKETS = 8
+CURRENT_SCHEMA = T.StructType([T.StructField(c, T.TimestampType() if c.endswith("scraped_at") else T.StringType())
+                               for c in CURRENT_COLUMNS] + [T.StructField("bucket", T.StringType())])
+_NO_RUN = "00000000"
 
 
 class CurrentListings:
-    def __init__(self, spark: SparkSession, root: str) -> None:
-        self.spark = spark
-        self.root = root.rstrip("/")
-
-    def _log_path(self) -> str:
-        return f"{self.root}/{_LOG}"
-
-    def applied(self) -> list[tuple[str, str]]:
-        """(run stamp, version folder) of every applied run, oldest first."""
-        jvm = self.spark.sparkContext._jvm
-        path = jvm.org.apache.hadoop.fs.Path(self._log_path())
-        fs = path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
-        if not fs.exists(path):
-            return []
-        rows = self.spark.read.parquet(self._log_path()).collect()
-        return sorted({(r["stamp"], r["folder"]) for r in rows})
-
-    def current(self) -> DataFrame | None:
-        done = self.applied()
-        return self.spark.read.parquet(done[-1][1]) if done else None
-
-    def apply_run(self, rows: DataFrame, stamp: str, done: list[tuple[str, str]] | None = None) -> str | None:
-        """Merge one run's landed rows; returns the new version folder, or None if already applied."""
-        done = self.applied() if done is None else done
-        if any(s == stamp for s, _ in done):
-            return None
-        if done and stamp < done[-1][0]:
-            raise ValueError(f"run {stamp} is older than the last applied run {done[-1][0]}")
-        incoming = latest_per_url(rows)
-        merged = incoming if not done else merge_current(self.spark.read.parquet(done[-1][1]), incoming)
-        folder = f"{self.root}/v-{stamp}-{uuid.uuid4().hex[:8]}"
-        merged.select(*CURRENT_COLUMNS).write.parquet(folder)
-        self.spark.createDataFrame([(stamp, folder)], "stamp string, folder string").coalesce(1) \
-            .write.mode("append").parquet(self._log_path())
-        return folder
+    """The newest observation of every listing URL, in the catalog table ``table``."""
+
+    def __init__(self, spark: SparkSession, table: str, buckets: int = BUCKETS) -> None:
+        self.spark, self.table, self.buckets = spark, table, buckets
+        create_partitioned_table(spark, table, CURRENT_SCHEMA, ["bucket"])
+        create_table_if_absent(spark, f"{table}_runs", T.StructType([T.StructField("stamp", T.StringType())]))
+
+    def applied(self) -> list[str]:
+        """The stamps of all merged runs, oldest first."""
+        return sorted({r["stamp"] for r in self.spark.table(f"{self.table}_runs").collect()})
+
+    def current(self) -> DataFrame:
+        return self.spark.table(self.table).select(*CURRENT_COLUMNS)
+
+    def _bucket(self) -> Column:
+        return F.pmod(F.xxhash64("listing_url"), F.lit(self.buckets)).cast("string")
+
+    def merge(self, incoming: DataFrame) -> None:
+        """Merge observations (one row per URL) into the buckets that they fall into."""
+        touched = sorted(r[0] for r in incoming.select(self._bucket()).distinct().collect())
+        if touched:
+            held = self.spark.table(self.table).filter(F.col("bucket").isin(touched))
+            merged = merge_current(held, incoming).withColumn("bucket", self._bucket())
+            replace_partitions(merged, self.table, ["bucket"], [(bucket,) for bucket in touched])
 
     def apply_all(self, rows: DataFrame) -> DataFrame:
-        """Apply every run of ``rows`` not yet applied, oldest first; returns the current table."""
-        stamped = rows.withColumn("_stamp", F.coalesce(run_stamp(F.col("source_file")), F.lit("00000000")))
-        stamps = sorted(r["_stamp"] for r in stamped.select("_stamp").distinct().collect())
-        done = self.applied()
+        """Merge every run of ``rows`` not yet applied, oldest first; returns the current table.
+
+        ``rows`` is read once: each waiting run's newest observations are stored before the first merge.
+        """
+        stamped = rows.withColumn("stamp", F.coalesce(run_stamp(F.col("source_file")), F.lit(_NO_RUN)))
+        waiting = stamped.filter(~F.col("stamp").isin(self.applied()))
+        folder = f"{fresh_dir(self.spark, 'waiting-runs')}/rows"
+        newest = latest_per_url(waiting, "stamp")
+        # Runs without any listing URL leave no rows but count as applied, so their stamps are kept apart.
+        stamps = sorted(r[0] for r in waiting.select("stamp").distinct().collect())
+        newest.write.partitionBy("stamp").parquet(folder)
+        landed = self.spark.read.schema(T.StructType([*CURRENT_SCHEMA.fields[:-1], T.StructField("stamp", T.StringType())])
+                                        ).parquet(folder)
         for stamp in stamps:
-            if any(s == stamp for s, _ in done):
-                continue
-            folder = self.apply_run(stamped.filter(F.col("_stamp") == stamp).drop("_stamp"), stamp, done)
-            done = done + [(stamp, folder)]
+            self.merge(landed.filter(F.col("stamp") == stamp).drop("stamp"))
+            append_table(self.spark.createDataFrame([(stamp,)], "stamp string").coalesce(1), f"{self.table}_runs")
         return self.current()
 
 
 def current_listings_upsert(spark: SparkSession, folder: str) -> DataFrame:
     """Current listings per URL after merging every landed run, oldest first, into a stored table."""
     rows = tagged(read_raw(spark, folder, "rent"), read_raw(spark, folder, "sale"))
-    return CurrentListings(spark, fresh_dir(spark, "current-listings")).apply_all(rows)
+    return CurrentListings(spark, f"{_fresh_database(spark, 'current')}.current_listings").apply_all(rows)

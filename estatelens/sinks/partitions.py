@@ -42,13 +42,14 @@ def replace_partitions(df: DataFrame, table: str, keys: Sequence[str],
     folder = f"{fresh_dir(spark, table)}/rows"
     # Gathers the rows of a partition into few files, several tasks sharing a large one.
     df.hint("rebalance", *keys).write.partitionBy(*keys).parquet(folder)
+    known = set(partition_values(spark, table))
     for values in partitions:
         place = f"{folder}/" + "/".join(f"{key}={value}" for key, value in zip(keys, values))
         fs, path = _fs(spark, place)
         fs.mkdirs(path)
         named = ", ".join(f"`{key}` = {_literal(value)}" for key, value in zip(keys, values))
-        spark.sql(f"ALTER TABLE {_quote(table)} ADD IF NOT EXISTS PARTITION ({named}) LOCATION '{place}'")
-        spark.sql(f"ALTER TABLE {_quote(table)} PARTITION ({named}) SET LOCATION '{place}'")
+        change = "PARTITION ({}) SET LOCATION" if tuple(map(str, values)) in known else "ADD PARTITION ({}) LOCATION"
+        spark.sql(f"ALTER TABLE {_quote(table)} {change.format(named)} '{place}'")
     spark.sql(f"REFRESH TABLE {_quote(table)}")
 
 

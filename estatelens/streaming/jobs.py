@@ -7,7 +7,8 @@ stopped job resumes from its checkpoint with nothing lost or repeated:
 
 * row-wise jobs write through Spark's file sink, whose commit log makes
   every batch appear exactly once;
-* aggregating jobs emit changed keys each batch (update mode) into an
+* windows of event time are emitted once, when they close, also through the file sink;
+* other aggregating jobs emit changed keys each batch (update mode) into an
   append-only log of (batch, key, value); a key's current value is the one
   from its latest batch, and since a replayed batch emits the same values,
   reading the log this way is exactly-once too.
@@ -15,6 +16,7 @@ stopped job resumes from its checkpoint with nothing lost or repeated:
 
 from __future__ import annotations
 
+import datetime as dt
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -30,6 +32,7 @@ from estatelens.schemas import CRAWLED_PAGE_SCHEMA, RAW_SCHEMA, SCRAPED_COLUMNS
 from estatelens.session import ship_library
 
 DETAIL_MARKER = "/property/"
+END_OF_STREAM = dt.datetime(9999, 12, 30)
 
 
 def landing_stream(spark: SparkSession, folder: str, schema: T.StructType, files_per_batch: int = 1) -> DataFrame:
@@ -116,27 +119,41 @@ def _daily_windows(spark: SparkSession, rent_landing: str, sale_landing: str, la
     return windowed.select("listing_type", F.to_date(F.col("window.start")).alias("day"), "rows", "late_rows")
 
 
-def daily_scrape_counts_stream(spark: SparkSession, rent_landing: str, sale_landing: str, log_dir: str,
-                               checkpoint: str, lateness: str = "3650 days", files_per_batch: int = 1,
-                               closed_dir: str | None = None) -> DataFrame:
-    """Rows scraped per calendar day and feed by event time, with the late ones among them.
+def longest_delay(rows: DataFrame) -> dt.timedelta:
+    """How far a landed row has ever lain behind the newest row of its feed, when runs land in date order.
+
+    ``rows`` holds landed rows with listing_type and run_date. Rows of one run may land in any order.
+    """
+    runs = rows.groupBy("listing_type", "run_date").agg(F.min("scraped_at").alias("oldest"), F.max("scraped_at").alias("newest"))
+    seen = F.max("newest").over(Window.partitionBy("listing_type").orderBy("run_date"))
+    seconds = runs.select((F.unix_micros(seen) - F.unix_micros("oldest")).alias("delay")).agg(F.max("delay")).first()[0]
+    return dt.timedelta(microseconds=seconds or 0)
+
+
+def end_landing(spark: SparkSession, folder: str) -> None:
+    """Tell the event-time jobs that a landing folder is complete, so that they close all open windows.
+
+    The mark is a row without values from the far future, whose own window never closes.
+    """
+    mark = spark.createDataFrame([(None,) * (len(RAW_SCHEMA) - 1) + (END_OF_STREAM,)], RAW_SCHEMA)
+    mark.coalesce(1).write.mode("append").parquet(folder)
+
+
+def daily_scrape_counts_stream(spark: SparkSession, rent_landing: str, sale_landing: str, out_dir: str, checkpoint: str,
+                               lateness: dt.timedelta, files_per_batch: int = 1) -> DataFrame:
+    """Rows scraped per calendar day and feed by event time, with the late ones among them; returns all closed days.
 
     Event time is ``scraped_at``; in a UTC session day windows fall on the
-    stored wall-clock midnights. The watermark delay bounds window state and
-    must exceed how far behind the newest row seen a landing can still bring
-    a row; rows arriving later than that would be dropped. Running counts go
-    to an update log (read back as the result). With ``closed_dir``, a second
-    query emits each day exactly once, when the watermark closes its window,
-    through the file sink.
+    stored wall-clock midnights. Each day's count is emitted once, when both
+    feeds have come ``lateness`` beyond its end. A row further behind than
+    that would be dropped, so take at least the :func:`longest_delay` seen.
+    After :func:`end_landing` for both feeds, the next call closes the rest.
     """
-    days = _daily_windows(spark, rent_landing, sale_landing, lateness, files_per_batch)
-    _run(days.writeStream.outputMode("update").foreachBatch(_append_log(log_dir)), checkpoint)
-    if closed_dir is not None:
-        closed = _daily_windows(spark, rent_landing, sale_landing, lateness, files_per_batch)
-        _run(closed.writeStream.outputMode("append").format("parquet").option("path", closed_dir),
-             f"{checkpoint}-closed")
-    return latest_per_key(spark.read.parquet(log_dir), ["listing_type", "day"]).select(
-        "listing_type", "day", "rows", "late_rows")
+    # Rounded up, as intervals are given in whole seconds here.
+    days = _daily_windows(spark, rent_landing, sale_landing, f"{int(lateness.total_seconds()) + 1} seconds",
+                          files_per_batch)
+    _run(days.writeStream.outputMode("append").format("parquet").option("path", out_dir), checkpoint)
+    return spark.read.schema(days.schema).parquet(out_dir)
 
 
 def dedupe_by_url_stream(spark: SparkSession, rent_landing: str, sale_landing: str, log_dir: str, checkpoint: str,

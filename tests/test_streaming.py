@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import uuid
 
 from pyspark.sql import Window
 from pyspark.sql import functions as F
@@ -12,6 +13,8 @@ from estatelens.operators.extract import page_records
 from estatelens.operators.history import earliest_per_url, latest_per_url, tagged
 from estatelens.operators.staging import quarantined_listings, stage_listings
 from estatelens.plans.upsert import CurrentListings
+from estatelens.schemas import RAW_COLUMNS
+from estatelens.sinks.tables import ensure_database
 from estatelens.streaming import jobs
 from estatelens.tables import read_raw, read_table
 from frames import assert_same_bag, rows_of_spark
@@ -82,7 +85,7 @@ def _finish(landings, upto):
             part.coalesce(1).write.mode("append").parquet(path)
 
 
-def test_counts_daily_and_dedupe_streams_resume(spark, data_root, scratch_dir):
+def test_counts_and_dedupe_streams_resume(spark, data_root, scratch_dir):
     folder = f"{data_root}/odd"
     rules = load_rules(read_table(spark, folder, "area_rules"), "lga")
     landings = _two_landings(spark, folder, scratch_dir, 2)
@@ -90,11 +93,9 @@ def test_counts_daily_and_dedupe_streams_resume(spark, data_root, scratch_dir):
     def d(name):
         return os.path.join(scratch_dir, name)
     jobs.listing_counts_stream(spark, rent, sale, rules, d("counts"), d("ck1"))
-    jobs.daily_scrape_counts_stream(spark, rent, sale, d("daily"), d("ck2"))
     jobs.dedupe_by_url_stream(spark, rent, sale, d("dedupe"), d("ck3"))
     _finish(landings, 2)
     counts = jobs.listing_counts_stream(spark, rent, sale, rules, d("counts"), d("ck1"))
-    daily = jobs.daily_scrape_counts_stream(spark, rent, sale, d("daily"), d("ck2"))
     firsts = jobs.dedupe_by_url_stream(spark, rent, sale, d("dedupe"), d("ck3"))
 
     raw_rent, raw_sale = read_raw(spark, folder, "rent"), read_raw(spark, folder, "sale")
@@ -103,42 +104,59 @@ def test_counts_daily_and_dedupe_streams_resume(spark, data_root, scratch_dir):
     assert_same_bag(rows_of_spark(counts), rows_of_spark(want_counts))
 
     rows = tagged(raw_rent, raw_sale)
-    want_daily = rows.groupBy("listing_type", F.to_date("scraped_at").alias("day")).agg(
-        F.count(F.lit(1)).alias("rows"), F.count_if(F.col("run_date") > F.to_date("scraped_at")).alias("late_rows"))
-    assert_same_bag(rows_of_spark(daily), rows_of_spark(want_daily))
     assert_same_bag(rows_of_spark(firsts), rows_of_spark(earliest_per_url(rows)))
 
 
-def test_upsert_resumes_and_equals_all_at_once(spark, data_root, scratch_dir):
-    folder = f"{data_root}/odd"
-    rows = tagged(read_raw(spark, folder, "rent"), read_raw(spark, folder, "sale"))
-    store = CurrentListings(spark, os.path.join(scratch_dir, "current"))
-    stamps = sorted(r.s for r in rows.select(F.date_format("run_date", "yyyyMMdd").alias("s")).distinct().collect()
-                    if r.s)
-    for stamp in stamps[:3]:
-        store.apply_run(rows.filter(F.date_format("run_date", "yyyyMMdd") == stamp), stamp)
-    assert store.apply_run(rows.filter(F.date_format("run_date", "yyyyMMdd") == stamps[0]), stamps[0]) is None
-    resumed = CurrentListings(spark, os.path.join(scratch_dir, "current")).apply_all(rows)
-    assert [s for s, _ in store.applied()] == stamps
+def test_upsert_resumes_and_equals_all_at_once(spark, data_root):
+    rows = tagged(read_raw(spark, f"{data_root}/odd", "rent"), read_raw(spark, f"{data_root}/odd", "sale"))
+    database = f"upsert_{uuid.uuid4().hex[:8]}"
+    ensure_database(spark, database)
+    store = CurrentListings(spark, f"{database}.current_listings", buckets=5)
+    days = sorted(r[0] for r in rows.select("run_date").distinct().collect())
+    store.apply_all(rows.filter(F.col("run_date") <= days[2]))
+    assert store.applied() == [f"{day:%Y%m%d}" for day in days[:3]]
+    resumed = CurrentListings(spark, f"{database}.current_listings", buckets=5).apply_all(rows)
+    assert store.applied() == [f"{day:%Y%m%d}" for day in days]
     want = latest_per_url(rows)
     assert_same_bag(rows_of_spark(resumed), rows_of_spark(want.select(*resumed.columns)))
-
-
-def test_daily_windows_close_once_in_order(spark, data_root, scratch_dir):
-    """Landed in time order, days close as the stream advances and each closed day is final."""
+    files = set(store.current().inputFiles())
+    assert set(store.apply_all(rows).inputFiles()) == files  # applied runs write nothing
+    # A run of one listing rewrites one bucket; merging it again, as after a stop, changes nothing.
+    url = want.select("listing_url").first()[0]
+    one = latest_per_url(rows.filter(F.col("listing_url") == url))
+    for _ in range(2):
+        store.merge(one)
+        kept = files & set(store.current().inputFiles())
+        assert 0 < len(kept) < len(files) and store.current().count() == want.count()
+
+
+def test_each_day_closes_once_and_the_last_ones_at_the_end(spark, data_root, scratch_dir):
     folder = f"{data_root}/odd"
-    landings = _two_landings(spark, folder, scratch_dir, FILES)
-    (_, rent), (_, sale) = landings
-    closed_dir = os.path.join(scratch_dir, "closed")
-    final = jobs.daily_scrape_counts_stream(spark, rent, sale, os.path.join(scratch_dir, "log"),
-                                            os.path.join(scratch_dir, "ck"), lateness="2 days",
-                                            closed_dir=closed_dir)
-    closed = rows_of_spark(spark.read.parquet(closed_dir).select(*final.columns))
-    assert closed, "some days should have closed"
-    assert len(set(closed)) == len(closed)
-    final_rows = set(rows_of_spark(final))
-    assert set(closed) <= final_rows
-    rows = tagged(read_raw(spark, folder, "rent"), read_raw(spark, folder, "sale"))
+    rows = tagged(read_raw(spark, folder, "rent"), read_raw(spark, folder, "sale")).cache()
+    lateness = jobs.longest_delay(rows)
+    assert lateness.days >= 31  # late rows come with the run after their own
+    days = sorted(r[0] for r in rows.select("run_date").distinct().collect())
+    landings = [f"{scratch_dir}/{feed}" for feed in ("rent", "sale")]
+
+    def land(some_days):
+        for day in some_days:
+            for landing in landings:
+                rows.filter((F.col("listing_type") == landing.rsplit("/", 1)[1]) & (F.col("run_date") == day)).select(
+                    *RAW_COLUMNS).write.mode("append").parquet(landing)
+
+    def counted():
+        return rows_of_spark(jobs.daily_scrape_counts_stream(
+            spark, *landings, f"{scratch_dir}/days", f"{scratch_dir}/checkpoint", lateness, files_per_batch=3))
+
+    land(days[:9])
+    early = counted()
+    land(days[9:])
+    late = counted()
+    for landing in landings:
+        jobs.end_landing(spark, landing)
+    final = counted()
+    assert 0 < len(early) < len(late) < len(final) and set(early) < set(late) < set(final)
     want = rows.groupBy("listing_type", F.to_date("scraped_at").alias("day")).agg(
         F.count(F.lit(1)).alias("rows"), F.count_if(F.col("run_date") > F.to_date("scraped_at")).alias("late_rows"))
-    assert_same_bag(rows_of_spark(final), rows_of_spark(want))
+    assert_same_bag(final, rows_of_spark(want))
+    assert_same_bag(counted(), final)
