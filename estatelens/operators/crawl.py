@@ -22,6 +22,8 @@ from estatelens.session import ship_library, spread_for_python, work_root
 DEFAULT_CHUNK_SIZE = 20
 # Largest manifest, in rows, joined to the page store by broadcast.
 MANIFEST_BROADCAST_ROWS = 2_000_000
+# Bits of the table that tells wanted pages from others; 2**28 bits are 32 MB.
+URL_SLOTS = 1 << 28
 
 
 def _page_count(requests: DataFrame) -> Column:
@@ -71,6 +73,23 @@ def _sized(manifest: DataFrame, rows: int | None) -> DataFrame:
     return F.broadcast(manifest) if rows is not None and rows <= MANIFEST_BROADCAST_ROWS else manifest
 
 
+def pages_likely_among(pages: DataFrame, urls: DataFrame) -> DataFrame:
+    """The pages whose ``url`` is in the column ``url`` of ``urls``, and a few others.
+
+    The html is tested where it is stored and never moves. The wanted URLs
+    are hashed into a table of ``URL_SLOTS`` bits, whose size, and so that of
+    its broadcast, does not grow with their number. The more there are, the
+    more other pages pass, so join the results with ``urls`` afterwards.
+    """
+    slot = F.pmod(F.xxhash64("url"), F.lit(URL_SLOTS)) + 1
+    bits = urls.select(slot.alias("slot")).groupBy(F.bitmap_bucket_number("slot").alias("bucket")).agg(
+        F.bitmap_construct_agg(F.bitmap_bit_position("slot")).alias("bits"))
+    position = F.bitmap_bit_position(slot)
+    byte = F.substring("bits", (position / 8).cast("int") + 1, F.lit(1))
+    is_set = F.getbit(F.conv(F.hex(byte), 16, 10).cast("long"), (position % 8).cast("int")) == 1
+    return pages.join(F.broadcast(bits), (F.col("bucket") == F.bitmap_bucket_number(slot)) & is_set, "left_semi")
+
+
 def is_fetched_well() -> Column:
     return F.col("status_code").isNotNull() & (F.col("status_code") < 400) & F.col("html").isNotNull()
 
@@ -139,10 +158,8 @@ def requested_links(requests: DataFrame, pages: DataFrame, keep: tuple[str, ...]
     spark = pages.sparkSession
     ship_library(spark)
     manifest = requested_pages(requests)
-    size = manifest_rows(requests)
-    wanted = manifest.select("url").distinct()
     stored = pages.filter(is_fetched_well()).select("url", "html")
-    parsed = spread_for_python(stored.join(_sized(wanted, size), "url", "left_semi"), basis=stored).select(
+    parsed = spread_for_python(pages_likely_among(stored, manifest.select("url")), basis=stored).select(
         "url", card_hrefs(F.col("html")).alias("hrefs"))
     joined = manifest.join(parsed, "url")
     carded = joined.select("request_id", "page", "base_url", *keep, F.posexplode("hrefs").alias("pos0", "href"))
@@ -166,13 +183,15 @@ def resolve_detail_pages(links: DataFrame, pages: DataFrame,
     The links are materialised (small records) and counted. Under
     ``broadcast_rows`` the page store streams through a broadcast of the
     links, so no html is shuffled; links without a stored page are added by
-    an anti-join on URLs alone. Above it, an ordinary shuffle join is used.
+    an anti-join on URLs alone. Above it, the linked pages are shuffled to
+    their links, each once, and no others.
     """
     work_root(links.sparkSession)
     links = links.checkpoint()
     stored = pages.select(F.col("url").alias("detail_url"), "status_code", "html")
     if links.count() > broadcast_rows:
-        return links.join(stored, "detail_url", "left").select(*_RESOLVED)
+        linked = pages_likely_among(pages, links.select(F.col("detail_url").alias("url")))
+        return links.join(linked.withColumnRenamed("url", "detail_url"), "detail_url", "left").select(*_RESOLVED)
     matched = stored.join(F.broadcast(links), "detail_url").select(*_RESOLVED)
     unmatched = links.join(stored.select("detail_url"), "detail_url", "left_anti").select(
         "request_id", "page", "pos", "detail_url", F.lit(None).cast("int").alias("status_code"),
@@ -193,9 +212,9 @@ def broken_detail_links(links: DataFrame, pages: DataFrame) -> DataFrame:
 def listing_records(links: DataFrame, pages: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """One 13-field record per link; links whose page cannot be read get ``N/A`` markers.
 
-    Only linked pages are parsed, so the work follows the links, not the store.
+    Linked pages are parsed where they are stored, and only their records are joined with the links.
     """
-    linked = pages.join(links.select(F.col("detail_url").alias("url")).distinct(), "url", "left_semi")
+    linked = pages_likely_among(pages, links.select(F.col("detail_url").alias("url")))
     records = page_records(linked).withColumnRenamed("url", "detail_url").withColumn("_found", F.lit(True))
     joined = links.join(records, "detail_url", "left")
     found = F.col("_found").isNotNull()

@@ -7,11 +7,13 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
+from estatelens import session
 from estatelens.functions.html import card_links, listing_fields
 from estatelens.operators import crawl, extract
 from estatelens.plans import crawl as crawl_plans
 from estatelens.plans import crawl_sql
 from estatelens.schemas import CRAWL_REQUEST_SCHEMA, CRAWLED_PAGE_SCHEMA
+from estatelens.tables import read_table
 from frames import assert_same_bag, duck_connection, rows_of_duck, rows_of_spark
 
 SQL_QUERIES = ["page_manifest", "page_chunks", "skip_failed_pages", "crawl_health_report", "missing_index_pages"]
@@ -191,3 +193,48 @@ def test_resolve_paths_agree(spark, data_root, dataset):
     assert_same_bag(rows_of_spark(broadcast), rows_of_spark(plain))
     assert_same_bag(rows_of_spark(shuffled), rows_of_spark(plain))
     assert broadcast.count() == links.count()
+
+
+def test_no_html_moves_however_many_links(spark, data_root, monkeypatch):
+    monkeypatch.setattr(session, "SPREAD_BYTES", -1)  # as for a large page table
+    folder = f"{data_root}/odd"
+    requests, pages = read_table(spark, folder, "crawl_requests"), read_table(spark, folder, "crawled_pages")
+    expected = rows_of_spark(crawl.listing_records(crawl.extract_detail_links(requests, pages), pages))
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        for slots in (crawl.URL_SLOTS, 40):  # with few slots most pages pass the first test, as with very many links
+            monkeypatch.setattr(crawl, "URL_SLOTS", slots)
+            records = crawl.listing_records(crawl.extract_detail_links(requests, pages), pages)
+            plan = records._jdf.queryExecution().executedPlan().toString()
+            moved = [line for line in plan.splitlines() if "Exchange" in line]
+            details = records._jdf.queryExecution().explainString(
+                spark._jvm.org.apache.spark.sql.execution.ExplainMode.fromString("formatted"))
+            inputs = [part for part in details.split("\n\n") if "Exchange" in part.split("\n")[0]]
+            assert moved and inputs and not any("html#" in part for part in inputs)
+            assert_same_bag(rows_of_spark(records), expected)
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
+def test_repeated_and_broken_links_of_hand_made_pages(spark):
+    def card(number):
+        return (f'<div class="row property-list"><div class="description hidden-xs"><a href="/agent/1">agent</a>'
+                f'<a href="/property/{number}/x">x</a></div></div>')
+
+    site = "http://a.example"
+    day, before = dt.date(2026, 1, 31), dt.date(2025, 12, 31)
+    requests = spark.createDataFrame(
+        [(1, site, "for_rent", "lagos", 1, 3, "a.csv", day), (2, site, "for_rent", "lagos", 1, 1, "b.csv", day),
+         (3, site, "for_sale", "lagos", 1, 1, "c.csv", before)], CRAWL_REQUEST_SCHEMA)
+    pages = spark.createDataFrame(
+        [(f"{site}/for_rent/lagos?page=1", 200, card(1) + card(1) + card(2)), (f"{site}/for_rent/lagos?page=2", 200, card(1) + card(3)),
+         (f"{site}/for_rent/lagos?page=3", 500, card(3)), (f"{site}/for_sale/lagos?page=1", 200, card(4) + card(4)),
+         (f"{site}/property/1/x", 200, "<p>one</p>"), (f"{site}/property/2/x", 404, "<p>gone</p>"),
+         (f"{site}/property/3/x", None, None)], "url string, status_code int, html string")
+    repeated = crawl.repeated_card_links(requests, pages)
+    assert [tuple(r) for r in repeated.collect()] == [(f"{site}/property/1/x", 3, 2)]
+    assert [tuple(r) for r in crawl.repeated_card_links(requests, pages, "2025-12-31").collect()] == [
+        (f"{site}/property/4/x", 2, 1)]
+    broken = crawl.broken_detail_links(crawl.extract_detail_links(requests, pages), pages)
+    assert sorted((r["request_id"], r["page"], r["pos"], r["detail_url"][-3], r["status_code"]) for r in broken.collect()) == [
+        (1, 1, 3, "2", 404), (1, 2, 2, "3", None), (2, 1, 3, "2", 404), (3, 1, 1, "4", None), (3, 1, 2, "4", None)]
