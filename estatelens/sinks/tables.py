@@ -34,25 +34,50 @@ def _version_dir(spark: SparkSession, table: str) -> str:
     return f"{work_root(spark)}/tables/{table}/v-{uuid.uuid4().hex}"
 
 
+def _create(spark: SparkSession, table: str, schema: T.StructType, fmt: str, folder: str) -> None:
+    columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)
+    spark.sql(f"CREATE TABLE {_quote(table)} ({columns}) USING {fmt} LOCATION '{folder}'")
+
+
+def _rename(spark: SparkSession, table: str, name: str) -> None:
+    spark.sql(f"ALTER TABLE {_quote(table)} RENAME TO {_quote(name)}")
+
+
+def _swap_in(spark: SparkSession, table: str, schema: T.StructType, fmt: str, folder: str) -> None:
+    """Put a table with other columns in the place of ``table``, which stays readable if that fails."""
+    entering, leaving = f"{table}__entering", f"{table}__leaving"
+    if table_exists(spark, leaving) and not table_exists(spark, table):
+        _rename(spark, leaving, table)  # an earlier job was killed between the two steps below
+    for left_over in (entering, leaving):
+        spark.sql(f"DROP TABLE IF EXISTS {_quote(left_over)}")
+    _create(spark, entering, schema, fmt, folder)
+    _rename(spark, table, leaving)
+    try:
+        _rename(spark, entering, table)
+    except Exception:
+        _rename(spark, leaving, table)
+        raise
+    spark.sql(f"DROP TABLE {_quote(leaving)}")
+
+
 def replace_table(df: DataFrame, table: str, fmt: str = "parquet") -> str:
     """Replace a table's rows and columns with those of ``df``. Returns the new data folder.
 
     With unchanged columns, the catalog entry moves to the new rows in one
-    step. With other columns, the entry is dropped and made anew; the earlier
-    rows stay in their folder.
+    step. With other columns, a new entry is prepared and takes the old one's
+    name; a failure before that is done leaves the old table in place.
     """
     spark = df.sparkSession
     folder = _version_dir(spark, table)
     df.write.format(fmt).mode("errorifexists").save(folder)
     columns = [(f.name, f.dataType) for f in df.schema.fields]
-    known = [(f.name, f.dataType) for f in spark.table(table).schema.fields] if table_exists(spark, table) else None
-    if known == columns:
+    if not table_exists(spark, table) and not table_exists(spark, f"{table}__leaving"):
+        _create(spark, table, df.schema, fmt, folder)
+    elif table_exists(spark, table) and columns == [(f.name, f.dataType) for f in spark.table(table).schema.fields]:
         spark.sql(f"ALTER TABLE {_quote(table)} SET LOCATION '{folder}'")
         spark.sql(f"REFRESH TABLE {_quote(table)}")
     else:
-        spark.sql(f"DROP TABLE IF EXISTS {_quote(table)}")
-        ddl = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in df.schema.fields)
-        spark.sql(f"CREATE TABLE {_quote(table)} ({ddl}) USING {fmt} LOCATION '{folder}'")
+        _swap_in(spark, table, df.schema, fmt, folder)
     return folder
 
 

@@ -10,6 +10,7 @@ from pyspark.sql import types as T
 
 from estatelens.plans import io
 from estatelens.schemas import CRAWL_REQUEST_SCHEMA, RAW_SCHEMA, SCRAPED_COLUMNS, SCRAPED_SCHEMA
+from estatelens.sinks import tables
 from estatelens.sinks.files import write_named_csv
 from estatelens.sinks.tables import append_table, create_table_if_absent, ensure_database, replace_table
 from estatelens.sources import loaders, schema_file
@@ -243,3 +244,34 @@ def test_replacing_keeps_new_columns_and_appending_matches_names(spark):
         append_table(spark.createDataFrame([("p",)], "a string"), "column_case.t")
     replace_table(spark.createDataFrame([("x", "y", 1)], "a string, b string, c int"), "column_case.t")
     assert [tuple(r) for r in spark.table("column_case.t").collect()] == [("x", "y", 1)]
+
+
+def test_a_failed_change_of_columns_keeps_the_old_table(spark, monkeypatch):
+    ensure_database(spark, "swap_case")
+    table, old, new = "swap_case.prices", spark.range(3), spark.range(2).selectExpr("id AS a", "'x' AS b")
+    tables.replace_table(old, table)
+    rename = tables._rename
+
+    def killed(*_):
+        raise KeyboardInterrupt
+
+    def refused(session, name, to):
+        if name.endswith("__entering"):
+            raise RuntimeError("refused")
+        rename(session, name, to)
+
+    with monkeypatch.context() as patch:
+        for step, error in (("_create", KeyboardInterrupt), ("_rename", KeyboardInterrupt)):
+            patch.setattr(tables, step, killed)
+            with pytest.raises(error):
+                tables.replace_table(new, table)
+            patch.undo()
+            assert spark.table(table).count() == 3
+        patch.setattr(tables, "_rename", refused)
+        with pytest.raises(RuntimeError):
+            tables.replace_table(new, table)
+        assert spark.table(table).columns == ["id"]
+    rename(spark, table, f"{table}__leaving")  # as after a job killed between two steps
+    tables.replace_table(new, table)
+    assert spark.table(table).columns == ["a", "b"]
+    assert [t.name for t in spark.catalog.listTables("swap_case")] == ["prices"]
