@@ -72,10 +72,12 @@ _FURNITURE_NAMES = frozenset(
     "toolbar widget".split())
 _ARTICLE_NAMES = frozenset("article content entry main post story".split())
 
+# The inside of a tag. As in browsers, quotes only count after an equals sign; stray ones end nothing.
+_ATTRIBUTES = r"""(?:=\s*+(?:"[^"]*"|'[^']*')|[^>])*+"""
 _TOKEN = re.compile(
-    r"""<!--.*?(?:-->|\Z)|<svg(?=[\s/>])(?:[^>"']|"[^"]*"|'[^']*')*+(?<=/)>"""
-    rf"|<({_UNSEEN})(?=[\s/>])[^>]*>.*?(?:</\1\s*>|\Z)"
-    r"""|<(/?)([a-z][^\s/>]*)((?:[^>"']|"[^"]*"|'[^']*')*+)>|<[!?][^>]*>""", re.IGNORECASE | re.DOTALL)
+    rf"<!--.*?(?:-->|\Z)|<svg(?=[\s/>]){_ATTRIBUTES}(?<=/)>"
+    rf"|<({_UNSEEN})(?=[\s/>]){_ATTRIBUTES}>.*?(?:</\1\s*>|\Z)"
+    rf"|<(/?)([a-z][^\s/>]*)({_ATTRIBUTES})>|<[!?][^>]*>", re.IGNORECASE | re.DOTALL)
 _NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.IGNORECASE)
 _NAME_PARTS = re.compile(r"[a-z0-9]+")
 
@@ -96,10 +98,11 @@ def _around_article(elements: list[tuple[str, int, bool, bool]], words: list[int
     ``elements`` are (tag, parent, article, furniture) with their own marks, and
     ``words`` counts the words directly in each; the first stands for the page.
     """
-    every, clear = list(words), list(words)  # words inside, and those of them in no furniture further in
+    # Words inside but for those of menus, footers and the like, and those of them in no furniture further in.
+    every, clear = list(words), list(words)
     for i in range(len(elements) - 1, 0, -1):
-        _, parent, _, furniture = elements[i]
-        every[parent] += every[i]
+        tag, parent, _, furniture = elements[i]
+        every[parent] += 0 if tag in _FIRM_TAGS else every[i]
         clear[parent] += 0 if furniture else clear[i]
     inside, firmly = [False], [False]
     for tag, parent, _, furniture in elements[1:]:
@@ -142,6 +145,7 @@ def text_blocks(html: str) -> list[tuple[str, int, float, bool, bool]]:
         linked.clear()
 
     at = 0
+    html += ">"  # ends a tag that the page breaks off in, which then holds no text
     for match in _TOKEN.finditer(html):
         if match.start() > at:
             parts.append(html[at:match.start()])
@@ -165,7 +169,7 @@ def text_blocks(html: str) -> list[tuple[str, int, float, bool, bool]]:
                 opened.pop()
             elements.append((tag, opened[-1], *_marks(tag, match[4])))
             opened.append(len(elements) - 1)
-    parts.append(html[at:])
+    parts.append(html[at:-1])
     close_block()
 
     held = [0] * len(elements)
@@ -210,7 +214,10 @@ def main_text(html: str | None, tree: tuple | float) -> str:
 
 
 def extract_main_text(pages: DataFrame, tree: tuple | float) -> DataFrame:
-    """(page_id, url, text, n_chars) of every row of ``pages`` (page_id, url, html); null html gives an empty text."""
+    """(page_id, url, text, n_chars) of every row of ``pages`` (page_id, url, html).
+
+    A null or empty html gives an empty text, and an empty table an empty result.
+    """
     ship_library(pages.sparkSession)
 
     def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -98,10 +98,14 @@ class WordwiseEncoder:
         self._words: dict[str, bytes] = {}
 
     def _whole(self, text: str) -> bytes:
-        return np.array(self._tokenizer.encode(text, add_special_tokens=False).ids, dtype="<u4").tobytes()
+        return self._ids(text).tobytes()
+
+    def _ids(self, text: str) -> np.ndarray:
+        # The fast variant leaves out the places of the tokens in the text.
+        return np.array(self._tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, dtype="<u4")
 
     def _learn(self, words: list[str]) -> None:
-        ids = np.array(self._tokenizer.encode(" " + " ".join(words), add_special_tokens=False).ids, dtype="<u4")
+        ids = self._ids(" " + " ".join(words))
         cuts = (np.flatnonzero(self._led_by_space[ids]) * 4).tolist()
         if len(cuts) != len(words):
             self._words.update((w, self._whole(" " + w)) for w in words)

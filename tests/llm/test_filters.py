@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import time
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -130,7 +132,7 @@ def test_main_text(spark):
     assert rows[1]["text"] == f"A & B {long} xy z Short."
     assert rows[2]["text"] == f"{long} Yes. {long}"
     assert rows[3]["text"] == rows[4]["text"] == "" and rows[1]["n_chars"] == len(rows[1]["text"])
-    assert pages.filter(F.lit(False)).count() == 0
+    assert main_text.extract_main_text(pages.filter(F.lit(False)), main_text.train_block_tree(spark)).count() == 0
 
 
 def test_main_text_behind_icons_and_inside_frames(spark):
@@ -146,3 +148,20 @@ def test_main_text_behind_icons_and_inside_frames(spark):
             assert main_text.main_text(f"<html>{start}{menu}{inner}{aside}{end}</html>", tree) == f"{long} {other}"
     comments = f"<div id=comments><p>{long}</p><p>{other}</p><p>{long}</p></div>"
     assert main_text.main_text(f"{menu}<p>{other}</p><p>{long}</p>{comments}", tree) == f"{other} {long}"
+
+
+def test_main_text_of_broken_markup(spark):
+    tree = main_text.train_block_tree(spark)
+    long, other = prose(5, 60), prose(6, 50)
+    for start in ("<p title='it's here'>", '<p><img alt="5" screen">', "<p data-x = 'a>b' y=\"c>d\">", "<p a=b'c>", "<p \">"):
+        assert main_text.main_text(f"{start}{long}</p><p>{other}</p>", tree) == f"{long} {other}"
+    assert main_text.main_text(f"<p>{long}</p><p>{other}<a hre", tree) == f"{long} {other}"
+    assert main_text.main_text(f"<p>{long} > 5 >", tree) == f"{long} > 5 >"
+    for words in (30, 60, 500):  # a long footer doesn't make an article in a form furniture
+        page = f"<form id=page><p>{other}</p></form><footer><p>{prose(9, words)}</p></footer>"
+        assert main_text.main_text(page, tree) == other
+    started = time.perf_counter()
+    for piece in ("<a ", "<p x='", "<svg ", "<script ", "<!-", "</", "<a b=\""):
+        main_text.main_text(piece * (1_000_000 // len(piece)), tree)
+        main_text.main_text(piece * (1_000_000 // len(piece)) + "<p>x</p>", tree)
+    assert time.perf_counter() - started < 14
