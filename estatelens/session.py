@@ -77,6 +77,8 @@ def fresh_dir(spark: SparkSession, label: str) -> str:
 
 
 _SHIPPED: set[int] = set()
+# Rows per Arrow batch in the library's Python functions. Rows may hold long texts, and a batch is held whole.
+ROWS_PER_BATCH = 512
 # Largest scan, in bytes as Spark estimates them, that is spread before a Python UDF.
 SPREAD_BYTES = 1 << 30
 
@@ -86,8 +88,12 @@ def ship_library(spark: SparkSession) -> None:
 
     Arrow UDFs run the package's helpers inside executors. Where the package
     is not installed on the executors, a zip of it is added to the context,
-    which Spark copies to every executor.
+    which Spark copies to every executor. The session's Arrow batches are
+    also limited to ``ROWS_PER_BATCH`` rows, as Spark counts rows, not bytes.
     """
+    batch_rows = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    if not 0 < int(spark.conf.get(batch_rows)) <= ROWS_PER_BATCH:
+        spark.conf.set(batch_rows, str(ROWS_PER_BATCH))
     context = spark.sparkContext
     if id(context) in _SHIPPED:
         return
