@@ -15,7 +15,9 @@ all documents and without listing all pairs of a group:
    compared with their shingle's best linked holder.
 4. What is left are shingles whose holders still lie in different groups.
    There, every pair of different groups is compared, so no link that could
-   merge two groups is missed. Pairs inside one group are never formed.
+   merge two groups is missed. Pairs inside one group are never formed, nor
+   are pairs whose sets differ in too many bits of a short parity sketch, so
+   many near copies that stay just under the threshold make few pairs.
 
 Each candidate pair passes a length filter, a positional filter (what can
 still be shared behind the common shingle) and a suffix filter (how far apart
@@ -26,6 +28,8 @@ verified once on the full sets.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
+from operator import add
 
 import numpy as np
 import pandas as pd
@@ -45,6 +49,8 @@ PERCENT = 85
 FREQUENCY_SLOTS = 1 << 18
 # Cells of the histogram that the suffix filter compares.
 PROFILE_CELLS = 256
+# 64-bit words of a set's parity sketch: bit i tells whether an odd number of its hashes fall into cell i.
+PARITY_WORDS = 8
 
 
 def shingle_set(text: str | None, words: int = SHINGLE_WORDS) -> np.ndarray:
@@ -52,6 +58,14 @@ def shingle_set(text: str | None, words: int = SHINGLE_WORDS) -> np.ndarray:
     return distinct(window_hashes(word_hashes((text or "").encode().lower()), words))
 
 
+def parity_sketch(hashes: np.ndarray) -> np.ndarray:
+    """PARITY_WORDS numbers; two sets' sketches differ in at most as many bits as the sets differ in hashes."""
+    bits = 64 * PARITY_WORDS
+    # The lowest byte of a hash already chose its profile cell.
+    cells = ((hashes >> np.uint64(8)) % np.uint64(bits)).astype(np.int64)
+    return np.packbits((np.bincount(cells, minlength=bits) & 1).astype(np.uint8)).view(np.int64)
+
+
 def _slots(hashes: np.ndarray) -> np.ndarray:
     return (hashes >> np.uint64(64 - FREQUENCY_SLOTS.bit_length() + 1)).astype(np.int64)
 
@@ -79,12 +93,12 @@ def shingle_frequencies(docs: DataFrame, words: int = SHINGLE_WORDS) -> np.ndarr
 
 
 def _prefixes(docs: DataFrame, frequencies: np.ndarray, words: int, percent: int) -> DataFrame:
-    """(doc_id, n, fingerprint, profile, prefix): the set's size, identity, histogram and rarest shingles."""
+    """(doc_id, n, fingerprint, profile, parity, prefix): a set's size, identity, two sketches and rarest shingles."""
     shared = docs.sparkSession.sparkContext.broadcast(frequencies)
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            sizes, prints, profiles, prefixes = [], [], [], []
+            sizes, prints, profiles, parities, prefixes = [], [], [], [], []
             for text in _texts(batch):
                 found = shingle_set(text, words)
                 n = len(found)
@@ -92,15 +106,17 @@ def _prefixes(docs: DataFrame, frequencies: np.ndarray, words: int, percent: int
                 prints.append(xxhash.xxh3_128_digest(found.tobytes()))
                 cells = np.bincount((found & np.uint64(PROFILE_CELLS - 1)).astype(np.int64), minlength=PROFILE_CELLS)
                 profiles.append(cells.astype(np.uint8).tobytes())
+                parities.append(parity_sketch(found))
                 rare_first = found[np.argsort(shared.value[_slots(found)], kind="stable")]
                 prefixes.append(rare_first[:n - -(-percent * n // 100) + 1].view(np.int64))
             yield pa.RecordBatch.from_arrays(
                 [batch.column("doc_id"), pa.array(sizes, pa.int64()), pa.array(prints, pa.binary()),
-                 pa.array(profiles, pa.binary()), pa.array(prefixes, pa.list_(pa.int64()))],
-                names=["doc_id", "n", "fingerprint", "profile", "prefix"])
+                 pa.array(profiles, pa.binary()), pa.array(parities, pa.list_(pa.int64())),
+                 pa.array(prefixes, pa.list_(pa.int64()))],
+                names=["doc_id", "n", "fingerprint", "profile", "parity", "prefix"])
 
     return docs.select("doc_id", "text").mapInArrow(
-        describe, "doc_id long, n long, fingerprint binary, profile binary, prefix array<long>")
+        describe, "doc_id long, n long, fingerprint binary, profile binary, parity array<long>, prefix array<long>")
 
 
 def _can_link(percent: int):
@@ -112,6 +128,14 @@ def _can_link(percent: int):
     return (100 * smaller >= percent * larger) & ((100 + percent) * behind >= percent * (F.col("n") + F.col("other_n")))
 
 
+def _alike_parity(percent: int):
+    """Whether the sketches leave it open that the sets of a pair reach the threshold."""
+    apart = reduce(add, [F.bit_count(F.col("parity")[i].bitwiseXOR(F.col("other_parity")[i]))
+                         for i in range(PARITY_WORDS)])
+    total = F.col("n") + F.col("other_n")
+    return (100 + percent) * (total - apart) >= 2 * percent * total
+
+
 def _suffix_filter(percent: int):
     @F.pandas_udf("boolean")
     def near(a: pd.Series, b: pd.Series, n: pd.Series, other_n: pd.Series) -> pd.Series:
@@ -182,16 +206,18 @@ def _ordered():
     return F.least("doc_id", "other").alias("a"), F.greatest("doc_id", "other").alias("b")
 
 
-def _remaining_pairs(placed: DataFrame, percent: int) -> DataFrame:
+def _remaining_pairs(placed: DataFrame, holders: DataFrame, percent: int) -> DataFrame:
     """All pairs of holders from different groups; the largest group of a shingle is never paired with itself."""
+    placed = placed.join(holders.select("doc_id", "parity"), "doc_id")
     sizes = placed.groupBy("shingle", "label").agg(F.count(F.lit(1)).alias("size"))
     main = sizes.groupBy("shingle").agg(F.max_by("label", F.struct("size", "label")).alias("main"))
     sides = placed.join(main, "shingle")
     few = sides.filter(F.col("label") != F.col("main"))
     other = placed.select("shingle", F.col("doc_id").alias("other"), F.col("n").alias("other_n"),
-                          F.col("at").alias("other_at"), F.col("label").alias("other_label"))
-    return few.join(other, "shingle").filter((F.col("label") != F.col("other_label")) & _can_link(percent)).select(
-        *_ordered())
+                          F.col("at").alias("other_at"), F.col("label").alias("other_label"),
+                          F.col("parity").alias("other_parity"))
+    return few.join(other, "shingle").filter(
+        (F.col("label") != F.col("other_label")) & _can_link(percent) & _alike_parity(percent)).select(*_ordered())
 
 
 def near_duplicate_groups(docs: DataFrame, words: int = SHINGLE_WORDS, percent: int = PERCENT) -> DataFrame:
@@ -228,7 +254,7 @@ def near_duplicate_groups(docs: DataFrame, words: int = SHINGLE_WORDS, percent:
     placed = _split_holders(postings, connected_labels(links))
     links = links.unionByName(_verified(_hub_pairs(placed, links, percent), holders, docs, words, percent))
     placed = _split_holders(placed.drop("label"), connected_labels(links))
-    links = links.unionByName(_verified(_remaining_pairs(placed, percent), holders, docs, words, percent))
+    links = links.unionByName(_verified(_remaining_pairs(placed, holders, percent), holders, docs, words, percent))
 
     labels = connected_labels(links).withColumnRenamed("doc_id", "first_id")
     return members.join(labels, "first_id", "left").select(

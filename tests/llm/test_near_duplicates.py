@@ -4,8 +4,10 @@ from __future__ import annotations
 
 import random
 
+import numpy as np
+
 from estatelens.llm.components import connected_labels
-from estatelens.llm.jaccard import drop_near_duplicates, near_duplicate_groups
+from estatelens.llm.jaccard import drop_near_duplicates, near_duplicate_groups, parity_sketch
 from frames_of_text import documents, prose
 
 
@@ -39,6 +41,31 @@ def test_groups_equal_a_comparison_of_all_pairs(spark):
     assert found == _brute_force(texts)
 
 
+def test_copies_just_under_the_threshold_stay_apart(spark):
+    change = random.Random(2)
+    common = prose(7, 100).split()
+    texts: dict[int, str | None] = {}
+    for _ in range(60):  # each copy has its own changes, so most pairs share 75 to 90 % of their shingles
+        copy = list(common)
+        for place in change.sample(range(2, 98), change.randint(1, 3)):
+            copy[place] = prose(change.random(), 1)
+        texts[len(texts)] = " ".join(copy)
+    found = {r["doc_id"]: (r["n_shingles"], r["component_id"]) for r in near_duplicate_groups(
+        documents(spark, texts)).collect()}
+    expected = _brute_force(texts)
+    assert len({group for _, group in expected.values()}) > 1
+    assert found == expected
+
+
+def test_parity_sketches_differ_no_more_than_their_sets():
+    change = np.random.default_rng(3)
+    for size in (0, 1, 50, 3000):
+        a = np.unique(change.integers(0, 1 << 63, size, dtype=np.uint64))
+        b = np.union1d(a[size // 10:], change.integers(0, 1 << 63, size // 20, dtype=np.uint64))
+        bits = sum(int(x).bit_count() for x in (parity_sketch(a) ^ parity_sketch(b)).view(np.uint64))
+        assert bits <= len(np.setxor1d(a, b))
+
+
 def test_one_document_of_each_group_stays(spark):
     text = prose(5, 50)
     docs = documents(spark, {7: text, 3: text.upper(), 9: None, 11: prose(6, 50)})
