@@ -169,3 +169,62 @@ SELECT listing_type, listing_url, CAST(ROW_NUMBER() OVER versions AS INTEGER) AS
        total_area, covered_area, price, currency, run_date AS valid_from, LEAD(run_date) OVER versions AS valid_to
 FROM compared WHERE opens WINDOW versions AS (PARTITION BY listing_type, listing_url ORDER BY run_date)
 """
+
+_UNSIGNED = "'[0-9]+(\\.[0-9]+)?'"
+
+REPEAT_LISTING_PRICE_INDEX_SQL = f"""WITH {_ROWS},
+seen AS (
+  SELECT listing_type, listing_url, run_date, price::DOUBLE AS price, currency FROM rows
+  WHERE listing_url IS NOT NULL AND run_date IS NOT NULL
+    AND CASE WHEN regexp_full_match(price, {_UNSIGNED}) THEN price::DOUBLE > 0 END
+  QUALIFY row_number() OVER (PARTITION BY listing_type, listing_url, run_date
+                             ORDER BY scraped_at DESC, price::DOUBLE, currency NULLS FIRST) = 1
+),
+runs AS (
+  SELECT listing_type, run_date, lag(run_date) OVER (PARTITION BY listing_type ORDER BY run_date) AS previous
+  FROM (SELECT DISTINCT listing_type, run_date FROM seen)
+),
+steps AS (
+  SELECT r.listing_type, r.run_date, COUNT(b.price) AS matched_listings,
+         COALESCE(AVG(CASE WHEN b.price IS NOT NULL THEN ln(s.price / b.price) END), 0) AS step
+  FROM runs r JOIN seen s USING (listing_type, run_date)
+  LEFT JOIN seen b ON b.listing_type = r.listing_type AND b.run_date = r.previous AND b.listing_url = s.listing_url
+    AND b.currency IS NOT DISTINCT FROM s.currency AND greatest(s.price, b.price) <= 10 * least(s.price, b.price)
+  GROUP BY ALL
+)
+SELECT listing_type, run_date, matched_listings,
+       100 * exp(SUM(step) OVER (PARTITION BY listing_type ORDER BY run_date)) AS price_index FROM steps"""
+
+PRICE_UNIT_REPAIRS_SQL = f"""WITH {_ROWS},
+valued AS (
+  SELECT *, replace(price, ',', '')::DOUBLE AS value FROM rows
+  WHERE CASE WHEN regexp_full_match(replace(price, ',', ''), {_UNSIGNED}) THEN replace(price, ',', '')::DOUBLE > 0 END
+),
+usual AS (
+  SELECT listing_type, listing_url, currency, median(value) AS usual_price
+  FROM (SELECT DISTINCT * FROM valued) WHERE listing_url IS NOT NULL GROUP BY ALL HAVING COUNT(*) >= 3
+),
+judged AS (
+  SELECT v.*, u.usual_price, COALESCE(round(log10(u.usual_price / v.value) / 3), 0) AS thousands
+  FROM valued v LEFT JOIN usual u ON u.listing_type = v.listing_type AND u.listing_url = v.listing_url
+    AND u.currency IS NOT DISTINCT FROM v.currency
+)
+SELECT listing_type, listing_url, source_file, scraped_at, currency, price, usual_price,
+       value * pow(1000, thousands) AS repaired_price
+FROM judged WHERE contains(price, ',') OR thousands <> 0"""
+
+UNNAMED_LISTING_MATCHES_SQL = f"""WITH {_ROWS},
+valued AS (
+  SELECT *, CASE WHEN regexp_full_match(price, {_UNSIGNED}) THEN price::DOUBLE END AS value FROM rows
+),
+unnamed AS (SELECT *, row_number() OVER () AS id FROM valued WHERE listing_url IS NULL),
+matched AS (
+  SELECT u.id, COUNT(DISTINCT o.listing_url) AS candidates, MIN(o.listing_url) AS url
+  FROM unnamed u JOIN valued o ON o.listing_url IS NOT NULL AND o.listing_type = u.listing_type
+    AND o.location = u.location AND o.property_type = u.property_type AND o.bedrooms = u.bedrooms
+    AND o.currency = u.currency AND 10 * abs(u.value - o.value) <= o.value
+  WHERE u.location <> 'N/A' GROUP BY u.id
+)
+SELECT listing_type, source_file, scraped_at, location, property_type, bedrooms, price, currency,
+       COALESCE(candidates, 0) AS candidates, CASE WHEN candidates = 1 THEN url END AS matched_url
+FROM unnamed LEFT JOIN matched USING (id)"""

@@ -71,7 +71,7 @@ def fresh_dir(spark: SparkSession, label: str) -> str:
     """A new, unused folder path under the work root for one run of a job."""
     root = work_root(spark)
     path = f"{root}/{label}-{uuid.uuid4().hex[:12]}"
-    if "://" not in path:
+    if ":/" not in path:  # a plain path; others name their file system, such as file:/tmp
         os.makedirs(path, exist_ok=False)
     return path
 
