@@ -104,7 +104,7 @@ class _ListingPageReader(HTMLParser):
             elif self._detail_depth:
                 self._detail_depth += 1
             if cls == CARD_CLASS:
-                self.cards.append({"desc": "none", "anchor": False, "href": None})
+                self.cards.append({"desc": "none", "anchors": 0, "first": None, "href": None})
                 entry["card"] = len(self.cards) - 1
             if cls == DESCRIPTION_CLASS:
                 for div in self._divs:
@@ -118,7 +118,9 @@ class _ListingPageReader(HTMLParser):
             href = _attr_map(attrs).get("href")
             for card in self.cards:
                 if card["desc"] == "open":
-                    card["anchor"] = True
+                    if not card["anchors"]:
+                        card["first"] = href
+                    card["anchors"] += 1
                     card["href"] = href
 
     def handle_startendtag(self, tag, attrs):
@@ -189,13 +191,20 @@ def listing_fields(html: str | None) -> tuple:
     return (address, reader.price, reader.currency, ["".join(parts) for parts in reader.cells])
 
 
+def _linked_cards(html: str) -> list[dict]:
+    return [c for c in _read(html).cards if c["desc"] != "none" and c["href"] is not None and not c.get("anchor_cut")]
+
+
 def card_links(html: str | None) -> list[str] | None:
     """The href of each listing card's last description anchor, cards in document order."""
+    return None if html is None else [c["href"] for c in _linked_cards(html)]
+
+
+def card_agents(html: str | None) -> list[tuple[str, str]] | None:
+    """(listing href, agent href) of the cards whose description names an agent, in its first of several anchors."""
     if html is None:
         return None
-    reader = _read(html)
-    return [c["href"] for c in reader.cards
-            if c["desc"] != "none" and c["anchor"] and c["href"] is not None and not c.get("anchor_cut")]
+    return [(c["href"], c["first"]) for c in _linked_cards(html) if c["anchors"] > 1 and c["first"] is not None]
 
 
 def description_text(html: str | None) -> str | None:

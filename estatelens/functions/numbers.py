@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 # ``\z`` is the very end; ``$`` would also match before a last line break.
 NUMBER_PATTERN = r"^-?[0-9]+(\.[0-9]+)?\z"
 INTEGER_PATTERN = r"^-?[0-9]+\z"
+UNSIGNED_PATTERN = r"^[0-9]+(\.[0-9]+)?\z"
 # Leading integer part of a number, used to read room counts.
 _INTEGER_PART = r"^(-?[0-9]+)"
 
@@ -25,6 +26,11 @@ def is_integer(col: Column) -> Column:
     return col.rlike(INTEGER_PATTERN)
 
 
+def unsigned_number(text: Column) -> Column:
+    """The text as a double if it is fully digits with an optional dot and digits, else NULL."""
+    return F.when(text.rlike(UNSIGNED_PATTERN), text.cast("double"))
+
+
 def area_text(col: Column) -> Column:
     """Area text as the staging step reads it: commas removed, cut at the first space."""
     return F.substring_index(F.translate(col, ",", ""), " ", 1)

@@ -209,9 +209,12 @@ def broken_detail_links(links: DataFrame, pages: DataFrame) -> DataFrame:
     return joined.filter(broken).select("request_id", "page", "pos", "detail_url", "status_code")
 
 
-def listing_records(links: DataFrame, pages: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+def listing_records(links: DataFrame, pages: DataFrame, keep: tuple[str, ...] = (),
+                    key: tuple[str, ...] = ("request_id", "page", "pos")) -> DataFrame:
     """One 13-field record per link; links whose page cannot be read get ``N/A`` markers.
 
+    The link's columns ``key`` stand before the record and ``keep`` behind it.
+
     Linked pages are parsed where they are stored, and only their records are joined with the links.
     """
     linked = pages_likely_among(pages, links.select(F.col("detail_url").alias("url")))
@@ -220,7 +223,7 @@ def listing_records(links: DataFrame, pages: DataFrame, keep: tuple[str, ...] =
     found = F.col("_found").isNotNull()
     cols = [F.when(found, F.col(c)).otherwise(missing).alias(c)
             for c, missing in zip(SCRAPED_COLUMNS, unresolved_record())]
-    return joined.select("request_id", "page", "pos", *cols, *keep)
+    return joined.select(*key, *cols, *keep)
 
 
 def repeated_card_links(requests: DataFrame, pages: DataFrame, run_date: str | None = None) -> DataFrame:

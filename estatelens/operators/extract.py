@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from estatelens.functions.html import card_links, listing_fields
+from estatelens.functions.html import card_agents, card_links, listing_fields
 from estatelens.functions.text import empty_to_null, strip_space
 from estatelens.schemas import SCRAPED_COLUMNS
 from estatelens.session import ship_library, spread_for_python
@@ -53,8 +53,15 @@ def _card_hrefs(html: pd.Series) -> pd.Series:
     return pd.Series([card_links(h) for h in html], dtype=object)
 
 
+def _card_offers(html: pd.Series) -> pd.Series:
+    return pd.Series([None if h is None else [{"href": link, "agent": agent} for link, agent in card_agents(h)]
+                      for h in html], dtype=object)
+
+
 page_pieces = F.pandas_udf(_page_pieces, PAGE_PIECES_TYPE).asNondeterministic()
 card_hrefs = F.pandas_udf(_card_hrefs, T.ArrayType(T.StringType(), True)).asNondeterministic()
+card_offers = F.pandas_udf(_card_offers, T.ArrayType(T.StructType(
+    [T.StructField("href", T.StringType()), T.StructField("agent", T.StringType())]))).asNondeterministic()
 
 
 def _cell_label(cell: Column) -> Column:

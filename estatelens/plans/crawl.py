@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from estatelens.operators import crawl, extract
+from estatelens.operators import agents, crawl, extract
+from estatelens.plans.common import district_rules
 from estatelens.tables import read_table
 
 
@@ -91,3 +93,11 @@ def near_duplicate_listing_pages(spark: SparkSession, folder: str) -> DataFrame:
 
     return near_duplicate_pages(read_table(spark, folder, "crawled_pages").unionByName(
         read_table(spark, folder, "reposted_pages")))
+
+
+def agent_market_share(spark: SparkSession, folder: str) -> DataFrame:
+    """How many homes each agent offers in the latest crawl, where, at what price and with what share."""
+    requests, pages = _inputs(spark, folder)
+    latest = requests.agg(F.max("run_date")).first()[0]
+    return agents.agent_market_share(requests.filter(F.col("run_date") == F.lit(latest)), pages,
+                                     district_rules(spark, folder))

@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 from estatelens import session
 from estatelens.functions.html import card_links, listing_fields
-from estatelens.operators import crawl, extract
+from estatelens.functions.rules import KeywordRule
+from estatelens.operators import agents, crawl, extract
 from estatelens.plans import crawl as crawl_plans
 from estatelens.plans import crawl_sql
 from estatelens.schemas import CRAWL_REQUEST_SCHEMA, CRAWLED_PAGE_SCHEMA
@@ -238,3 +239,28 @@ def test_repeated_and_broken_links_of_hand_made_pages(spark):
     broken = crawl.broken_detail_links(crawl.extract_detail_links(requests, pages), pages)
     assert sorted((r["request_id"], r["page"], r["pos"], r["detail_url"][-3], r["status_code"]) for r in broken.collect()) == [
         (1, 1, 3, "2", 404), (1, 2, 2, "3", None), (2, 1, 3, "2", 404), (3, 1, 1, "4", None), (3, 1, 2, "4", None)]
+
+
+def test_agent_shares_of_hand_made_pages(spark):
+    def card(agent, number):
+        first = "" if agent is None else f'<a href="/agent/{agent}">agent</a>'
+        return (f'<div class="row property-list"><div class="description hidden-xs">{first}'
+                f'<a href="/property/{number}/x">x</a></div></div>')
+
+    site, day = "http://a.example", dt.date(2026, 1, 31)
+    requests = spark.createDataFrame(
+        [(1, site, "for_rent", "lagos", 1, 2, "a.csv", day), (2, site, "for_rent", "lagos", 1, 1, "b.csv", day),
+         (3, site, "for_sale", "lagos", 1, 1, "c.csv", day), (4, site, "wanted", "lagos", 1, 1, "d.csv", day)],
+        CRAWL_REQUEST_SCHEMA)
+    homes = {1: ("Lekki", "100"), 2: ("Ikeja", "400"), 3: ("Lekki", "call"), 4: ("Nowhere", "7.5")}
+    pages = spark.createDataFrame(
+        [(f"{site}/for_rent/lagos?page=1", 200, card("a", 1) + card("a", 1) + card("b", 1) + card(None, 9)),
+         (f"{site}/for_rent/lagos?page=2", 200, card("a", 2) + card("a", 3) + card("a", 5)),
+         (f"{site}/for_sale/lagos?page=1", 200, card("a", 4)), (f"{site}/wanted/lagos?page=1", 200, card("a", 4))]
+        + [(f"{site}/property/{n}/x", 200, _render({"location": place, "price": price}))
+           for n, (place, price) in homes.items()], "url string, status_code int, html string")
+    rules = [KeywordRule(1, "lekki", "Eti-Osa"), KeywordRule(2, "ikeja", "Ikeja")]
+    found = agents.agent_market_share(requests, pages, rules).collect()
+    assert sorted(map(tuple, found)) == [("rent", "/agent/a", 4, 1.0, 2, 250.0), ("rent", "/agent/b", 1, 0.25, 1, 100.0),
+                                         ("sale", "/agent/a", 1, 1.0, 0, 7.5)]
+    assert agents.agent_market_share(requests, pages.limit(0), rules).count() == 0
