@@ -14,6 +14,8 @@ from pyspark.ml.regression import RandomForestRegressor
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from estatelens.session import work_root
+
 CATEGORICAL = ("lga", "property_type")
 NUMERIC = ("bedrooms", "bathrooms", "toilets")
 FLAGS = ("is_furnished", "is_serviced", "is_shared")
@@ -77,8 +79,11 @@ def market_segments(cohort: DataFrame, k: int = 5, seed: int = 11) -> DataFrame:
     Size is covered area, else total area; rows with neither take their
     feed's median size. The district level is the mean price of the row's
     (lga, feed) group, a table bounded by districts x feeds and broadcast.
-    Features are standardised within each feed before clustering.
+    Features are standardised within each feed before clustering. The cohort
+    is stored first, as levels, medians and both fits each read it again.
     """
+    work_root(cohort.sparkSession)
+    cohort = cohort.checkpoint()
     levels = cohort.groupBy("lga", "listing_type").agg(F.avg("price").alias("district_level"))
     size = F.coalesce(F.when(F.col("covered_area") > 0, F.col("covered_area")),
                       F.when(F.col("total_area") > 0, F.col("total_area")))

@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import pytest
+from pyspark.sql import functions as F
 
+from estatelens.operators.models import market_segments
 from estatelens.plans import stats
 from estatelens.plans.common import cohort_of
 
@@ -25,3 +27,16 @@ def test_segments_cover_cohort(spark, data_root):
     per_feed = {(r.listing_type, r.segment) for r in segments.select("listing_type", "segment").distinct().collect()}
     assert {feed for feed, _ in per_feed} == {"rent", "sale"}
     assert all(0 <= seg < 5 for _, seg in per_feed)
+
+
+def test_segments_read_the_cohort_once(spark, data_root):
+    cohort = cohort_of(spark, f"{data_root}/odd").checkpoint()
+    rows = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            rows.add(batch.num_rows)
+            yield batch
+
+    segments = market_segments(cohort.mapInArrow(counted, cohort.schema))
+    assert segments.agg(F.count("segment")).first()[0] == rows.value == cohort.count()
