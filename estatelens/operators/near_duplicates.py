@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from estatelens.functions.html import description_text
+from estatelens.operators.crawl import pages_likely_among
 from estatelens.operators.graph import connected_components
 from estatelens.session import ship_library, spread_for_python
 
@@ -77,6 +78,13 @@ def _alike(pairs: DataFrame, sets: DataFrame, min_similarity: float) -> DataFram
     return alike.select(F.explode(F.array("url", "head")).alias("node"), F.col("head").alias("key")).checkpoint()
 
 
+def _shared_buckets(buckets: DataFrame) -> DataFrame:
+    """(url, band, bucket, head) of the buckets that hold several pages; ``head`` is the bucket's first page."""
+    firsts = buckets.groupBy("band", "bucket").agg(F.min("url").alias("head"), F.count(F.lit(1)).alias("pages")).filter(
+        F.col("pages") > 1).drop("pages")
+    return buckets.join(firsts, ["band", "bucket"]).select("url", "band", "bucket", "head")
+
+
 def _pairs_across_groups(buckets: DataFrame, groups: DataFrame) -> DataFrame:
     """(url, head) pairs of pages that share a bucket but no group; a bucket's largest group is never paired with itself."""
     placed = buckets.join(groups.select(F.col("node").alias("url"), F.col("component").alias("label")), "url")
@@ -99,16 +107,16 @@ def near_duplicate_pages(pages: DataFrame, bands: int = BANDS, rows_per_band: in
     ``min_similarity`` alike; ``similarity`` compares a page with its
     group's first page, which it may have reached through others.
     """
-    signed = minhash_signatures(page_descriptions(pages), bands=bands, rows_per_band=rows_per_band) \
-        .select("url", "sig", "shingles").checkpoint()
-    buckets = signed.select("url", F.posexplode(F.array(*[
-        F.xxhash64(F.lit(b), F.slice(F.col("sig"), b * rows_per_band + 1, rows_per_band))
-        for b in range(bands)])).alias("band", "bucket"))
-    firsts = buckets.groupBy("band", "bucket").agg(F.min("url").alias("head"))
-    candidates = buckets.join(firsts, ["band", "bucket"]).filter(F.col("url") != F.col("head")).select(
-        "url", "head")
-    sets = signed.select("url", "shingles")
-    nodes = signed.select(F.col("url").alias("node"))
+    signed = minhash_signatures(page_descriptions(pages), bands=bands, rows_per_band=rows_per_band).select(
+        "url", "shingles", F.array(*[
+            F.xxhash64(F.lit(b), F.slice(F.col("sig"), b * rows_per_band + 1, rows_per_band))
+            for b in range(bands)]).alias("buckets")).checkpoint()
+    shared = _shared_buckets(signed.select("url", F.posexplode("buckets").alias("band", "bucket"))).checkpoint()
+    buckets = shared.select("url", "band", "bucket")
+    candidates = shared.filter(F.col("url") != F.col("head")).select("url", "head")
+    # Shingle sets are nearly all of the data, and most pages share no bucket: theirs stay where they are stored.
+    sets = pages_likely_among(signed.select("url", "shingles"), shared.select("url")).checkpoint()
+    nodes = shared.select(F.col("url").alias("node")).distinct()
     links = _alike(candidates, sets, min_similarity)
     across = _alike(_pairs_across_groups(buckets, connected_components(nodes, links)), sets, min_similarity)
     groups = connected_components(nodes, links.unionByName(across)).filter(F.col("component_size") > 1)

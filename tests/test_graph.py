@@ -144,3 +144,23 @@ def test_near_duplicate_pages_linked_only_through_later_pages(spark):
          for u, t in texts.items()], CRAWLED_PAGE_SCHEMA)
     got = {r.url[-5:]: r.group_url[-5:] for r in near_duplicate_pages(pages).collect()}
     assert got == {u: f"{u[:2]}-00" for u in texts}
+
+
+def test_only_shingle_sets_of_pages_sharing_a_bucket_are_compared(spark, monkeypatch):
+    import datetime as dt
+
+    from estatelens.operators import near_duplicates
+    from estatelens.schemas import CRAWLED_PAGE_SCHEMA
+
+    # Made-up descriptions: one text posted twice among many unlike ones.
+    texts = {f"{i:03}": " ".join(f"p{max(i, 1)}w{j}" for j in range(40)) for i in range(200)}
+    pages = spark.createDataFrame(
+        [(f"https://h.example/property/{u}", 200, f"<div class=\"description\"><p>{t}</p></div>", dt.datetime(2026, 12, 31))
+         for u, t in texts.items()], CRAWLED_PAGE_SCHEMA)
+    moved = []
+    alike = near_duplicates._alike
+    monkeypatch.setattr(near_duplicates, "_alike", lambda pairs, sets, least: (
+        moved.append(sets.count()), alike(pairs, sets, least))[1])
+    got = {r.url[-3:]: r.group_url[-3:] for r in near_duplicates.near_duplicate_pages(pages).collect()}
+    assert got == {"000": "000", "001": "000"}
+    assert moved == [2, 2]
