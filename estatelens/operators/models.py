@@ -79,25 +79,24 @@ def market_segments(cohort: DataFrame, k: int = 5, seed: int = 11) -> DataFrame:
     Size is covered area, else total area; rows with neither take their
     feed's median size. The district level is the mean price of the row's
     (lga, feed) group, a table bounded by districts x feeds and broadcast.
-    Features are standardised within each feed before clustering. The cohort
-    is stored first, as levels, medians and both fits each read it again.
+    Features are standardised within each feed before clustering. A feed's
+    rows are stored first, as levels, medians and the fit each read them again.
     """
     work_root(cohort.sparkSession)
-    cohort = cohort.checkpoint()
-    levels = cohort.groupBy("lga", "listing_type").agg(F.avg("price").alias("district_level"))
     size = F.coalesce(F.when(F.col("covered_area") > 0, F.col("covered_area")),
                       F.when(F.col("total_area") > 0, F.col("total_area")))
-    base = (cohort.join(F.broadcast(levels), ["lga", "listing_type"])
-            .withColumn("price_per_room", F.col("price") / F.greatest(F.col("bedrooms"), F.lit(1)))
-            .withColumn("size", size))
-    medians = base.groupBy("listing_type").agg(F.percentile_approx("size", 0.5).alias("median_size"))
-    filled = base.join(F.broadcast(medians), "listing_type").withColumn(
-        "size_filled", F.coalesce(F.col("size"), F.col("median_size"), F.lit(1.0)))
-    featured = filled.select("*", F.ln("price_per_room").alias("f_ppr"), F.ln("size_filled").alias("f_size"),
-                             F.ln("district_level").alias("f_level"))
     out = None
     for feed in ("rent", "sale"):
-        part = featured.filter(F.col("listing_type") == feed)
+        rows = cohort.filter(F.col("listing_type") == feed).checkpoint()
+        levels = rows.groupBy("lga", "listing_type").agg(F.avg("price").alias("district_level"))
+        base = (rows.join(F.broadcast(levels), ["lga", "listing_type"])
+                .withColumn("price_per_room", F.col("price") / F.greatest(F.col("bedrooms"), F.lit(1)))
+                .withColumn("size", size))
+        medians = base.groupBy("listing_type").agg(F.percentile_approx("size", 0.5).alias("median_size"))
+        filled = base.join(F.broadcast(medians), "listing_type").withColumn(
+            "size_filled", F.coalesce(F.col("size"), F.col("median_size"), F.lit(1.0)))
+        part = filled.select("*", F.ln("price_per_room").alias("f_ppr"), F.ln("size_filled").alias("f_size"),
+                             F.ln("district_level").alias("f_level"))
         assembler = VectorAssembler(inputCols=["f_ppr", "f_size", "f_level"], outputCol="raw_features")
         scaler = StandardScaler(inputCol="raw_features", outputCol="features", withMean=True, withStd=True)
         kmeans = KMeans(k=k, seed=seed, featuresCol="features", predictionCol="segment")
