@@ -51,6 +51,8 @@ FREQUENCY_SLOTS = 1 << 18
 PROFILE_CELLS = 256
 # 64-bit words of a set's parity sketch: bit i tells whether an odd number of its hashes fall into cell i.
 PARITY_WORDS = 8
+# Shingles before a common one that are looked at to see whether a pair was formed already.
+RECENT = 4
 
 
 def shingle_set(text: str | None, words: int = SHINGLE_WORDS) -> np.ndarray:
@@ -207,17 +209,26 @@ def _ordered():
 
 
 def _remaining_pairs(placed: DataFrame, holders: DataFrame, percent: int) -> DataFrame:
-    """All pairs of holders from different groups; the largest group of a shingle is never paired with itself."""
-    placed = placed.join(holders.select("doc_id", "parity"), "doc_id")
+    """All pairs of holders from different groups; the largest group of a shingle is never paired with itself.
+
+    Holders that share several shingles are paired at the first of them, and
+    at a later one only if none of the ``RECENT`` shingles before it is shared.
+    """
+    recent = Window.partitionBy("doc_id").orderBy("at").rowsBetween(-RECENT, -1)
+    placed = placed.join(holders.select("doc_id", "parity"), "doc_id").withColumn(
+        "recent", F.collect_list("shingle").over(recent))
     sizes = placed.groupBy("shingle", "label").agg(F.count(F.lit(1)).alias("size"))
     main = sizes.groupBy("shingle").agg(F.max_by("label", F.struct("size", "label")).alias("main"))
     sides = placed.join(main, "shingle")
     few = sides.filter(F.col("label") != F.col("main"))
     other = placed.select("shingle", F.col("doc_id").alias("other"), F.col("n").alias("other_n"),
                           F.col("at").alias("other_at"), F.col("label").alias("other_label"),
-                          F.col("parity").alias("other_parity"))
+                          F.col("parity").alias("other_parity"), F.col("recent").alias("other_recent"))
+    # Of two holders outside the largest group, the one with the smaller label is paired with the other.
+    once = (F.col("label") < F.col("other_label")) | (F.col("other_label") == F.col("main"))
     return few.join(other, "shingle").filter(
-        (F.col("label") != F.col("other_label")) & _can_link(percent) & _alike_parity(percent)).select(*_ordered())
+        (F.col("label") != F.col("other_label")) & once & _can_link(percent) & _alike_parity(percent)
+        & ~F.arrays_overlap("recent", "other_recent")).select(*_ordered())
 
 
 def near_duplicate_groups(docs: DataFrame, words: int = SHINGLE_WORDS, percent: int = PERCENT) -> DataFrame:

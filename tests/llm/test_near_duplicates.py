@@ -7,7 +7,8 @@ import random
 import numpy as np
 
 from estatelens.llm.components import connected_labels
-from estatelens.llm.jaccard import drop_near_duplicates, near_duplicate_groups, parity_sketch
+from estatelens.llm.jaccard import (PARITY_WORDS, _remaining_pairs, drop_near_duplicates, near_duplicate_groups,
+                                     parity_sketch)
 from frames_of_text import documents, prose
 
 
@@ -57,6 +58,15 @@ def test_copies_just_under_the_threshold_stay_apart(spark):
     assert found == expected
 
 
+def test_holders_of_many_common_shingles_are_paired_once(spark):
+    # Documents 0 to 2 form the largest group; 3, 4 and 5 are alone. All hold the same eight shingles.
+    placed = spark.createDataFrame([(shingle, doc, 100, shingle, max(doc - 2, 0)) for shingle in range(8) for doc in range(6)],
+                                   "shingle long, doc_id long, n long, at int, label long")
+    holders = spark.createDataFrame([(doc, [0] * PARITY_WORDS) for doc in range(6)], "doc_id long, parity array<long>")
+    pairs = sorted((r["a"], r["b"]) for r in _remaining_pairs(placed, holders, 85).collect())
+    assert pairs == [(a, b) for a in range(6) for b in range(a + 1, 6) if b > 2]
+
+
 def test_parity_sketches_differ_no_more_than_their_sets():
     change = np.random.default_rng(3)
     for size in (0, 1, 50, 3000):
