@@ -87,10 +87,14 @@ def _flag(labelled: Column, field: str) -> Column:
 
 
 def with_pieces(pages: DataFrame, html_col: str = "html") -> DataFrame:
-    """Add the parsed ``_pieces`` struct; pages without html get NULL pieces."""
+    """Add the parsed ``_pieces`` struct and its ``_labelled`` cells; pages without html get NULL for both.
+
+    The cells are a column of their own, so that they are labelled once and not for each field.
+    """
     ship_library(pages.sparkSession)
     return spread_for_python(pages).withColumn(
-        "_pieces", F.when(F.col(html_col).isNotNull(), page_pieces(F.col(html_col))))
+        "_pieces", F.when(F.col(html_col).isNotNull(), page_pieces(F.col(html_col)))).withColumn(
+        "_labelled", labelled_cells(F.col("_pieces.cells")))
 
 
 def address_of(pieces: Column) -> Column:
@@ -105,9 +109,8 @@ def currency_of(pieces: Column) -> Column:
     return F.coalesce(pieces["currency"], F.lit(MISSING))
 
 
-def field_columns(pieces: Column) -> dict[str, Column]:
-    """All 13 scraped fields from parsed pieces, exactly as extracted (empty strings kept)."""
-    labelled = labelled_cells(pieces["cells"])
+def field_columns(pieces: Column, labelled: Column) -> dict[str, Column]:
+    """All 13 scraped fields from parsed pieces and labelled cells, exactly as extracted (empty strings kept)."""
     out = {"location": address_of(pieces), "price": price_of(pieces), "currency": currency_of(pieces)}
     for field in VALUE_FIELDS:
         out[field] = _last_value(labelled, field)
@@ -129,13 +132,13 @@ def extract_price_currency(pages: DataFrame) -> DataFrame:
 
 def extract_attributes(pages: DataFrame) -> DataFrame:
     parsed = with_pieces(pages.filter(F.col("html").isNotNull()).select("url", "html"))
-    fields = field_columns(F.col("_pieces"))
+    fields = field_columns(F.col("_pieces"), F.col("_labelled"))
     return parsed.select("url", *[fields[f].alias(f) for f in VALUE_FIELDS])
 
 
 def extract_flags(pages: DataFrame) -> DataFrame:
     parsed = with_pieces(pages.filter(F.col("html").isNotNull()).select("url", "html"))
-    fields = field_columns(F.col("_pieces"))
+    fields = field_columns(F.col("_pieces"), F.col("_labelled"))
     return parsed.select("url", *[fields[f].alias(f) for f in FLAG_FIELDS])
 
 
@@ -146,7 +149,7 @@ def page_records(pages: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     the html, move in later joins.
     """
     parsed = with_pieces(pages.filter(F.col("html").isNotNull()).select("url", "html", *keep))
-    fields = field_columns(F.col("_pieces"))
+    fields = field_columns(F.col("_pieces"), F.col("_labelled"))
     return parsed.select("url", *[empty_to_null(fields[c]).alias(c) for c in SCRAPED_COLUMNS], *keep)
 
 

@@ -264,3 +264,9 @@ def test_agent_shares_of_hand_made_pages(spark):
     assert sorted(map(tuple, found)) == [("rent", "/agent/a", 4, 1.0, 2, 250.0), ("rent", "/agent/b", 1, 0.25, 1, 100.0),
                                          ("sale", "/agent/a", 1, 1.0, 0, 7.5)]
     assert agents.agent_market_share(requests, pages.limit(0), rules).count() == 0
+
+
+def test_cells_are_labelled_once_for_all_fields(spark):
+    pages = spark.createDataFrame([], CRAWLED_PAGE_SCHEMA)
+    plan = extract.page_records(pages)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("Market Status:") == 1
