@@ -11,8 +11,8 @@ all documents and without listing all pairs of a group:
    order is correct; the counts behind it live in a table of fixed size.
 3. Among the holders of a prefix shingle, ordered by set size, each is first
    compared with its predecessor. That merges most of a group of near copies
-   with a number of comparisons in proportion to its size. Next, holders are
-   compared with their shingle's best linked holder.
+   with a number of comparisons in proportion to its size. Next, groups are
+   compared with their shingle's best linked and most central holders.
 4. What is left are shingles whose holders still lie in different groups.
    There, every pair of different groups is compared, so no link that could
    merge two groups is missed. Pairs inside one group are never formed, nor
@@ -191,16 +191,24 @@ def _split_holders(postings: DataFrame, labels: DataFrame) -> DataFrame:
 
 
 def _hub_pairs(placed: DataFrame, links: DataFrame, percent: int) -> DataFrame:
-    """Per shingle, each group's best linked holder with the shingle's best linked holder."""
+    """Per shingle, each group's best linked and most central holder with the shingle's own best ones.
+
+    Rarer shingles come first in a set, so a holder with few shingles before a
+    common one has few that others lack, and is likely to link with most of them.
+    """
     degrees = links.select(F.explode(F.array("a", "b")).alias("doc_id")).groupBy("doc_id").agg(
         F.count(F.lit(1)).alias("degree"))
-    rank = F.struct(F.coalesce("degree", F.lit(0)).alias("degree"), (-F.col("doc_id")).alias("tie"))
+    linked = F.struct((-F.coalesce("degree", F.lit(0))).alias("order"), "doc_id", "n", "at")
+    central = F.struct(F.col("at").cast("long").alias("order"), "doc_id", "n", "at")
     heads = placed.join(degrees, "doc_id", "left").groupBy("shingle", "label").agg(
-        F.max_by(F.struct("doc_id", "n", "at", "label"), rank).alias("head"), F.max(rank).alias("rank"))
-    hubs = heads.groupBy("shingle").agg(F.max_by("head", "rank").alias("hub"))
-    pairs = heads.join(hubs, "shingle").select(
-        F.col("head.doc_id").alias("doc_id"), F.col("head.n").alias("n"), F.col("head.at").alias("at"),
-        F.col("hub.doc_id").alias("other"), F.col("hub.n").alias("other_n"), F.col("hub.at").alias("other_at"))
+        F.min(linked).alias("linked"), F.min(central).alias("central"))
+    hubs = heads.groupBy("shingle").agg(F.min("linked").alias("linked_hub"), F.min("central").alias("central_hub"))
+    pairs = heads.join(hubs, "shingle").select(F.explode(F.array(
+        F.struct(F.col("linked").alias("head"), F.col("linked_hub").alias("hub")),
+        F.struct(F.col("central").alias("head"), F.col("central_hub").alias("hub")))).alias("pair")).select(
+        F.col("pair.head.doc_id").alias("doc_id"), F.col("pair.head.n").alias("n"), F.col("pair.head.at").alias("at"),
+        F.col("pair.hub.doc_id").alias("other"), F.col("pair.hub.n").alias("other_n"),
+        F.col("pair.hub.at").alias("other_at"))
     return pairs.filter((F.col("doc_id") != F.col("other")) & _can_link(percent)).select(*_ordered())
 
 

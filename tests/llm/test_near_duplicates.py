@@ -7,8 +7,8 @@ import random
 import numpy as np
 
 from estatelens.llm.components import connected_labels
-from estatelens.llm.jaccard import (PARITY_WORDS, _remaining_pairs, drop_near_duplicates, near_duplicate_groups,
-                                     parity_sketch)
+from estatelens.llm.jaccard import (PARITY_WORDS, _hub_pairs, _remaining_pairs, drop_near_duplicates,
+                                     near_duplicate_groups, parity_sketch)
 from frames_of_text import documents, prose
 
 
@@ -67,6 +67,14 @@ def test_holders_of_many_common_shingles_are_paired_once(spark):
     assert pairs == [(a, b) for a in range(6) for b in range(a + 1, 6) if b > 2]
 
 
+def test_groups_meet_the_holder_with_the_fewest_shingles_of_its_own(spark):
+    # Document 0 has the only link, but 2 has the fewest shingles before the common one.
+    placed = spark.createDataFrame([(9, 0, 100, 6, 0), (9, 1, 100, 6, 0), (9, 2, 100, 1, 2), (9, 3, 100, 7, 3)],
+                                   "shingle long, doc_id long, n long, at int, label long")
+    links = spark.createDataFrame([(0, 1)], "a long, b long")
+    assert {(r["a"], r["b"]) for r in _hub_pairs(placed, links, 85).collect()} == {(0, 2), (0, 3), (2, 3)}
+
+
 def test_parity_sketches_differ_no_more_than_their_sets():
     change = np.random.default_rng(3)
     for size in (0, 1, 50, 3000):
