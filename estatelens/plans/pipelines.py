Parse the crawled pages of both feeds in one pass

Symptom: crawl_to_marts read the stored pages four times for each feed: for links, for records, and for the counts of skipped index pages and unresolved links.
Evidence: On 0.06 GB, 8 of its stages scanned all 59,782 pages, and they made up over half of the 871,938 rows read.
Fix: A run's links, records and counts are now made for both feeds together and stored by category; each feed's CSV files and raw table are written from its own part, as before.
Effect: at 1 GB of input CPU 793 -> 823 s, shuffle 0.18 -> 0.17 GB, spill 0.00 -> 0.00 GB, read 3.77 -> 1.95 GB, longest task 15 -> 23 s, peak JVM execution memory of a task 170 -> 135 MB; at 6 GB of input CPU 2853 -> 2737 s, shuffle 0.98 -> 0.93 GB, spill 0.00 -> 0.00 GB, read 22.61 -> 11.70 GB, longest task 26 -> 35 s, peak JVM execution memory of a task 203 -> 411 MB; with hot keys, at 1 GB of input CPU 776 -> 729 s, shuffle 0.18 -> 0.17 GB, spill 0.00 -> 0.00 GB, read 3.77 -> 1.95 GB, longest task 15 -> 21 s, peak JVM execution memory of a task 170 -> 135 MB.

@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import datetime as dt
 import logging
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -46,47 +47,78 @@ class IngestResult:
     unresolved_links: int
 
 
+@dataclass
+class ParsedRun:
+    """One run's stored records of one or more feeds, with counts by category."""
+
+    records: DataFrame
+    kept_pages: dict[str, int]
+    unresolved_links: dict[str, int]
+
+
 def latest_run_date(requests: DataFrame) -> dt.date:
     """The most recent run date among the crawl requests."""
     return requests.agg(F.max("run_date")).collect()[0][0]
 
 
-def ingest_records(requests: DataFrame, pages: DataFrame, category: str, day: dt.date,
+def _requests_of_run(requests: DataFrame, feeds: Sequence[str], day: dt.date) -> DataFrame:
+    return requests.filter(F.col("category").isin([CATEGORY_OF_FEED[feed] for feed in feeds])
+                           & (F.col("run_date") == F.lit(day)))
+
+
+def ingest_records(chosen: DataFrame, pages: DataFrame,
                    chunk_size: int = crawl.DEFAULT_CHUNK_SIZE) -> tuple[DataFrame, DataFrame]:
-    """One record per link on the run's kept index pages, with the chunk file holding its page; and the links."""
-    chosen = requests.filter((F.col("category") == category) & (F.col("run_date") == F.lit(day)))
+    """One record per link on the kept index pages of the chosen requests, with its page's chunk file; and the links."""
+    kept = ("start_page", "end_page", "file_name", "category")
     # Written once: the links choose the pages to parse, and are then joined to the pages' records.
-    links = crawl.requested_links(chosen, pages, keep=("start_page", "end_page", "file_name")).checkpoint()
-    records = crawl.listing_records(links, pages, keep=("start_page", "end_page", "file_name"))
-    return records.withColumn("chunk_file", crawl.chunk_file_of_page(chunk_size)).select(*RECORD_COLUMNS), links
+    links = crawl.requested_links(chosen, pages, keep=kept).checkpoint()
+    records = crawl.listing_records(links, pages, keep=kept)
+    named = records.withColumn("chunk_file", crawl.chunk_file_of_page(chunk_size))
+    return named.select(*RECORD_COLUMNS, "category"), links
+
+
+def parse_run(spark: SparkSession, requests: DataFrame, pages: DataFrame, feeds: Sequence[str], day: dt.date,
+              chunk_size: int = crawl.DEFAULT_CHUNK_SIZE) -> ParsedRun:
+    """Parse one run's pages of all ``feeds`` together, so that the page store is not read again for each feed.
+
+    The records are stored as Parquet in a fresh folder, one partition per category.
+    """
+    chosen = _requests_of_run(requests, feeds, day)
+    records, links = ingest_records(chosen, pages, chunk_size)
+    folder = f"{fresh_dir(spark, f'parsed-{day:%Y%m%d}')}/records"
+    records.write.partitionBy("category").parquet(folder)
+    unresolved = links.join(pages.select(F.col("url").alias("detail_url")), "detail_url", "left_anti")
+
+    def by_category(rows: DataFrame) -> dict[str, int]:
+        return {r["category"]: r["count"] for r in rows.groupBy("category").count().collect()}
+
+    return ParsedRun(spark.read.schema(records.schema).parquet(folder),
+                     by_category(crawl.kept_index_pages(chosen, pages)), by_category(unresolved))
 
 
 def ingest_feed(spark: SparkSession, requests: DataFrame, pages: DataFrame, feed: str, table: str,
-                day: dt.date | None = None, chunk_size: int = crawl.DEFAULT_CHUNK_SIZE) -> IngestResult:
+                day: dt.date | None = None, chunk_size: int = crawl.DEFAULT_CHUNK_SIZE,
+                parsed: ParsedRun | None = None) -> IngestResult:
     """Run one feed's ingest end to end and return its records and bookkeeping.
 
-    Records are first stored as Parquet in a fresh run folder, so the pages
-    are parsed once; the CSV chunk files and the counts are made from that
-    copy, and the raw table is replaced from the CSV files themselves.
+    The CSV chunk files are made from the run's stored records, and the raw
+    table is replaced from the CSV files themselves. ``parsed`` is what
+    :func:`parse_run` made of this run, if it parsed several feeds together.
     """
     category = CATEGORY_OF_FEED[feed]
     day = day or latest_run_date(requests)
-    run_dir = fresh_dir(spark, f"ingest-{feed}-{day:%Y%m%d}")
-    records_of_run, links = ingest_records(requests, pages, category, day, chunk_size)
-    records_of_run.write.parquet(f"{run_dir}/records")
-    records = spark.read.parquet(f"{run_dir}/records")
-    csv_dir = f"{run_dir}/csv"
+    parsed = parsed or parse_run(spark, requests, pages, [feed], day, chunk_size)
+    records = parsed.records.filter(F.col("category") == category).select(*RECORD_COLUMNS)
+    csv_dir = f"{fresh_dir(spark, f'ingest-{feed}-{day:%Y%m%d}')}/csv"
     files = write_named_csv(records, csv_dir, "chunk_file", SCRAPED_COLUMNS)
-    chosen = requests.filter((F.col("category") == category) & (F.col("run_date") == F.lit(day)))
-    requested = crawl.manifest_rows(chosen)
-    kept = crawl.kept_index_pages(chosen, pages).select("request_id", "page").count()
-    unresolved = links.join(pages.select(F.col("url").alias("detail_url")), "detail_url", "left_anti").count()
-    log.info("ingest %s %s: %d index pages skipped, %d links unresolved", feed, day, requested - kept, unresolved)
+    skipped = crawl.manifest_rows(_requests_of_run(requests, [feed], day)) - parsed.kept_pages.get(category, 0)
+    unresolved = parsed.unresolved_links.get(category, 0)
+    log.info("ingest %s %s: %d index pages skipped, %d links unresolved", feed, day, skipped, unresolved)
     # The folder holds this run's files and no others, whatever their names; a run without files empties the table.
     rows = spark.read.schema(SCRAPED_SCHEMA).options(**QUOTED_CSV_OPTIONS).csv(csv_dir) if files else \
         spark.createDataFrame([], SCRAPED_SCHEMA)
     replace_table(rows.withColumn("source_file", F.regexp_extract(F.input_file_name(), r"([^/]+)$", 1)), table)
-    return IngestResult(records, csv_dir, table, files, requested - kept, unresolved)
+    return IngestResult(records, csv_dir, table, files, skipped, unresolved)
 
 
 def _ingest_job(spark: SparkSession, folder: str, feed: str) -> DataFrame:
@@ -191,8 +223,9 @@ def ingest_and_refresh(spark: SparkSession, requests: DataFrame, pages: DataFram
     ensure_database(spark, raw_database)
     tables = {feed: f"{raw_database}.{name}" for feed, name in RAW_TABLE_OF_FEED.items()}
     day = latest_run_date(requests)
+    parsed = parse_run(spark, requests, pages, list(tables), day)
     for feed, table in tables.items():
-        ingest_feed(spark, requests, pages, feed, table, day)
+        ingest_feed(spark, requests, pages, feed, table, day, parsed=parsed)
     # Both tables hold the same crawl; one without listings has no files that would tell its date.
     return refresh_from_tables(spark, tables["rent"], tables["sale"], lga_rules, mart_database,
                                require_same_latest_run=False)

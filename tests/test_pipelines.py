@@ -130,6 +130,50 @@ def test_daily_run_feeds_the_models_from_stored_tables(spark, data_root):
     assert spark.table("day_marts.fct_total_listings").count() > 0
 
 
+def test_daily_run_parses_both_feeds_together_with_the_records_of_each(spark, monkeypatch):
+    import datetime as dt
+
+    day = dt.date(2026, 1, 31)
+    card = '<div class="row property-list"><div class="description hidden-xs"><a href="/property/{0}/x">x</a></div></div>'
+    # Made-up crawl: a page linked by both feeds, a request that occurs twice, one without category, and pages that
+    # failed, are missing or are stored twice.
+    requests = spark.createDataFrame(
+        [(1, "http://a.example", "for_rent", "lagos", 1, 3, "rent.csv", day),
+         (2, "http://a.example", "for_sale", "lagos", 1, 2, "sale.csv", day),
+         (2, "http://a.example", "for_sale", "lagos", 1, 2, "sale.csv", day),
+         (3, "http://a.example", None, "lagos", 1, 1, "none.csv", day),
+         (4, "http://a.example", "for_sale", "lagos", 1, 1, "older.csv", dt.date(2026, 1, 1))],
+        "request_id long, base_url string, category string, city string, start_page int, end_page int, "
+        "file_name string, run_date date")
+    pages = spark.createDataFrame(
+        [("http://a.example/for_rent/lagos?page=1", 200, card.format(1) + card.format(2)),
+         ("http://a.example/for_rent/lagos?page=2", 500, card.format(3)),
+         ("http://a.example/for_sale/lagos?page=1", 200, card.format(1) + card.format(4) + card.format(5)),
+         ("http://a.example/for_sale/lagos?page=2", 200, "<p>no cards</p>"),
+         ("http://a.example/property/1/x", 200, "<address>Yaba, Lagos</address>"),
+         ("http://a.example/property/4/x", 200, None),
+         ("http://a.example/property/5/x", 200, "<address>Ikeja, Lagos</address>"),
+         ("http://a.example/property/5/x", 200, "<address>Ikeja, Lagos</address>"),
+         (None, 200, "<address>Lekki, Lagos</address>")], "url string, status_code int, html string")
+    parsed_for = []
+    parse = crawl.listing_records
+    monkeypatch.setattr(crawl, "listing_records", lambda *args, **more: parsed_for.append(args) or parse(*args, **more))
+    ensure_database(spark, "both_raw")
+    both = pipelines.parse_run(spark, requests, pages, ["rent", "sale"], day)
+    assert len(parsed_for) == 1
+    for feed, skipped, unresolved, rows in (("rent", 2, 1, 2), ("sale", 0, 0, 8)):
+        together = pipelines.ingest_feed(spark, requests, pages, feed, f"both_raw.{feed}", day, parsed=both)
+        alone = pipelines.ingest_feed(spark, requests, pages, feed, f"both_raw.{feed}_alone", day)
+        assert_same_bag(rows_of_spark(together.records), rows_of_spark(alone.records))
+        assert together.records.dtypes == alone.records.dtypes and together.files == alone.files
+        assert spark.table(f"both_raw.{feed}").count() == rows
+        for result in (together, alone):
+            assert (result.skipped_index_pages, result.unresolved_links) == (skipped, unresolved)
+    parsed_for.clear()
+    pipelines.ingest_and_refresh(spark, requests, pages, [], "both_raw", "both_marts")
+    assert len(parsed_for) == 1
+
+
 def test_staging_views_serve_other_sessions_and_follow_their_table(spark, data_root):
     folder = f"{data_root}/odd"
     rules = load_rules(read_table(spark, folder, "area_rules"), "lga")
