Merge and store a run's listings with one shuffle, not two

Symptom: current_listings_upsert shuffled far more than it read, as every merged run sent the whole table of current listings over the network twice.
Evidence: On 0.02 GB it shuffled 724 MB. Each merge shuffled all rows by URL to pick the newest, and then again by bucket to write them.
Fix: Rows are now dealt out by slices of their bucket, which serves both steps. The number of slices follows the size of the stored table and of the run. The buckets of existing tables stay as they are.
Effect: at 1 GB of input CPU 1132 -> 1068 s, shuffle 7.37 -> 4.39 GB, spill 0.00 -> 0.00 GB, read 1.71 -> 1.70 GB, longest task 12 -> 12 s, peak JVM execution memory of a task 218 -> 218 MB; at 6 GB of input CPU 4590 -> 4503 s, shuffle 44.39 -> 27.04 GB, spill 0.00 -> 0.00 GB, read 11.21 -> 11.02 GB, longest task 20 -> 25 s, peak JVM execution memory of a task 638 -> 638 MB; with hot keys, at 1 GB of input CPU 1160 -> 920 s, shuffle 7.22 -> 4.30 GB, spill 0.00 -> 0.00 GB, read 1.66 -> 1.65 GB, longest task 12 -> 10 s, peak JVM execution memory of a task 218 -> 218 MB.

@@ -186,20 +186,36 @@ CURRENT_COLUMNS = ("listing_url", "listing_type") + SCRAPED_COLUMNS + ("source_f
                                                                        "first_scraped_at")
 
 
-def merge_current(current: DataFrame, incoming: DataFrame) -> DataFrame:
+def _url_slot(slots: int) -> Column:
+    return F.pmod(F.xxhash64("listing_url"), F.lit(slots))
+
+
+def url_bucket(buckets: int) -> Column:
+    """The name of a listing URL's bucket."""
+    # Declared as never null: the writer then knows that merged rows are sorted by bucket, and doesn't sort them again.
+    return F.coalesce(_url_slot(buckets).cast("string"), F.lit("0"))
+
+
+def merge_current(current: DataFrame, incoming: DataFrame, buckets: int, slices: int = 1) -> DataFrame:
     """Merge two tables of current listings (one row per URL each): newest observation wins.
 
     Picking the maximum is associative and idempotent, so merging runs one by
     one gives the same table as picking over all rows at once, and merging a
     run twice changes nothing.
+
+    The result has a column ``bucket``, the :func:`url_bucket`, and each bucket
+    fills ``slices`` partitions of its own, so it can be stored as it lies.
     """
     both = current.select(*CURRENT_COLUMNS).unionByName(incoming.select(*CURRENT_COLUMNS))
-    best = both.groupBy("listing_url").agg(
+    parts = buckets * slices  # a multiple, so that a part has URLs of one bucket only
+    dealt = both.withColumns({"bucket": url_bucket(buckets), "part": _url_slot(parts).cast("int")}).repartitionById(
+        parts, "part")
+    best = dealt.groupBy("bucket", "part", "listing_url").agg(
         F.max(observation_order(*WINNER_ORDER)).alias("w"), F.min("first_scraped_at").alias("first_scraped_at"))
     return best.select("listing_url", F.col("w.listing_type").alias("listing_type"),
                        *[F.col(f"w.{c}").alias(c) for c in SCRAPED_COLUMNS],
                        F.col("w.source_file").alias("source_file"), F.col("w.scraped_at").alias("scraped_at"),
-                       "first_scraped_at")
+                       "first_scraped_at", "bucket")
 
 
 def days_on_market(rows: DataFrame) -> DataFrame:

@@ -9,12 +9,14 @@ table and skipped from then on.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+import math
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from estatelens.functions.runs import run_stamp
-from estatelens.operators.history import CURRENT_COLUMNS, latest_per_url, merge_current, tagged
+from estatelens.operators.history import CURRENT_COLUMNS, latest_per_url, merge_current, tagged, url_bucket
 from estatelens.plans.io import _fresh_database
 from estatelens.session import fresh_dir
 from estatelens.sinks.partitions import create_partitioned_table, replace_partitions
@@ -26,6 +28,9 @@ BUCKETS = 8
 CURRENT_SCHEMA = T.StructType([T.StructField(c, T.TimestampType() if c.endswith("scraped_at") else T.StringType())
                                for c in CURRENT_COLUMNS] + [T.StructField("bucket", T.StringType())])
 _NO_RUN = "00000000"
+# What one task merges at most, on average: bytes of stored listings, and rows of the run.
+PART_BYTES = 8 << 20
+PART_ROWS = 100_000
 
 
 class CurrentListings:
@@ -43,16 +48,20 @@ class CurrentListings:
     def current(self) -> DataFrame:
         return self.spark.table(self.table).select(*CURRENT_COLUMNS)
 
-    def _bucket(self) -> Column:
-        return F.pmod(F.xxhash64("listing_url"), F.lit(self.buckets)).cast("string")
+    def _slices(self, held: DataFrame, incoming_rows: int, touched: int) -> int:
+        """Into how many tasks a merge cuts each of the ``touched`` buckets, by what they hold and what comes in."""
+        held_bytes = int(str(held._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+        return max(1, math.ceil(held_bytes / PART_BYTES / touched), math.ceil(incoming_rows / PART_ROWS / touched))
 
     def merge(self, incoming: DataFrame) -> None:
         """Merge observations (one row per URL) into the buckets that they fall into."""
-        touched = sorted(r[0] for r in incoming.select(self._bucket()).distinct().collect())
+        counts = incoming.groupBy(url_bucket(self.buckets).alias("bucket")).count().collect()
+        touched = sorted(r["bucket"] for r in counts)
         if touched:
             held = self.spark.table(self.table).filter(F.col("bucket").isin(touched))
-            merged = merge_current(held, incoming).withColumn("bucket", self._bucket())
-            replace_partitions(merged, self.table, ["bucket"], [(bucket,) for bucket in touched])
+            slices = self._slices(held, sum(r["count"] for r in counts), len(touched))
+            replace_partitions(merge_current(held, incoming, self.buckets, slices), self.table, ["bucket"],
+                               [(bucket,) for bucket in touched], gathered=True)
 
     def apply_all(self, rows: DataFrame) -> DataFrame:
         """Merge every run of ``rows`` not yet applied, oldest first; returns the current table.

@@ -31,17 +31,19 @@ def _literal(value: str | dt.date) -> str:
 
 
 def replace_partitions(df: DataFrame, table: str, keys: Sequence[str],
-                       partitions: Sequence[tuple[str | dt.date, ...]]) -> None:
+                       partitions: Sequence[tuple[str | dt.date, ...]], gathered: bool = False) -> None:
     """Give each of the named partitions, in order, the rows that ``df`` holds for it, or none if it holds none.
 
     ``partitions`` lists values of ``keys`` (plain names and dates). ``df`` may
     hold no rows of other partitions. All rows are written by one job; if it
-    fails, no partition has changed.
+    fails, no partition has changed. With ``gathered``, each task of ``df``
+    already has rows of few partitions, and they are written without a shuffle.
     """
     spark = df.sparkSession
     folder = f"{fresh_dir(spark, table)}/rows"
     # Gathers the rows of a partition into few files, several tasks sharing a large one.
-    df.hint("rebalance", *keys).write.partitionBy(*keys).parquet(folder)
+    rows = df if gathered else df.hint("rebalance", *keys)
+    rows.write.partitionBy(*keys).parquet(folder)
     known = set(partition_values(spark, table))
     for values in partitions:
         place = f"{folder}/" + "/".join(f"{key}={value}" for key, value in zip(keys, values))

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 import uuid
 
@@ -10,10 +11,11 @@ from pyspark.sql import functions as F
 
 from estatelens.functions.rules import load_rules
 from estatelens.operators.extract import page_records
-from estatelens.operators.history import earliest_per_url, latest_per_url, tagged
+from estatelens.operators.history import earliest_per_url, latest_per_url, merge_current, tagged
 from estatelens.operators.staging import quarantined_listings, stage_listings
+from estatelens.plans import upsert
 from estatelens.plans.upsert import CurrentListings
-from estatelens.schemas import RAW_COLUMNS
+from estatelens.schemas import RAW_COLUMNS, RAW_SCHEMA
 from estatelens.sinks.tables import ensure_database
 from estatelens.streaming import jobs
 from estatelens.tables import read_raw, read_table
@@ -130,6 +132,31 @@ def test_upsert_resumes_and_equals_all_at_once(spark, data_root):
         assert 0 < len(kept) < len(files) and store.current().count() == want.count()
 
 
+def test_a_merge_shuffles_listings_once_and_each_task_writes_one_bucket(spark, data_root, monkeypatch):
+    rows = tagged(read_raw(spark, f"{data_root}/odd", "rent"), read_raw(spark, f"{data_root}/odd", "sale"))
+    # Made-up edges: an empty URL, and one listing whose values are all missing.
+    edges = spark.createDataFrame([{"listing_url": url, "source_file": "x.csv", "scraped_at": dt.datetime(2026, 1, 1)}
+                                   for url in ("", "http://a.example/1", None)], RAW_SCHEMA)
+    rows = rows.unionByName(tagged(edges.limit(0), edges))
+    middle = dt.datetime(2026, 1, 1)
+    older, newer = (latest_per_url(rows.filter(part)).localCheckpoint()
+                    for part in (F.col("scraped_at") <= middle, F.col("scraped_at") > middle))
+    merged = merge_current(older, newer, buckets=3, slices=2)
+    assert merged._jdf.queryExecution().executedPlan().toString().count("Exchange") == 1
+    tasks = merged.groupBy(F.spark_partition_id()).agg(F.countDistinct("bucket")).collect()
+    assert len(tasks) == 6 and {r[1] for r in tasks} == {1}
+    want = rows_of_spark(latest_per_url(rows))
+    assert_same_bag(rows_of_spark(merged.drop("bucket")), want)
+
+    monkeypatch.setattr(upsert, "PART_ROWS", 100)  # so that even these buckets are cut
+    ensure_database(spark, "upsert_once")
+    store = CurrentListings(spark, "upsert_once.current_listings", buckets=3)
+    for some in (older, newer, newer):
+        store.merge(some)
+        assert len(store.current().inputFiles()) > 3
+    assert_same_bag(rows_of_spark(store.current()), want)
+
+
 def test_each_day_closes_once_and_the_last_ones_at_the_end(spark, data_root, scratch_dir):
     folder = f"{data_root}/odd"
     rows = tagged(read_raw(spark, folder, "rent"), read_raw(spark, folder, "sale")).cache()
